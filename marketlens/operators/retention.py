@@ -44,15 +44,21 @@ FROM c GROUP BY month
 
 
 def monthly_city_scorecard(
-    shop_orders: DataFrame, shoppers: DataFrame, order_lines: DataFrame, min_delivered: int = 2
+    shop_orders: DataFrame,
+    shoppers: DataFrame,
+    order_lines: DataFrame,
+    min_delivered: int = 2,
+    order_totals: DataFrame | None = None,
 ) -> DataFrame:
     """Per order month and buyer city: GMV, orders, customers and cumulative repeat-purchase rate.
 
     The base is every order row matched to every shopper row of its customer, with
     the order's total GMV attached. Orders are folded to (customer, month) first;
     shopper copies then scale the counts and GMV by their multiplicity.
+    ``order_totals`` may pass the per-order GMV view when it is already registered.
     """
-    totals = order_gmv(order_lines).select("order_id", F.col("gmv").alias("_order_gmv"))
+    per_order = order_totals if order_totals is not None else order_gmv(order_lines)
+    totals = per_order.select("order_id", F.col("gmv").alias("_order_gmv"))
     customer_months = (
         shop_orders.where(F.col("customer_id").isNotNull())
         .select("order_id", "customer_id", "status", month_label("created_at").alias("month"))

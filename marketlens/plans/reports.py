@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import delivery, facts, hygiene, quality, retention, revenue, slices
+from marketlens.operators import approx, delivery, facts, hygiene, models, quality, retention, revenue, slices
+from marketlens.plans import paths
 from marketlens.sources import load_tables
+from marketlens.streaming import feeds
 
 FILTER_CHECK = {
     "start": "2024-01-01",
@@ -272,3 +274,151 @@ def facts_rollup_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stratified_order_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     return slices.stratified_sample(_facts(spark, tables_dir), by="city", k=200)
+
+
+# Jobs that write: each keeps its outputs under a per-job folder of the shared work root.
+
+
+def ingest_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marketlens.plans.ingest import ingest_raw_tables as ingest
+
+    return ingest(spark, tables_dir, paths.job_root(spark, "ingest_raw_tables", tables_dir))
+
+
+def upsert_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marketlens.plans.shipment_merge import SHIPMENT_COLUMNS
+    from marketlens.plans.shipment_merge import upsert_shipments as upsert
+
+    t = load_tables(spark, tables_dir)
+    merged = upsert(spark, t.shipments, t.shipment_updates, paths.job_root(spark, "upsert_shipments", tables_dir))
+    return merged.select(*SHIPMENT_COLUMNS)
+
+
+def publish_order_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marketlens.plans import publish
+
+    version = publish.publish_order_facts(
+        spark, load_tables(spark, tables_dir), paths.job_root(spark, "publish_order_facts", tables_dir)
+    )
+    return publish.read_facts(spark, version)
+
+
+def read_fact_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marketlens.plans import publish
+
+    root = paths.job_root(spark, "publish_order_facts", tables_dir)
+    extract = publish.latest_extract_path(spark, root)
+    if extract is None:
+        publish.publish_order_facts(spark, load_tables(spark, tables_dir), root)
+        extract = publish.latest_extract_path(spark, root)
+    return publish.read_fact_extract(spark, extract)
+
+
+def incremental_order_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish facts from the shipment snapshot, then refresh them from the change feed."""
+    from marketlens.plans import publish
+
+    t = load_tables(spark, tables_dir)
+    root = paths.job_root(spark, "incremental_order_facts", tables_dir)
+    version = publish.publish_order_facts(spark, t, root)
+    publish.refresh_order_facts(spark, version, t.shipment_updates, f"{root}/_refresh_staging")
+    return publish.read_facts(spark, version)
+
+
+def monthly_gmv_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marketlens.plans.backfill import monthly_gmv_backfill as backfill
+
+    return backfill(spark, load_tables(spark, tables_dir), paths.job_root(spark, "monthly_gmv_backfill", tables_dir))
+
+
+def data_checks_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marketlens.plans import runs
+
+    return runs.data_checks_run(spark, load_tables(spark, tables_dir), paths.job_root(spark, "data_checks_run", tables_dir))
+
+
+def exploratory_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marketlens.plans import runs
+
+    return runs.exploratory_report_run(
+        spark, load_tables(spark, tables_dir), paths.job_root(spark, "exploratory_report_run", tables_dir)
+    )
+
+
+def dashboard_slice_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard for the filter choice used to check slices, over a checkpointed fact table."""
+    from marketlens.plans import runs
+
+    fact_rows = _facts(spark, tables_dir).checkpoint(eager=True)
+    return runs.dashboard_slice_report(fact_rows, **FILTER_CHECK, breakdown="carrier")
+
+
+# Streams: drained with an available-now trigger; a rerun resumes from the checkpoint.
+
+
+def stream_dedupe_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.stream_dedupe_updates(spark, tables_dir, paths.job_root(spark, "stream_dedupe_updates", tables_dir))
+
+
+def stream_shipment_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.stream_shipment_state(spark, tables_dir, paths.job_root(spark, "stream_shipment_state", tables_dir))
+
+
+def stream_hourly_delivery_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.stream_hourly_delivery_counts(
+        spark, tables_dir, paths.job_root(spark, "stream_hourly_delivery_counts", tables_dir)
+    )
+
+
+def stream_daily_lane_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.stream_daily_lane_alerts(spark, tables_dir, paths.job_root(spark, "stream_daily_lane_alerts", tables_dir))
+
+
+def stream_category_gmv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    products = load_tables(spark, tables_dir).products
+    return feeds.stream_category_gmv(
+        spark, tables_dir, products, paths.job_root(spark, "stream_category_gmv", tables_dir)
+    )
+
+
+def stream_order_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.stream_order_intake(spark, tables_dir, paths.job_root(spark, "stream_order_intake", tables_dir))
+
+
+# Approximate reports.
+
+
+def approx_monthly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_monthly_active_customers(load_tables(spark, tables_dir).shop_orders)
+
+
+def approx_delay_days_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return approx.approx_delay_days_quantiles(t.shipments, t.shop_orders)
+
+
+def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return approx.approx_order_value_quantiles(t.order_lines, t.shop_orders)
+
+
+def approx_heavy_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_heavy_sellers(load_tables(spark, tables_dir).order_lines)
+
+
+# Models and forecasts.
+
+
+def late_delivery_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    fact_rows = facts.order_facts(t.shop_orders, t.order_lines, t.shoppers, t.products, t.shipments)
+    return models.late_delivery_model(fact_rows, t.shop_orders, t.order_lines, t.shipments)
+
+
+def repeat_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return models.repeat_propensity_model(t.shop_orders, t.shipments, t.order_lines, t.shoppers)
+
+
+def monthly_gmv_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.monthly_gmv_forecast(_facts(spark, tables_dir))
