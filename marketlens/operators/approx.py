@@ -39,7 +39,7 @@ def approx_delay_days_quantiles(shipments: DataFrame, shop_orders: DataFrame) ->
 def approx_order_value_quantiles(order_lines: DataFrame, shop_orders: DataFrame) -> DataFrame:
     """Approximate median, 90th and 99th percentile of order GMV per order month."""
     order_values = order_lines.groupBy("order_id").agg(F.sum(line_gmv()).cast("decimal(38,2)").alias("gmv"))
-    months = shop_orders.select("order_id", month_label("created_at").alias("month")).dropDuplicates(["order_id"])
+    months = shop_orders.select("order_id", month_label("created_at").alias("month")).distinct()
     values = months.join(order_values.where(F.col("gmv").isNotNull()), "order_id")
     return (
         values.groupBy("month")

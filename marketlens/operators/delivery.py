@@ -324,7 +324,7 @@ FROM shipments WHERE delivered_at IS NOT NULL GROUP BY 1, 2
 
 def days_past_promise(shipments: DataFrame, shop_orders: DataFrame) -> DataFrame:
     """Completed shipment rows of existing orders with calendar days from the promise to delivery."""
-    promises = shop_orders.select("order_id", "promised_delivery_date").dropDuplicates(["order_id"])
+    promises = shop_orders.select("order_id", "promised_delivery_date").distinct()
     return (
         shipments.where(is_completed())
         .select("order_id", "carrier", "delivered_at")

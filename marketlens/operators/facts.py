@@ -1,6 +1,7 @@
 """The order fact table: one flat row per order feeding every dashboard slice.
 
-Plan shape: order rows are de-duplicated on order_id, and line totals and the
+Plan shape: order rows are de-duplicated (rows sharing an order_id are exact
+copies, so a plain distinct is a hash aggregate), and line totals and the
 chosen shipment are computed per order_id, so those three inputs meet in one
 co-partitioned join without further exchanges. Customer attributes (home city
 and the lifetime repeat flag) are reduced to one row per customer before the
@@ -73,7 +74,7 @@ def customer_attributes(orders: DataFrame, shoppers: DataFrame) -> DataFrame:
         .groupBy("customer_id")
         .agg((count_where(F.col("status") == "Delivered") >= 2).alias("_repeat"))
     )
-    homes = shoppers.select("customer_id", "city").dropDuplicates(["customer_id"])
+    homes = shoppers.select("customer_id", "city").distinct()
     return repeat.join(homes, "customer_id", "left")
 
 
@@ -104,7 +105,7 @@ def order_facts(
     shop_orders: DataFrame, order_lines: DataFrame, shoppers: DataFrame, products: DataFrame, shipments: DataFrame
 ) -> DataFrame:
     """One row per distinct order_id with buyer city, main category, carrier, GMV and 0/1 outcome flags."""
-    orders = shop_orders.select("order_id", "customer_id", "created_at", "status").dropDuplicates(["order_id"])
+    orders = shop_orders.select("order_id", "customer_id", "created_at", "status").distinct()
     return facts_from_parts(
         orders,
         order_line_summary(order_lines, products),

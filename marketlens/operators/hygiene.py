@@ -277,7 +277,7 @@ def promise_rule_violations(shop_orders: DataFrame) -> DataFrame:
     fast = F.col("is_fast_delivery_eligible") == 1
     broken = F.col("promised_delivery_date").isNull() | (fast & (days != 2)) | (~fast & ~days.isin(3, 4, 5))
     return (
-        shop_orders.dropDuplicates()
+        shop_orders.distinct()
         .withColumn("promise_days", promise_days())
         .where(broken)
         .select("order_id", "is_fast_delivery_eligible", "promise_days")
@@ -373,9 +373,7 @@ GROUP BY 1
 
 def promise_tier_delay_rates(shipments: DataFrame, shop_orders: DataFrame) -> DataFrame:
     """Late rates by promised days and fast flag, under the status bucket and under the date rule."""
-    orders = shop_orders.select("order_id", "created_at", "promised_delivery_date", "is_fast_delivery_eligible").dropDuplicates(
-        ["order_id"]
-    )
+    orders = shop_orders.select("order_id", "created_at", "promised_delivery_date", "is_fast_delivery_eligible").distinct()
     completed = shipments.where(is_completed()).select("order_id", "delivery_status", "delivered_at")
     rows = completed.join(orders, "order_id")
     grouped = rows.groupBy(promise_days().alias("promise_days"), F.col("is_fast_delivery_eligible").alias("fast")).agg(

@@ -2,12 +2,16 @@
 
 Models are Spark ML pipelines (string indexing, one-hot encoding, logistic
 regression), trained and scored as distributed jobs; no data is collected to
-the driver. The forecast is an ordinary least-squares trend per city computed
-with plain aggregates over the monthly series.
+the driver. Training sets are persisted for the duration of the fit, because
+the optimiser passes over them once per iteration and would otherwise
+recompute their whole lineage each time. The forecast is an ordinary
+least-squares trend per city computed with plain aggregates over the monthly
+series.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -46,7 +50,7 @@ def late_delivery_features(
     category, promised days, fast flag, order weekday and hour, GMV and basket
     size. The delivery time and status are never inputs.
     """
-    orders = shop_orders.select("order_id", "promised_delivery_date", "is_fast_delivery_eligible").dropDuplicates(["order_id"])
+    orders = shop_orders.select("order_id", "promised_delivery_date", "is_fast_delivery_eligible").distinct()
     baskets = order_lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"))
     lanes = chosen_shipments(shipments).select("order_id", "ship_to_city")
     rows = (
@@ -85,7 +89,11 @@ def late_delivery_model(
     """Train on orders whose order_id mod ``holdout_mod`` is not 0; score the rest with P(late)."""
     examples = late_delivery_features(facts, shop_orders, order_lines, shipments)
     held_out = F.pmod(F.col("order_id"), F.lit(holdout_mod)) == 0
-    model = _classifier(LATE_CATEGORICAL, LATE_NUMERIC, "label").fit(examples.where(~held_out))
+    training = examples.where(~held_out).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = _classifier(LATE_CATEGORICAL, LATE_NUMERIC, "label").fit(training)
+    finally:
+        training.unpersist()
     scored = model.transform(examples.where(held_out))
     return scored.select("order_id", _positive_probability(scored).alias("late_probability"))
 
@@ -97,9 +105,9 @@ def repeat_propensity_features(
     flags = anchored_repeat_flags(shop_orders, shipments, horizon_days)
     data_end = shop_orders.agg(F.max("created_at")).scalar()
     baskets = order_lines.groupBy("order_id").agg(F.sum(line_gmv()).alias("gmv"), F.count(F.lit(1)).alias("lines"))
-    orders = shop_orders.select("order_id", "is_fast_delivery_eligible").dropDuplicates(["order_id"])
+    orders = shop_orders.select("order_id", "is_fast_delivery_eligible").distinct()
     carriers = chosen_shipments(shipments).select("order_id", "carrier")
-    homes = shoppers.select("customer_id", "city").dropDuplicates(["customer_id"])
+    homes = shoppers.select("customer_id", "city").distinct()
     rows = (
         flags.join(baskets, flags.anchor_order_id == baskets.order_id, "left")
         .drop("order_id")
@@ -135,7 +143,11 @@ def repeat_propensity_model(
     examples = repeat_propensity_features(shop_orders, shipments, order_lines, shoppers)
     held_out = F.pmod(F.xxhash64("customer_id", F.lit(seed)), F.lit(holdout_share)) == 0
     categorical = ["delivery_status", "carrier", "city", "fast", "anchor_month"]
-    model = _classifier(categorical, ["log_gmv", "lines"], "label").fit(examples.where(~held_out & F.col("observable")))
+    training = examples.where(~held_out & F.col("observable")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = _classifier(categorical, ["log_gmv", "lines"], "label").fit(training)
+    finally:
+        training.unpersist()
     scored = model.transform(examples.withColumn("is_holdout", held_out))
     return scored.select(
         "customer_id",

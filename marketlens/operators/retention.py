@@ -287,7 +287,7 @@ FROM grid g LEFT JOIN cells c ON c.cohort = g.cohort AND c.month = g.cohort + to
 
 def customer_lifetime_summary(shop_orders: DataFrame, order_lines: DataFrame, shoppers: DataFrame) -> DataFrame:
     """One row per customer: first and last order, order counts by outcome, lifetime GMV and repeat flag."""
-    orders = shop_orders.where(F.col("customer_id").isNotNull()).dropDuplicates(["order_id"])
+    orders = shop_orders.where(F.col("customer_id").isNotNull()).distinct()
     gmv = order_lines.groupBy("order_id").agg(F.sum(line_gmv()).alias("_gmv"))
     per_customer = (
         orders.join(gmv, "order_id", "left")
@@ -302,7 +302,7 @@ def customer_lifetime_summary(shop_orders: DataFrame, order_lines: DataFrame, sh
         )
         .withColumn("is_repeat", F.col("delivered_orders") >= 2)
     )
-    homes = shoppers.select("customer_id", F.col("city").alias("home_city")).dropDuplicates(["customer_id"])
+    homes = shoppers.select("customer_id", F.col("city").alias("home_city")).distinct()
     return per_customer.join(homes, "customer_id", "left")
 
 

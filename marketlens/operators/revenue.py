@@ -40,6 +40,12 @@ def monthly_gmv_city_category(
     that join as a few dozen rows. Sums distribute over the repeated order and
     shopper rows, so the result equals summing over every matching combination.
     """
+    by_customer = customer_month_gmv(order_lines, shop_orders, products)
+    return city_category_gmv(by_customer, shoppers).orderBy("month", "city", "category")
+
+
+def customer_month_gmv(order_lines: DataFrame, shop_orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Line GMV per (customer, order month, category) over every line-order-product match."""
     by_order_category = (
         order_lines.select("order_id", "product_id", line_gmv().alias("_gmv"))
         .join(products.select("product_id", "category"), "product_id")
@@ -47,17 +53,20 @@ def monthly_gmv_city_category(
         .agg(F.sum("_gmv").alias("_gmv"))
     )
     orders = shop_orders.select("order_id", "customer_id", month_label("created_at").alias("month"))
-    by_customer = (
+    return (
         by_order_category.join(orders, "order_id")
         .groupBy("customer_id", "month", "category")
-        .agg(F.sum("_gmv").alias("_gmv"))
+        .agg(F.sum("_gmv").cast("decimal(38,2)").alias("_gmv"))
     )
+
+
+def city_category_gmv(by_customer: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Fold (customer, month, category) GMV to (month, home city, category), rounded to whole rupees."""
     homes = shoppers.select("customer_id", "city")
     return (
         by_customer.join(homes, "customer_id")
         .groupBy("month", "city", "category")
         .agg(F.round(F.sum("_gmv"), 0).cast("long").alias("gmv"))
-        .orderBy("month", "city", "category")
     )
 
 
@@ -122,7 +131,7 @@ FROM shop_orders GROUP BY 1
 
 def seller_monthly_gmv(order_lines: DataFrame, shop_orders: DataFrame) -> DataFrame:
     """Per seller and order month: distinct orders, GMV and fee of lines whose order exists."""
-    months = shop_orders.select("order_id", month_label("created_at").alias("month")).dropDuplicates(["order_id"])
+    months = shop_orders.select("order_id", month_label("created_at").alias("month")).distinct()
     per_seller_order = order_lines.groupBy("seller_id", "order_id").agg(
         F.sum(line_gmv()).alias("_gmv"), F.sum(line_fee()).alias("_fee")
     )

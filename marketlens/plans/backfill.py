@@ -1,22 +1,21 @@
 """Backfill the monthly GMV by city and category report one month at a time, resumably.
 
-Each month is computed from the orders of that month alone (the created_at
-range reaches the Parquet scan, and the runtime Bloom filter on the order join
-prunes lines of other months) and written to its own ``month=`` folder. A month
-whose folder holds a success marker is skipped on restart; a month that was cut
-off mid-write lacks the marker and is overwritten. The union of the folders is
-the report over the whole input, whatever month the job stopped in.
+Stage one scans the order lines once and writes their GMV folded to
+(customer, month, category), partitioned by month, under ``_stage``. Stage two
+then builds each month from its own stage partition (partition pruning reads
+nothing else) and writes it to its own ``month=`` folder. Every write ends with
+a success marker: on restart a stage or month with a marker is skipped and one
+without is overwritten, so the union of the month folders is the report over
+the whole input wherever the job stopped.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions import month_label
-from marketlens.operators.revenue import monthly_gmv_city_category
+from marketlens.operators.revenue import city_category_gmv, customer_month_gmv
 from marketlens.plans import paths
 from marketlens.sources.tables import Tables
 
@@ -29,23 +28,32 @@ def order_months(tables: Tables) -> list[str]:
     return [row["month"] for row in rows]
 
 
-def backfill_month(tables: Tables, month: str) -> DataFrame:
-    start = dt.date.fromisoformat(month)
-    end = dt.date(start.year + (start.month == 12), start.month % 12 + 1, 1)
-    lo = F.lit(f"{start.isoformat()} 00:00:00").cast("timestamp_ntz")
-    hi = F.lit(f"{end.isoformat()} 00:00:00").cast("timestamp_ntz")
-    in_month = (F.col("created_at") >= lo) & (F.col("created_at") < hi)
-    orders = tables.shop_orders.where(in_month)
-    return monthly_gmv_city_category(tables.order_lines, orders, tables.shoppers, tables.products).drop("month")
+STAGE_SCHEMA = "customer_id bigint, category string, _gmv decimal(38,2), month string"
+
+
+def write_stage(spark: SparkSession, tables: Tables, stage_dir: str) -> None:
+    """Line GMV folded to (customer, month, category), written once, partitioned by month."""
+    if paths.exists(spark, f"{stage_dir}/_SUCCESS"):
+        return
+    customer_month_gmv(tables.order_lines, tables.shop_orders, tables.products).write.mode("overwrite").partitionBy(
+        "month"
+    ).parquet(stage_dir)
+
+
+def backfill_month(spark: SparkSession, tables: Tables, stage_dir: str, month: str) -> DataFrame:
+    stage = spark.read.schema(STAGE_SCHEMA).parquet(stage_dir).where(F.col("month") == month)
+    return city_category_gmv(stage, tables.shoppers).drop("month")
 
 
 def monthly_gmv_backfill(spark: SparkSession, tables: Tables, target_dir: str, months: list[str] | None = None) -> DataFrame:
     """Write every month's rows under ``target_dir/month=YYYY-MM-01`` and return the whole report."""
-    for month in months if months is not None else order_months(tables):
-        folder = f"{target_dir}/month={month}"
-        if paths.exists(spark, f"{folder}/_SUCCESS"):
-            continue
-        backfill_month(tables, month).write.mode("overwrite").parquet(folder)
+    stage_dir = f"{target_dir}/_stage"
+    todo = [m for m in (months if months is not None else order_months(tables))
+            if not paths.exists(spark, f"{target_dir}/month={m}/_SUCCESS")]
+    if todo:
+        write_stage(spark, tables, stage_dir)
+    for month in todo:
+        backfill_month(spark, tables, stage_dir, month).write.mode("overwrite").parquet(f"{target_dir}/month={month}")
     return read_backfill(spark, target_dir)
 
 
