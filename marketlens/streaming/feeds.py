@@ -27,10 +27,14 @@ STATE_BUCKETS = 64
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """A file stream of one table's Parquet files in ``tables_dir``, with its declared schema."""
+    """A file stream of one table's Parquet files in ``tables_dir``, with its declared schema.
+
+    Files named ``<table>*.parquet`` belong to the table, so new extracts such as
+    ``shipment_updates-0002.parquet`` are picked up as they land.
+    """
     return (
         spark.readStream.schema(TABLE_SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
+        .option("pathGlobFilter", f"{name}*.parquet")
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(tables_dir)
     )
