@@ -16,10 +16,10 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions import line_gmv, month_start
+from marketlens.functions import line_gmv
 from marketlens.operators.facts import chosen_shipments
 from marketlens.operators.retention import anchored_repeat_flags
 
@@ -160,35 +160,42 @@ def repeat_propensity_model(
 
 
 def monthly_gmv_forecast(facts: DataFrame, horizon: int = 3) -> DataFrame:
-    """Next ``horizon`` months of GMV per buyer city from a least-squares linear trend.
+    """GMV of the ``horizon`` months after the data ends, per buyer city, from a least-squares linear trend.
 
-    The monthly series per city has one row per month, so the per-city sums that
-    determine the fit are small aggregates; the fit and the forecast rows are
-    plain column arithmetic. Columns: city, month, gmv_forecast, months_observed,
-    slope_per_month.
+    Each city's series is made dense over the data's months (a month without
+    orders counts as zero GMV), so every city is forecast for the same months.
+    The grid is cities times months, generated per city from the global first
+    and last month (scalar subqueries); the fit is a handful of per-city sums.
+    Columns: city, month, gmv_forecast, months_observed, slope_per_month.
     """
+    first = facts.agg(F.min("month")).scalar()
+    last = facts.agg(F.max("month")).scalar()
     monthly = facts.groupBy("city", "month").agg(F.sum("gmv").cast("double").alias("y"))
-    first = F.min("month").over(Window.partitionBy("city"))
-    series = monthly.withColumn("x", F.months_between("month", first).cast("double"))
+    grid = facts.select("city").distinct().select(
+        "city", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month")
+    )
+    series = (
+        grid.join(monthly, ["city", "month"], "left")
+        .select("city", F.months_between("month", first).cast("double").alias("x"), F.coalesce("y", F.lit(0.0)).alias("y"),
+                F.col("y").isNotNull().alias("_observed"))
+    )
     fit = series.groupBy("city").agg(
         F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("_observed"), 1)).alias("months_observed"),
         F.sum("x").alias("sx"),
         F.sum("y").alias("sy"),
         F.sum(F.col("x") * F.col("x")).alias("sxx"),
         F.sum(F.col("x") * F.col("y")).alias("sxy"),
-        F.min("month").alias("first_month"),
-        F.max("month").alias("last_month"),
     )
     denominator = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = F.when(denominator != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denominator).otherwise(0.0)
     fit = fit.withColumn("slope", slope).withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n"))
     ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
-    target = F.add_months("last_month", F.col("step"))
-    x_target = F.months_between(target, "first_month")
+    target = F.add_months(last, F.col("step"))
     return ahead.select(
         "city",
-        F.date_format(month_start(target), "yyyy-MM-dd").alias("month"),
-        F.greatest(F.col("intercept") + F.col("slope") * x_target, F.lit(0.0)).alias("gmv_forecast"),
-        F.col("n").alias("months_observed"),
+        F.date_format(target, "yyyy-MM-dd").alias("month"),
+        F.greatest(F.col("intercept") + F.col("slope") * F.months_between(target, first), F.lit(0.0)).alias("gmv_forecast"),
+        "months_observed",
         F.col("slope").alias("slope_per_month"),
     )
