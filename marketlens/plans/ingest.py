@@ -48,17 +48,20 @@ def invalid_reasons(name: str) -> list[tuple[str, Column]]:
 
 def flag_rows(name: str, raw: DataFrame) -> DataFrame:
     """Kept rows of one table with ``_reasons``: comma-joined rule names, '' for a valid row."""
-    kept = raw if name in KEEPS_REPEATS else raw.dropDuplicates()
+    kept = raw if name in KEEPS_REPEATS else raw.distinct()
     rules = invalid_reasons(name)
     reasons = F.concat_ws(",", *[F.when(rule, F.lit(reason)) for reason, rule in rules]) if rules else F.lit("")
     return kept.withColumn("_reasons", reasons)
 
 
-def ingest_raw_tables(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
-    """Load, de-duplicate and validate every table; return counts per table read from the written outputs."""
+def ingest_raw_tables(spark: SparkSession, source_dir: str, target_dir: str, source_format: str = "parquet") -> DataFrame:
+    """Load, de-duplicate and validate every table; return counts per table read from the written outputs.
+
+    ``source_format`` is ``parquet`` or ``csv`` (header CSV extracts named ``<table>.csv``).
+    """
     reports = []
     for name in TABLE_NAMES:
-        raw = read_table(spark, source_dir, name)
+        raw = read_table(spark, source_dir, name, source_format)
         flagged = flag_rows(name, raw).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             table_path = f"{target_dir}/tables/{name}"

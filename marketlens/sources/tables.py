@@ -15,11 +15,42 @@ def table_path(directory: str, name: str) -> str:
     return f"{directory.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, directory: str, name: str) -> DataFrame:
-    """Lazy Parquet scan of one table; filters and projections reach the scan."""
+def read_table(spark: SparkSession, directory: str, name: str, source_format: str = "parquet") -> DataFrame:
+    """Lazy scan of one table with its declared schema; filters and projections reach the scan.
+
+    ``source_format`` is ``parquet`` (``<name>.parquet``) or ``csv`` (``<name>.csv``
+    with a header row, as raw extracts arrive); a CSV row that does not parse
+    under the declared schema fails the read instead of turning into NULLs.
+    """
+    if source_format == "csv":
+        return read_csv_table(spark, f"{directory.rstrip('/')}/{name}.csv", name)
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(directory, name))
 
 
+CSV_READ_OPTIONS = {
+    "header": "true",
+    "mode": "FAILFAST",
+    "encoding": "UTF-8",
+    "dateFormat": "yyyy-MM-dd",
+    "timestampNTZFormat": "yyyy-MM-dd[ HH:mm:ss[.SSSSSS]]",
+    "nullValue": "",
+    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    return spark.read.schema(TABLE_SCHEMAS[name]).options(**CSV_READ_OPTIONS).csv(path)
+
+
+def write_csv_table(df: DataFrame, path: str) -> None:
+    """Write a table as header CSV that ``read_csv_table`` reads back unchanged (NULLs and spaces kept)."""
+    options = {k: v for k, v in CSV_READ_OPTIONS.items() if k != "mode"}
+    options["timestampNTZFormat"] = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+    df.write.mode("overwrite").options(**options).csv(path)
+
+
 @dataclass(frozen=True)
 class Tables:
     """The marketplace tables as lazy DataFrames."""
@@ -37,5 +68,5 @@ class Tables:
         return Tables(**values)
 
 
-def load_tables(spark: SparkSession, directory: str) -> Tables:
-    return Tables(**{name: read_table(spark, directory, name) for name in TABLE_NAMES})
+def load_tables(spark: SparkSession, directory: str, source_format: str = "parquet") -> Tables:
+    return Tables(**{name: read_table(spark, directory, name, source_format) for name in TABLE_NAMES})
