@@ -100,3 +100,4 @@ def rounded_signed_ratio(num: Column, den: Column, digits: int) -> Column:
     """``num / den`` for an integer ``num`` of either sign, rounded half away from zero; NULL when den is 0."""
     magnitude = rounded_ratio(F.abs(num), den, digits)
     return F.when(num < 0, -magnitude).otherwise(magnitude)
+

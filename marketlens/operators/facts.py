@@ -1,7 +1,8 @@
 """The order fact table: one flat row per order feeding every dashboard slice.
 
 Plan shape: order rows are de-duplicated (rows sharing an order_id are exact
-copies, so a plain distinct is a hash aggregate), and line totals and the
+copies, so a plain distinct does it, collapsing copies map-side before the
+shuffle), and line totals and the
 chosen shipment are computed per order_id, so those three inputs meet in one
 co-partitioned join without further exchanges. Customer attributes (home city
 and the lifetime repeat flag) are reduced to one row per customer before the

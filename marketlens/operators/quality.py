@@ -15,7 +15,6 @@ from marketlens.functions import (
     count_where,
     is_bucket_late,
     is_completed,
-    is_late_by_date,
     line_fee,
     line_gmv,
     month_label,
@@ -76,7 +75,7 @@ GROUP BY n
 
 def unshipped_orders_by_status(shop_orders: DataFrame, shipments: DataFrame) -> DataFrame:
     """Order rows whose order_id appears in no shipment row, counted by stored status."""
-    unshipped = shop_orders.join(shipments.select("order_id"), "order_id", "left_anti")
+    unshipped = shop_orders.join(shipments.select("order_id").distinct(), "order_id", "left_anti")
     return unshipped.groupBy("status").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"))
 
 
@@ -105,18 +104,29 @@ GROUP BY delivery_status
 
 
 def completed_order_pairs(shipments: DataFrame, shop_orders: DataFrame) -> DataFrame:
-    """Every completed shipment row paired with every order row of the same order_id."""
-    completed = shipments.where(is_completed()).select("order_id", "delivery_status", "delivered_at")
-    return completed.join(shop_orders.select("order_id", "promised_delivery_date"), "order_id")
+    """Completed shipment rows paired with the order rows of the same order_id, as weighted pairs.
+
+    Both sides are folded to distinct values with their row counts first; the
+    ``_pairs`` column is the number of (shipment row, order row) combinations a
+    row stands for, so repeated rows multiply without the join emitting every pair.
+    """
+    completed = (
+        shipments.where(is_completed())
+        .groupBy("order_id", "delivery_status", F.to_date("delivered_at").alias("_delivered_day"))
+        .agg(F.count(F.lit(1)).alias("_shipment_rows"))
+    )
+    promises = shop_orders.groupBy("order_id", "promised_delivery_date").agg(F.count(F.lit(1)).alias("_order_rows"))
+    return completed.join(promises, "order_id").withColumn("_pairs", F.col("_shipment_rows") * F.col("_order_rows"))
 
 
 def delay_definition_comparison(shipments: DataFrame, shop_orders: DataFrame) -> DataFrame:
     """Late share of completed shipments by status bucket against late share by promised date."""
     pairs = completed_order_pairs(shipments, shop_orders)
+    late_by_date = F.coalesce(F.col("_delivered_day") > F.col("promised_delivery_date"), F.lit(False))
     counts = pairs.agg(
-        F.count(F.lit(1)).alias("delivered_orders"),
-        count_where(F.col("delivery_status") != "OnTime").alias("by_bucket"),
-        count_where(is_late_by_date()).alias("by_formula"),
+        F.coalesce(F.sum("_pairs"), F.lit(0)).alias("delivered_orders"),
+        F.coalesce(F.sum(F.when(F.col("delivery_status") != "OnTime", F.col("_pairs"))), F.lit(0)).alias("by_bucket"),
+        F.coalesce(F.sum(F.when(late_by_date, F.col("_pairs"))), F.lit(0)).alias("by_formula"),
     )
     return counts.select(
         "delivered_orders",
@@ -163,14 +173,17 @@ GROUP BY ALL
 def promise_timing_split(shipments: DataFrame, shop_orders: DataFrame) -> DataFrame:
     """Completed shipment-order pairs arriving before, on or after the promised day."""
     pairs = completed_order_pairs(shipments, shop_orders)
-    delivered_day = F.to_date("delivered_at")
+    delivered_day = F.col("_delivered_day")
     promise = F.col("promised_delivery_date")
     timing = (
         F.when(delivered_day < promise, "before").when(delivered_day == promise, "on").when(delivered_day > promise, "after")
     )
     return (
         pairs.groupBy(timing.alias("timing"))
-        .agg(F.count(F.lit(1)).alias("n"), count_where(is_bucket_late()).alias("bucket_late"))
+        .agg(
+            F.sum("_pairs").alias("n"),
+            F.coalesce(F.sum(F.when(is_bucket_late(), F.col("_pairs"))), F.lit(0)).alias("bucket_late"),
+        )
         .orderBy("timing")
     )
 

@@ -154,7 +154,7 @@ def anchored_repeat_flags(shop_orders: DataFrame, shipments: DataFrame, horizon_
     """
     anchors = first_delivery_anchors(shop_orders, shipments)
     window_end = F.col("anchor_at") + F.make_dt_interval(F.lit(horizon_days))
-    orders = shop_orders.where(F.col("customer_id").isNotNull()).select("customer_id", "order_id", "created_at")
+    orders = shop_orders.where(F.col("customer_id").isNotNull()).select("customer_id", "order_id", "created_at").distinct()
     repeats = (
         orders.join(anchors.select("customer_id", "anchor_order_id", "anchor_at"), "customer_id")
         .where(

@@ -37,8 +37,10 @@ def monthly_gmv_city_category(
 
     Lines are reduced to (order, category) and then to (customer, month, category)
     before the customer join, so a bulk buyer with a third of all orders reaches
-    that join as a few dozen rows. Sums distribute over the repeated order and
-    shopper rows, so the result equals summing over every matching combination.
+    that join as a few dozen rows. Repeated order and shopper rows are folded to
+    one row with their number of copies, and GMV is multiplied by it: the result
+    equals summing over every matching combination, while join output stays
+    linear in the inputs however many copies a row has.
     """
     by_customer = customer_month_gmv(order_lines, shop_orders, products)
     return city_category_gmv(by_customer, shoppers).orderBy("month", "city", "category")
@@ -52,21 +54,23 @@ def customer_month_gmv(order_lines: DataFrame, shop_orders: DataFrame, products:
         .groupBy("order_id", "category")
         .agg(F.sum("_gmv").alias("_gmv"))
     )
-    orders = shop_orders.select("order_id", "customer_id", month_label("created_at").alias("month"))
+    orders = shop_orders.groupBy("order_id", "customer_id", month_label("created_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("_copies")
+    )
     return (
         by_order_category.join(orders, "order_id")
         .groupBy("customer_id", "month", "category")
-        .agg(F.sum("_gmv").cast("decimal(38,2)").alias("_gmv"))
+        .agg(F.sum(F.col("_gmv") * F.col("_copies")).cast("decimal(38,2)").alias("_gmv"))
     )
 
 
 def city_category_gmv(by_customer: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Fold (customer, month, category) GMV to (month, home city, category), rounded to whole rupees."""
-    homes = shoppers.select("customer_id", "city")
+    homes = shoppers.groupBy("customer_id", "city").agg(F.count(F.lit(1)).alias("_copies"))
     return (
         by_customer.join(homes, "customer_id")
         .groupBy("month", "city", "category")
-        .agg(F.round(F.sum("_gmv"), 0).cast("long").alias("gmv"))
+        .agg(F.round(F.sum(F.col("_gmv") * F.col("_copies")), 0).cast("long").alias("gmv"))
     )
 
 

@@ -16,19 +16,26 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-@pytest.fixture(scope="session")
-def spark():
-    session = (
+def _builder():
+    return (
         SparkSession.builder.master("local[8]")
         .appName("marketlens-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
-        .getOrCreate()
     )
+
+
+@pytest.fixture(scope="session")
+def spark():
+    session = _builder().getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="marketlens-ckpt-", dir="/tmp"))
+        # Jobs keep outputs under spark.checkpoint.dir, a static setting: restart with a local one.
+        session.stop()
+        folder = tempfile.mkdtemp(prefix="marketlens-ckpt-", dir="/tmp")
+        session = _builder().config("spark.checkpoint.dir", folder).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
