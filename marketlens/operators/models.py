@@ -2,16 +2,16 @@
 
 Models are Spark ML pipelines (string indexing, one-hot encoding, logistic
 regression), trained and scored as distributed jobs; no data is collected to
-the driver. Training sets are persisted for the duration of the fit, because
-the optimiser passes over them once per iteration and would otherwise
-recompute their whole lineage each time. The forecast is an ordinary
+the driver. The examples are checkpointed once to the shared checkpoint
+folder before fitting: the indexers, the optimiser (which caches its own
+instances) and the scoring then read stored rows instead of recomputing the
+fact lineage, and a lost executor re-reads rather than recomputes. The forecast is an ordinary
 least-squares trend per city computed with plain aggregates over the monthly
 series.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -87,13 +87,9 @@ def late_delivery_model(
     facts: DataFrame, shop_orders: DataFrame, order_lines: DataFrame, shipments: DataFrame, holdout_mod: int = 5
 ) -> DataFrame:
     """Train on orders whose order_id mod ``holdout_mod`` is not 0; score the rest with P(late)."""
-    examples = late_delivery_features(facts, shop_orders, order_lines, shipments)
+    examples = late_delivery_features(facts, shop_orders, order_lines, shipments).checkpoint(eager=True)
     held_out = F.pmod(F.col("order_id"), F.lit(holdout_mod)) == 0
-    training = examples.where(~held_out).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = _classifier(LATE_CATEGORICAL, LATE_NUMERIC, "label").fit(training)
-    finally:
-        training.unpersist()
+    model = _classifier(LATE_CATEGORICAL, LATE_NUMERIC, "label").fit(examples.where(~held_out))
     scored = model.transform(examples.where(held_out))
     return scored.select("order_id", _positive_probability(scored).alias("late_probability"))
 
@@ -140,14 +136,10 @@ def repeat_propensity_model(
     Training uses only customers whose 90-day window closes inside the data, so
     no censored label teaches the model; every customer is scored.
     """
-    examples = repeat_propensity_features(shop_orders, shipments, order_lines, shoppers)
+    examples = repeat_propensity_features(shop_orders, shipments, order_lines, shoppers).checkpoint(eager=True)
     held_out = F.pmod(F.xxhash64("customer_id", F.lit(seed)), F.lit(holdout_share)) == 0
     categorical = ["delivery_status", "carrier", "city", "fast", "anchor_month"]
-    training = examples.where(~held_out & F.col("observable")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = _classifier(categorical, ["log_gmv", "lines"], "label").fit(training)
-    finally:
-        training.unpersist()
+    model = _classifier(categorical, ["log_gmv", "lines"], "label").fit(examples.where(~held_out & F.col("observable")))
     scored = model.transform(examples.withColumn("is_holdout", held_out))
     return scored.select(
         "customer_id",
