@@ -22,10 +22,10 @@ OUTPUT_LAYOUT = "layout1"
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for job outputs, from the session's ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder for job outputs: ``spark.checkpoint.dir``, else the context's checkpoint folder."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ValueError("spark.checkpoint.dir must name a shared folder for job outputs")
+        raise ValueError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder for job outputs")
     return root.rstrip("/")
 
 

@@ -126,3 +126,13 @@ def test_feed_merge_replaces_inserts_and_is_idempotent(t):
     assert rows[1].change == "unchanged"
     again = merge_shipment_feed(merged.drop("change"), t.shipment_updates).drop("change")
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.drop("change").collect()))
+
+
+def test_metric_selection_and_sorting(fact_rows):
+    by_carrier = slices.metrics_by_dimension(fact_rows, "carrier", sort_by="delayed_order_rate", metrics=["orders"])
+    assert by_carrier.columns == ["carrier", "orders"]
+    rows = [tuple(r) for r in by_carrier.collect()]
+    assert rows[:2] == [("Parcelwing", 1), ("Routelane", 2)] and rows[-1] == ("Unshipped", 1)
+    assert slices.metrics_by_month(fact_rows, metrics=["gmv"]).columns == ["month", "gmv"]
+    with pytest.raises(ValueError):
+        slices.metrics_by(fact_rows, "city", metrics=["margin"])
