@@ -23,7 +23,10 @@ from marketlens.plans import paths
 from marketlens.plans.shipment_merge import winning_updates
 from marketlens.sources.schemas import TABLE_SCHEMAS
 
-STATE_BUCKETS = 64
+# Orders per partition of the shipment state table. Order ids ascend with order
+# time and feed events concentrate on recent orders, so a micro-batch touches a
+# few id ranges and rewrites only those partitions.
+STATE_RANGE = 1_000_000
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
@@ -73,16 +76,17 @@ def stream_dedupe_updates(spark: SparkSession, tables_dir: str, output_root: str
 
 
 def _merge_state(spark: SparkSession, table: str, staging_root: str):
-    """foreachBatch body: upsert the batch's latest event per order into the bucketed state table.
+    """foreachBatch body: upsert the batch's latest event per order into the state table.
 
-    Only the buckets the batch touches are read and rewritten. The merge keeps,
-    per order, the event with the greatest (updated_at, update_id), so a late
-    event older than the stored state never overwrites it, and replaying a batch
-    after a failure leaves the same state.
+    The table is partitioned by order_id range; only the ranges the batch touches
+    are read and rewritten (dynamic partition overwrite from a staged copy). The
+    merge keeps, per order, the event with the greatest (updated_at, update_id),
+    so a late event older than the stored state never overwrites it, and
+    replaying a batch after a failure leaves the same state.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        latest = winning_updates(batch).withColumn("bucket", F.pmod(F.xxhash64("order_id"), F.lit(STATE_BUCKETS)))
+        latest = winning_updates(batch).withColumn("bucket", F.floor(F.col("order_id") / F.lit(STATE_RANGE)).cast("long"))
         buckets = [row["bucket"] for row in latest.select("bucket").distinct().collect()]
         if not buckets:
             return
