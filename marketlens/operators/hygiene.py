@@ -149,8 +149,13 @@ FROM (SELECT DISTINCT order_id FROM shop_orders)
 """
 
 
+# Surrounding white space: spaces, tabs, line breaks and form feeds.
+SURROUNDING_SPACE = r"^[ \t\n\r\f]+|[ \t\n\r\f]+$"
+
+
 def _normalized(col: F.Column) -> F.Column:
-    return F.lower(F.trim(col))
+    """A coded value compared ignoring case and surrounding white space."""
+    return F.lower(F.regexp_replace(col, SURROUNDING_SPACE, ""))
 
 
 def _fixed_domain_misspellings(column_name: str, df: DataFrame, column: str, canonical: tuple[str, ...]) -> DataFrame:
@@ -210,7 +215,7 @@ WITH canon(column_name, canonical) AS (
 )
 SELECT s.column_name, s.value, s.rows, c.canonical
 FROM stored s
-LEFT JOIN canon c ON c.column_name = s.column_name AND lower(trim(c.canonical)) = lower(trim(s.value))
+LEFT JOIN canon c ON c.column_name = s.column_name AND lower(regexp_replace(c.canonical, '^[ \t\n\r\f]+|[ \t\n\r\f]+$', '', 'g')) = lower(regexp_replace(s.value, '^[ \t\n\r\f]+|[ \t\n\r\f]+$', '', 'g'))
 WHERE s.value IS NULL OR s.value NOT IN (SELECT canonical FROM canon c2 WHERE c2.column_name = s.column_name)
 """
 
@@ -314,7 +319,8 @@ SELECT home_city, ship_to_city, count(DISTINCT order_id) AS orders
 FROM (
   SELECT DISTINCT o.order_id, c.city AS home_city, s.ship_to_city
   FROM shop_orders o JOIN shoppers c ON o.customer_id = c.customer_id JOIN shipments s ON o.order_id = s.order_id
-  WHERE c.city IS NULL OR lower(trim(c.city)) <> lower(trim(s.ship_to_city))
+  WHERE c.city IS NULL OR lower(regexp_replace(c.city, '^[ \t\n\r\f]+|[ \t\n\r\f]+$', '', 'g'))
+     <> lower(regexp_replace(s.ship_to_city, '^[ \t\n\r\f]+|[ \t\n\r\f]+$', '', 'g'))
 )
 GROUP BY home_city, ship_to_city
 """

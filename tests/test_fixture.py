@@ -136,3 +136,24 @@ def test_metric_selection_and_sorting(fact_rows):
     assert slices.metrics_by_month(fact_rows, metrics=["gmv"]).columns == ["month", "gmv"]
     with pytest.raises(ValueError):
         slices.metrics_by(fact_rows, "city", metrics=["margin"])
+
+
+def test_odd_spellings_map_to_their_canonical_value(spark):
+    from marketlens.operators import hygiene
+    from marketlens.sources.schemas import SHIPMENTS, SHOPPERS
+
+    t = fixture_tables(spark)
+    # Made-up spellings: a tab, a line break, trailing spaces and capitals around canonical names.
+    shoppers = spark.createDataFrame([(1, "\tMUMBAI\n"), (2, "Mumbai"), (3, " jaipur  "), (4, None), (5, "Atlantis")], SHOPPERS)
+    shipments = t.shipments.unionByName(spark.createDataFrame([(9, "boxhop ", "Jaipur", None, "ontime")], SHIPMENTS))
+    rows = {
+        (r.column_name, r.value): (r.rows, r.canonical)
+        for r in hygiene.nonstandard_values_report(t.replace(shoppers=shoppers, shipments=shipments)).collect()
+    }
+    assert rows[("shoppers.city", "\tMUMBAI\n")] == (1, "Mumbai")
+    assert rows[("shoppers.city", " jaipur  ")] == (1, "Jaipur")
+    assert rows[("shoppers.city", None)] == (1, None)
+    assert rows[("shoppers.city", "Atlantis")] == (1, None)
+    assert rows[("shipments.carrier", "boxhop ")] == (1, "Boxhop")
+    assert rows[("shipments.delivery_status", "ontime")] == (1, "OnTime")
+    assert ("shoppers.city", "Mumbai") not in rows
