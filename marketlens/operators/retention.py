@@ -228,7 +228,8 @@ def cohort_retention_matrix(shop_orders: DataFrame) -> DataFrame:
 
     Customers are reduced to distinct active months; the cohort is the earliest
     of them. Everything after that is a (cohort, month) grid of at most
-    months x months cells, filled from a left join.
+    months x months cells, filled from a left join; the grid runs to the last
+    month with any order (a scalar subquery).
     """
     active = (
         shop_orders.where(F.col("customer_id").isNotNull())
@@ -242,16 +243,12 @@ def cohort_retention_matrix(shop_orders: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("active_customers"))
         .withColumn("months_since", F.months_between("month", "cohort").cast("int"))
     )
-    last_month = F.max("month").over(Window.partitionBy())
-    sizes = (
-        cells.withColumn("_last", last_month)
-        .where(F.col("months_since") == 0)
-        .select("cohort", F.col("active_customers").alias("cohort_size"), "_last")
-    )
+    last_month = shop_orders.agg(F.max(month_start("created_at"))).scalar()
+    sizes = cells.where(F.col("months_since") == 0).select("cohort", F.col("active_customers").alias("cohort_size"))
     grid = sizes.select(
         "cohort",
         "cohort_size",
-        F.explode(F.sequence(F.lit(0), F.months_between("_last", "cohort").cast("int"))).alias("months_since"),
+        F.explode(F.sequence(F.lit(0), F.months_between(last_month, "cohort").cast("int"))).alias("months_since"),
     )
     return (
         grid.join(cells.select("cohort", "months_since", "active_customers"), ["cohort", "months_since"], "left")
@@ -273,7 +270,7 @@ WITH act AS (
 ), coh AS (SELECT customer_id, min(month) AS cohort FROM act GROUP BY 1),
 sizes AS (SELECT cohort, count(*) AS size FROM coh GROUP BY 1),
 cells AS (SELECT c.cohort, a.month, count(*) AS active FROM act a JOIN coh c USING (customer_id) GROUP BY 1, 2),
-last AS (SELECT max(month) AS last_month FROM act),
+last AS (SELECT CAST(date_trunc('month', max(created_at)) AS DATE) AS last_month FROM shop_orders),
 grid AS (
   SELECT s.cohort, s.size, CAST(ms AS INTEGER) AS months_since
   FROM sizes s, last, range(0, CAST(date_diff('month', s.cohort, last.last_month) AS BIGINT) + 1) r(ms)
