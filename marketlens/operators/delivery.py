@@ -393,3 +393,53 @@ SELECT *, CASE WHEN completed_orders > 0
                THEN ((20000 * late_orders + completed_orders) // (2 * completed_orders))::DOUBLE / 10000 END AS late_rate
 FROM g
 """
+
+
+def delivery_lead_time_by_lane(shipments: DataFrame, shop_orders: DataFrame) -> DataFrame:
+    """Per carrier-destination lane: completed shipments, mean days from order to delivery and to the promise.
+
+    Separates lanes that are slow from lanes that miss tight promises: a lane can
+    have a long lead time and still deliver by the promise, or the reverse.
+    Completed shipment rows of existing orders count (repeated order rows once).
+    Means are exact ratios of integer day sums, rounded half away from zero to
+    two decimals; the late share is delivery after the promised day.
+    """
+    orders = shop_orders.select("order_id", "created_at", "promised_delivery_date").distinct()
+    rows = shipments.where(is_completed()).select("order_id", "carrier", "ship_to_city", "delivered_at").join(orders, "order_id")
+    lead = F.datediff(F.to_date("delivered_at"), F.to_date("created_at"))
+    promised = F.datediff(F.col("promised_delivery_date"), F.to_date("created_at"))
+    grouped = rows.groupBy("carrier", "ship_to_city").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.sum(lead).alias("_lead"),
+        F.sum(promised).alias("_promised"),
+        F.count(promised).alias("_with_promise"),
+        count_where(F.to_date("delivered_at") > F.col("promised_delivery_date")).alias("_late"),
+    )
+    return grouped.select(
+        "carrier",
+        "ship_to_city",
+        "delivered_orders",
+        rounded_signed_ratio(F.col("_lead"), F.col("delivered_orders"), 2).alias("avg_lead_days"),
+        rounded_signed_ratio(F.col("_promised"), F.col("_with_promise"), 2).alias("avg_promised_days"),
+        rounded_ratio(F.col("_late"), F.col("delivered_orders"), 4).alias("late_by_date_rate"),
+    ).orderBy(F.desc("avg_lead_days"), "carrier", "ship_to_city")
+
+
+DELIVERY_LEAD_TIME_BY_LANE_SQL = """
+WITH o AS (SELECT DISTINCT order_id, created_at, promised_delivery_date FROM shop_orders),
+r AS (
+  SELECT s.carrier, s.ship_to_city, CAST(s.delivered_at AS DATE) - CAST(o.created_at AS DATE) AS lead,
+         o.promised_delivery_date - CAST(o.created_at AS DATE) AS promised,
+         CAST(s.delivered_at AS DATE) > o.promised_delivery_date AS late
+  FROM shipments s JOIN o ON s.order_id = o.order_id WHERE s.delivered_at IS NOT NULL
+), g AS (
+  SELECT carrier, ship_to_city, count(*) AS n, sum(lead) AS lead, sum(promised) AS promised, count(promised) AS np,
+         count(*) FILTER (WHERE late) AS late
+  FROM r GROUP BY 1, 2
+)
+SELECT carrier, ship_to_city, n AS delivered_orders,
+       sign(lead) * ((200 * abs(lead) + n) // (2 * n))::DOUBLE / 100 AS avg_lead_days,
+       CASE WHEN np > 0 THEN sign(promised) * ((200 * abs(promised) + np) // (2 * np))::DOUBLE / 100 END AS avg_promised_days,
+       ((20000 * late + n) // (2 * n))::DOUBLE / 10000 AS late_by_date_rate
+FROM g
+"""

@@ -316,3 +316,35 @@ c AS (
 SELECT c.*, c.delivered_orders >= 2 AS is_repeat, h.city AS home_city
 FROM c LEFT JOIN (SELECT DISTINCT customer_id, city FROM shoppers) h ON c.customer_id = h.customer_id
 """
+
+
+def repeat_by_first_order_city(
+    shop_orders: DataFrame, shipments: DataFrame, shoppers: DataFrame, horizon_days: int = 90
+) -> DataFrame:
+    """The 90-day repeat rate after the first delivery, split by buyer city and by on-time or late.
+
+    Checks that the effect of a late first delivery on repeat business holds
+    within cities and is not a difference between cities. Anchors, statuses and
+    the repeat window are those of ``first_order_delay_repeat``; a customer
+    without a shopper row or city is 'Unknown'.
+    """
+    flags = anchored_repeat_flags(shop_orders, shipments, horizon_days)
+    homes = shoppers.select("customer_id", "city").distinct()
+    rows = flags.join(homes, "customer_id", "left")
+    grouped = rows.groupBy(
+        F.coalesce("city", F.lit("Unknown")).alias("city"),
+        F.when(F.col("delivery_status") == "OnTime", "OnTime").otherwise("Delayed").alias("first_order_delay_status"),
+    ).agg(F.count(F.lit(1)).alias("customers"), count_where(F.col("repeated")).alias("repeated_customers"))
+    return grouped.withColumn(
+        "repeat_rate_90d", rounded_ratio(F.col("repeated_customers"), F.col("customers"), 4)
+    ).orderBy("city", "first_order_delay_status")
+
+
+REPEAT_BY_FIRST_ORDER_CITY_SQL = ANCHORED_REPEAT_FLAGS_SQL + """
+SELECT coalesce(h.city, 'Unknown') AS city,
+       CASE WHEN f.delivery_status = 'OnTime' THEN 'OnTime' ELSE 'Delayed' END AS first_order_delay_status,
+       count(*) AS customers, count(*) FILTER (WHERE f.repeated) AS repeated_customers,
+       ((20000 * count(*) FILTER (WHERE f.repeated) + count(*)) // (2 * count(*)))::DOUBLE / 10000 AS repeat_rate_90d
+FROM f LEFT JOIN (SELECT DISTINCT customer_id, city FROM shoppers) h ON f.customer_id = h.customer_id
+GROUP BY 1, 2
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions import line_fee, line_gmv, month_label, rounded_decimal_ratio
+from marketlens.functions import count_where, line_fee, line_gmv, month_label, rounded_decimal_ratio, rounded_ratio
 
 
 def order_gmv(order_lines: DataFrame) -> DataFrame:
@@ -183,3 +183,48 @@ SELECT p.category, CAST(sum(l.quantity * l.unit_price) AS DECIMAL(38,2)) AS gmv,
 FROM order_lines l LEFT JOIN products p ON l.product_id = p.product_id
 GROUP BY p.category
 """
+
+
+def cancellation_rate_by_city_month(shop_orders: DataFrame, shoppers: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Per order month and buyer city: orders, cancellations, cancellation rate and the GMV they carry.
+
+    Cancelled orders still count in GMV, so the share of GMV that was cancelled
+    tells how far headline GMV overstates goods that reached buyers. Orders are
+    distinct order rows; a buyer without a shopper row or city is 'Unknown'.
+    """
+    orders = shop_orders.select("order_id", "customer_id", "created_at", "status").distinct()
+    homes = shoppers.select("customer_id", "city").distinct()
+    totals = order_lines.groupBy("order_id").agg(F.sum(line_gmv()).alias("_gmv"))
+    rows = orders.join(totals, "order_id", "left").join(homes, "customer_id", "left")
+    cancelled = F.col("status") == "Cancelled"
+    grouped = rows.groupBy(month_label("created_at").alias("month"), F.coalesce("city", F.lit("Unknown")).alias("city")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        count_where(cancelled).alias("cancelled_orders"),
+        F.coalesce(F.sum("_gmv"), F.lit(0)).alias("_gmv"),
+        F.coalesce(F.sum(F.when(cancelled, F.col("_gmv"))), F.lit(0)).alias("_cancelled_gmv"),
+    )
+    return grouped.select(
+        "month",
+        "city",
+        "orders",
+        "cancelled_orders",
+        rounded_ratio(F.col("cancelled_orders"), F.col("orders"), 4).alias("cancellation_rate"),
+        F.col("_gmv").cast("decimal(38,2)").alias("gmv"),
+        F.col("_cancelled_gmv").cast("decimal(38,2)").alias("cancelled_gmv"),
+    ).orderBy("month", "city")
+
+
+CANCELLATION_RATE_BY_CITY_MONTH_SQL = """
+WITH o AS (SELECT DISTINCT order_id, customer_id, created_at, status FROM shop_orders),
+h AS (SELECT DISTINCT customer_id, city FROM shoppers),
+g AS (SELECT order_id, sum(quantity * unit_price) AS gmv FROM order_lines GROUP BY 1),
+r AS (
+  SELECT strftime(o.created_at, '%Y-%m-01') AS month, coalesce(h.city, 'Unknown') AS city, o.status, g.gmv
+  FROM o LEFT JOIN g ON o.order_id = g.order_id LEFT JOIN h ON o.customer_id = h.customer_id
+)
+SELECT month, city, count(*) AS orders, count(*) FILTER (WHERE status = 'Cancelled') AS cancelled_orders,
+       ((20000 * count(*) FILTER (WHERE status = 'Cancelled') + count(*)) // (2 * count(*)))::DOUBLE / 10000 AS cancellation_rate,
+       CAST(coalesce(sum(gmv), 0) AS DECIMAL(38,2)) AS gmv,
+       CAST(coalesce(sum(gmv) FILTER (WHERE status = 'Cancelled'), 0) AS DECIMAL(38,2)) AS cancelled_gmv
+FROM r GROUP BY 1, 2
+"""

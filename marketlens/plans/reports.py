@@ -422,3 +422,21 @@ def repeat_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_gmv_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.monthly_gmv_forecast(_facts(spark, tables_dir))
+
+
+# Further reports in the same domain.
+
+
+def delivery_lead_time_by_lane(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return delivery.delivery_lead_time_by_lane(t.shipments, t.shop_orders)
+
+
+def cancellation_rate_by_city_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return revenue.cancellation_rate_by_city_month(t.shop_orders, t.shoppers, t.order_lines)
+
+
+def repeat_by_first_order_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return retention.repeat_by_first_order_city(t.shop_orders, t.shipments, t.shoppers)
