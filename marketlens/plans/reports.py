@@ -14,7 +14,9 @@ from marketlens.plans import paths
 from marketlens.sources import load_tables
 from marketlens.streaming import feeds
 
-FILTER_CHECK = {
+# An example dashboard slice: the first quarter of 2024, three buyer cities (one
+# spelled with an accent), two carriers and orders not yet shipped.
+EXAMPLE_SLICE = {
     "start": "2024-01-01",
     "end": "2024-03-31",
     "cities": ["Harbourside", "Saltmere", "Éstermoor"],
@@ -233,7 +235,7 @@ def filter_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return slices.filter_facts(_facts(spark, tables_dir), **FILTER_CHECK)
+    return slices.filter_facts(_facts(spark, tables_dir), **EXAMPLE_SLICE)
 
 
 def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -346,11 +348,11 @@ def exploratory_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dashboard_slice_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The dashboard for the filter choice used to check slices, over a checkpointed fact table."""
+    """The dashboard for the example slice, over a fact table checkpointed once for its four parts."""
     from marketlens.plans import runs
 
     fact_rows = _facts(spark, tables_dir).checkpoint(eager=True)
-    return runs.dashboard_slice_report(fact_rows, **FILTER_CHECK, breakdown="carrier")
+    return runs.dashboard_slice_report(fact_rows, **EXAMPLE_SLICE, breakdown="carrier")
 
 
 # Streams: drained with an available-now trigger; a rerun resumes from the checkpoint.
