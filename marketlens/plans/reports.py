@@ -267,7 +267,8 @@ def category_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def insights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return slices.insights(_facts(spark, tables_dir))
+    """Insights over a fact table checkpointed once, since each insight row reads it."""
+    return slices.insights(_facts(spark, tables_dir).checkpoint(eager=True))
 
 
 def facts_rollup_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
