@@ -67,6 +67,7 @@ def test_publish_then_read_extract_round_trips(spark, sf_small, out):
     assert_same(publish.read_fact_extract(spark, extract), sf_small, ORDER_FACTS_SQL)
     newer = publish.publish_order_facts(spark, t, out)
     assert newer > version and paths.latest_version(spark, f"{out}/facts") == newer
+    assert all(newer in path for path in publish.latest_facts(spark, out).inputFiles())
 
 
 def test_extract_read_fails_on_a_bad_row(spark, out):
