@@ -61,3 +61,28 @@ def approx_heavy_sellers(order_lines: DataFrame, min_share: float = 0.01) -> Dat
     return counts.where(F.col("_lines") >= F.lit(min_share) * total).select(
         "seller_id", F.col("_lines").cast("double").alias("lines_est")
     )
+
+
+def lane_lead_days(shipments: DataFrame, shop_orders: DataFrame) -> DataFrame:
+    """Completed shipment rows of existing orders with calendar days from order to delivery, per lane."""
+    orders = shop_orders.select("order_id", "created_at").distinct()
+    return (
+        shipments.where(F.col("delivered_at").isNotNull())
+        .select("order_id", "carrier", "ship_to_city", "delivered_at")
+        .join(orders, "order_id")
+        .select("carrier", "ship_to_city", F.datediff(F.to_date("delivered_at"), F.to_date("created_at")).alias("lead_days"))
+    )
+
+
+def delivery_lead_time_quantiles(shipments: DataFrame, shop_orders: DataFrame) -> DataFrame:
+    """Approximate median and 90th percentile of order-to-delivery days per carrier-destination lane.
+
+    The spread behind the lane means: two lanes with the same mean can differ in
+    how long their slowest tenth of parcels takes. n is exact.
+    """
+    days = lane_lead_days(shipments, shop_orders)
+    return (
+        days.groupBy("carrier", "ship_to_city")
+        .agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("lead_days", [0.5, 0.9], QUANTILE_ACCURACY).alias("_q"))
+        .select("carrier", "ship_to_city", "n", F.col("_q")[0].alias("p50_lead_days"), F.col("_q")[1].alias("p90_lead_days"))
+    )

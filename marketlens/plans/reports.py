@@ -443,3 +443,8 @@ def cancellation_rate_by_city_month(spark: SparkSession, tables_dir: str) -> Dat
 def repeat_by_first_order_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     return retention.repeat_by_first_order_city(t.shop_orders, t.shipments, t.shoppers)
+
+
+def delivery_lead_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return approx.delivery_lead_time_quantiles(t.shipments, t.shop_orders)

@@ -62,6 +62,18 @@ def test_order_value_quantiles_are_population_values_near_their_rank(t):
             assert _rank_ok(population, float(estimate), q)
 
 
+def test_lane_lead_time_quantiles_are_population_values_near_their_rank(t):
+    days = approx.lane_lead_days(t.shipments, t.shop_orders).toPandas()
+    rows = approx.delivery_lead_time_quantiles(t.shipments, t.shop_orders).collect()
+    assert len(rows) == len(days.groupby(["carrier", "ship_to_city"]))
+    for row in rows:
+        lane = days[(days.carrier == row.carrier) & (days.ship_to_city == row.ship_to_city)]
+        values = np.sort(lane.lead_days.to_numpy())
+        assert row.n == len(values)
+        for q, estimate in ((0.5, row.p50_lead_days), (0.9, row.p90_lead_days)):
+            assert _rank_ok(values, estimate, q)
+
+
 def test_heavy_sellers_match_exact_counts(t):
     n = t.order_lines.count()
     exact = {r.seller_id: r["count"] for r in t.order_lines.groupBy("seller_id").count().collect()}
