@@ -87,13 +87,24 @@ def rounded_ratio(num: Column, den: Column, digits: int, factor: int = 1) -> Col
     return (quotient / F.lit(float(scale))).cast("double")
 
 
-def rounded_decimal_ratio(num: Column, den: Column, digits: int, factor: int = 1) -> Column:
-    """``factor * num / den`` of exact decimals, rounded half-up to ``digits`` decimals, as DOUBLE.
+def rounded_decimal_ratio(num: Column, den: Column, digits: int, factor: int = 1, scale: int = 6) -> Column:
+    """``factor * num / den`` of exact decimals, rounded half away from zero to ``digits`` decimals, as DOUBLE.
 
-    NULL when ``den`` is 0 or NULL.
+    Both operands are first scaled to integers (``scale`` covers their fraction
+    digits: 2 for money, 6 for fees), then rounded with the exact integer rule of
+    :func:`rounded_ratio`, so no intermediate quotient is rounded twice. NULL when
+    ``den`` is 0 or NULL.
     """
-    safe_den = F.when(den != 0, den)
-    return F.round(F.try_divide(num * F.lit(factor), safe_den), digits).cast("double")
+    unit = F.lit(10 ** scale).cast("decimal(20,0)")
+    n = (num * unit).cast("decimal(38,0)")
+    d = (den * unit).cast("decimal(38,0)")
+    negative = (n < 0) != (d < 0)
+    n_abs, d_abs = F.abs(n), F.abs(d)
+    two_den = F.when(d_abs > 0, d_abs * F.lit(2))
+    x = n_abs * F.lit(2 * factor * 10 ** digits) + d_abs
+    quotient = ((x - F.pmod(x, two_den)) / two_den).cast("decimal(38,0)")
+    magnitude = (quotient / F.lit(float(10 ** digits))).cast("double")
+    return F.when(negative & (magnitude != 0), -magnitude).otherwise(magnitude)
 
 
 def rounded_signed_ratio(num: Column, den: Column, digits: int) -> Column:

@@ -256,6 +256,8 @@ WITH o AS (
   FROM order_lines
 )
 SELECT first_month, last_month, months, orders, cities, carriers, CAST(gmv AS DECIMAL(38,2)) AS gmv,
-       CASE WHEN gmv <> 0 THEN round(100 * fee / gmv, 1)::DOUBLE END AS take_rate_pct
+       CASE WHEN gmv <> 0 THEN sign(fee) * sign(gmv) * ((2 * 1000 * abs(CAST(fee * 1000000 AS HUGEINT))
+                                + abs(CAST(gmv * 1000000 AS HUGEINT))) // (2 * abs(CAST(gmv * 1000000 AS HUGEINT))))::DOUBLE / 10
+       END AS take_rate_pct
 FROM o, s, l
 """

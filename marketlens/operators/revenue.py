@@ -109,9 +109,10 @@ def category_gmv_share(order_lines: DataFrame, products: DataFrame) -> DataFrame
 
 
 CATEGORY_GMV_SHARE_SQL = """
-WITH t AS (SELECT sum(quantity * unit_price) AS total FROM order_lines)
+WITH t AS (SELECT CAST(sum(quantity * unit_price) * 100 AS HUGEINT) AS total_cents FROM order_lines)
 SELECT p.category, CAST(round(sum(l.quantity * l.unit_price), 0) AS BIGINT) AS gmv,
-       round(100 * sum(l.quantity * l.unit_price) / any_value(t.total), 1)::DOUBLE AS pct_of_gmv
+       ((2000 * CAST(sum(l.quantity * l.unit_price) * 100 AS HUGEINT) + any_value(t.total_cents))
+         // (2 * any_value(t.total_cents)))::DOUBLE / 10 AS pct_of_gmv
 FROM order_lines l JOIN products p ON l.product_id = p.product_id, t
 GROUP BY p.category
 """
@@ -178,7 +179,10 @@ TAKE_RATE_BY_CATEGORY_SQL = """
 SELECT p.category, CAST(sum(l.quantity * l.unit_price) AS DECIMAL(38,2)) AS gmv,
        CAST(sum(l.quantity * l.unit_price * l.platform_fee_pct) AS DECIMAL(38,6)) AS platform_fee,
        CASE WHEN sum(l.quantity * l.unit_price) <> 0
-            THEN round(100 * sum(l.quantity * l.unit_price * l.platform_fee_pct) / sum(l.quantity * l.unit_price), 2)::DOUBLE
+            THEN sign(sum(l.quantity * l.unit_price * l.platform_fee_pct)) * sign(sum(l.quantity * l.unit_price))
+                 * ((2 * 10000 * abs(CAST(sum(l.quantity * l.unit_price * l.platform_fee_pct) * 1000000 AS HUGEINT))
+                     + abs(CAST(sum(l.quantity * l.unit_price) * 1000000 AS HUGEINT)))
+                    // (2 * abs(CAST(sum(l.quantity * l.unit_price) * 1000000 AS HUGEINT))))::DOUBLE / 100
        END AS take_rate_pct
 FROM order_lines l LEFT JOIN products p ON l.product_id = p.product_id
 GROUP BY p.category
@@ -228,3 +232,48 @@ SELECT month, city, count(*) AS orders, count(*) FILTER (WHERE status = 'Cancell
        CAST(coalesce(sum(gmv) FILTER (WHERE status = 'Cancelled'), 0) AS DECIMAL(38,2)) AS cancelled_gmv
 FROM r GROUP BY 1, 2
 """
+
+
+def seller_category_mix(order_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """GMV of each category within each seller, with its share of the seller's GMV and its rank.
+
+    Shows whether a seller's late lanes concentrate on particular goods.
+    Unknown products and NULL categories fall in the NULL category. The share
+    window is partitioned by seller over at most one row per category, so even
+    the seller holding a tenth of all lines puts only a handful of rows in it.
+    """
+    joined = order_lines.select("seller_id", "product_id", line_gmv().alias("_gmv")).join(
+        products.select("product_id", "category"), "product_id", "left"
+    )
+    grouped = joined.groupBy("seller_id", "category").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("_gmv").cast("decimal(38,2)").alias("gmv")
+    )
+    seller = Window.partitionBy("seller_id")
+    total = F.sum("gmv").over(seller)
+    ranked = Window.partitionBy("seller_id").orderBy(F.desc_nulls_last("gmv"), F.asc_nulls_last("category"))
+    return grouped.select(
+        "seller_id",
+        "category",
+        "lines",
+        "gmv",
+        rounded_decimal_ratio(F.coalesce(F.col("gmv"), F.lit(0)), total, 4).alias("share_of_seller_gmv"),
+        F.row_number().over(ranked).alias("rank_in_seller"),
+    )
+
+
+SELLER_CATEGORY_MIX_SQL = """
+WITH g AS (
+  SELECT l.seller_id, p.category, count(*) AS lines, CAST(sum(l.quantity * l.unit_price) AS DECIMAL(38,2)) AS gmv
+  FROM order_lines l LEFT JOIN products p ON l.product_id = p.product_id GROUP BY 1, 2
+)
+SELECT seller_id, category, lines, gmv,
+       CASE WHEN sum(gmv) OVER (PARTITION BY seller_id) <> 0
+            THEN sign(coalesce(gmv, 0)) * sign(sum(gmv) OVER (PARTITION BY seller_id))
+                 * ((2 * 10000 * abs(CAST(coalesce(gmv, 0) * 100 AS HUGEINT))
+                     + abs(CAST(sum(gmv) OVER (PARTITION BY seller_id) * 100 AS HUGEINT)))
+                    // (2 * abs(CAST(sum(gmv) OVER (PARTITION BY seller_id) * 100 AS HUGEINT))))::DOUBLE / 10000
+       END AS share_of_seller_gmv,
+       CAST(row_number() OVER (PARTITION BY seller_id ORDER BY gmv DESC NULLS LAST, category ASC NULLS LAST) AS INTEGER)
+         AS rank_in_seller
+FROM g
+"""

@@ -448,3 +448,8 @@ def repeat_by_first_order_city(spark: SparkSession, tables_dir: str) -> DataFram
 def delivery_lead_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     return approx.delivery_lead_time_quantiles(t.shipments, t.shop_orders)
+
+
+def seller_category_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return revenue.seller_category_mix(t.order_lines, t.products)

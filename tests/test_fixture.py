@@ -157,3 +157,17 @@ def test_odd_spellings_map_to_their_canonical_value(spark):
     assert rows[("shipments.carrier", "boxhop ")] == (1, "Boxhop")
     assert rows[("shipments.delivery_status", "ontime")] == (1, "OnTime")
     assert ("shoppers.city", "Mumbai") not in rows
+
+
+def test_decimal_ratios_round_once_and_exactly(spark):
+    from marketlens.functions import rounded_decimal_ratio
+
+    # 0.0023499999 must not become 0.0024 through a rounded intermediate quotient.
+    row = spark.range(1).select(
+        rounded_decimal_ratio(F.lit(Decimal("23.499999")).cast("decimal(20,6)"), F.lit(Decimal("10000.00")), 4).alias("a"),
+        rounded_decimal_ratio(F.lit(Decimal("0.125")).cast("decimal(20,6)"), F.lit(Decimal("1.00")), 2).alias("b"),
+        rounded_decimal_ratio(F.lit(Decimal("-0.125")).cast("decimal(20,6)"), F.lit(Decimal("1.00")), 2).alias("c"),
+        rounded_decimal_ratio(F.lit(Decimal("5.00")), F.lit(Decimal("0.00")), 2).alias("d"),
+        rounded_decimal_ratio(F.lit(Decimal("1.00")), F.lit(Decimal("3.00")), 1, factor=100).alias("e"),
+    ).first()
+    assert tuple(row) == (0.0023, 0.13, -0.13, None, 33.3)
