@@ -74,16 +74,16 @@ def rounded_ratio(num: Column, den: Column, digits: int, factor: int = 1) -> Col
     """``factor * num / den`` rounded half-up to ``digits`` decimals, as DOUBLE.
 
     For non-negative integer counts. The rounding is done in exact integer
-    arithmetic, floor((2 * factor * num * 10^d + den) / (2 * den)) / 10^d, so
-    ties such as 57 / 800 = 0.07125 round up as they should. NULL when ``den`` is
-    0 or NULL.
+    arithmetic, floor((2 * factor * num * 10^d + den) / (2 * den)) / 10^d, on
+    38-digit decimals, so ties such as 57 / 800 = 0.07125 round up and counts of
+    any size stay exact. NULL when ``den`` is 0 or NULL.
     """
     scale = 10 ** digits
-    num = num.cast("long")
-    den = den.cast("long")
-    two_den = F.when(den > 0, den * 2)
-    x = num * (2 * factor * scale) + den
-    quotient = ((x - F.pmod(x, two_den)) / two_den).cast("long")
+    num = num.cast("decimal(38,0)")
+    den = den.cast("decimal(38,0)")
+    two_den = F.when(den > 0, den * F.lit(2))
+    x = num * F.lit(2 * factor * scale) + den
+    quotient = ((x - F.pmod(x, two_den)) / two_den).cast("decimal(38,0)")
     return (quotient / F.lit(float(scale))).cast("double")
 
 
