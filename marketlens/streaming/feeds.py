@@ -7,7 +7,7 @@ what has arrived and stops; rerun on the same checkpoint it resumes where it
 stopped, reprocessing nothing already committed.
 
 Late events are never dropped: the deduplication and aggregation state has no
-watermark, because the contracts count events however late they arrive. The
+watermark, because every event counts, however late it arrives. The
 state is keyed and partitioned across the shuffle partitions; on a cluster run
 these jobs with the RocksDB state store so state spills to local disk and is
 checkpointed incrementally.
