@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlens.functions import OUTCOME_STATUSES, count_where, is_bucket_late, line_gmv
 from marketlens.plans import paths
@@ -53,6 +54,13 @@ def _run(writer, checkpoint: str, available_now: bool) -> None:
             raise query.exception()
 
 
+def _read_sink(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The sink's rows with their declared schema; empty when no micro-batch has written yet."""
+    if not paths.exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def _overwrite_each_batch(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(path)
@@ -72,7 +80,7 @@ def stream_dedupe_updates(spark: SparkSession, tables_dir: str, output_root: str
         "path", sink
     ).outputMode("append")
     _run(writer, f"{output_root}/_checkpoint", available_now)
-    return spark.read.schema(TABLE_SCHEMAS["shipment_updates"]).parquet(sink)
+    return _read_sink(spark, sink, TABLE_SCHEMAS["shipment_updates"])
 
 
 def _merge_state(spark: SparkSession, table: str, staging_root: str):
@@ -115,9 +123,12 @@ def stream_shipment_state(spark: SparkSession, tables_dir: str, output_root: str
         _merge_state(spark, table, f"{output_root}/_staging")
     )
     _run(writer, f"{output_root}/_checkpoint", available_now)
-    return spark.read.parquet(table).select(
-        "order_id", "carrier", "ship_to_city", "delivery_status", "delivered_at", "updated_at"
-    )
+    return _read_sink(
+        spark,
+        table,
+        "order_id bigint, carrier string, ship_to_city string, delivery_status string, delivered_at timestamp_ntz, "
+        "updated_at timestamp_ntz, update_id bigint, bucket bigint",
+    ).select("order_id", "carrier", "ship_to_city", "delivery_status", "delivered_at", "updated_at")
 
 
 def _completions(events: DataFrame) -> DataFrame:
@@ -139,7 +150,7 @@ def stream_hourly_delivery_counts(spark: SparkSession, tables_dir: str, output_r
         "complete"
     ).foreachBatch(_overwrite_each_batch(sink))
     _run(writer, f"{output_root}/_checkpoint", available_now)
-    return spark.read.parquet(sink).select(
+    return _read_sink(spark, sink, "window_start timestamp, carrier string, completions bigint, late bigint").select(
         F.col("window_start").cast("timestamp_ntz").alias("window_start"), "carrier", "completions", "late"
     )
 
@@ -162,7 +173,9 @@ def stream_daily_lane_alerts(spark: SparkSession, tables_dir: str, output_root:
         "complete"
     ).foreachBatch(_overwrite_each_batch(sink))
     _run(writer, f"{output_root}/_checkpoint", available_now)
-    return spark.read.parquet(sink).select("day", "carrier", "ship_to_city", "completions", "late", "alert")
+    return _read_sink(
+        spark, sink, "day date, carrier string, ship_to_city string, completions bigint, late bigint, alert boolean"
+    )
 
 
 def category_gmv(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -182,7 +195,7 @@ def stream_category_gmv(
         "complete"
     ).foreachBatch(_overwrite_each_batch(sink))
     _run(writer, f"{output_root}/_checkpoint", available_now)
-    return spark.read.parquet(sink).select("category", "lines", "gmv")
+    return _read_sink(spark, sink, "category string, lines bigint, gmv decimal(38,2)")
 
 
 def daily_orders(orders: DataFrame) -> DataFrame:
@@ -216,8 +229,8 @@ def stream_order_intake(spark: SparkSession, tables_dir: str, output_root: str,
             _overwrite_each_batch(f"{output_root}/{name}")
         )
         _run(writer, f"{output_root}/_checkpoint_{name}", available_now)
-    orders = spark.read.parquet(f"{output_root}/orders")
-    buyers = spark.read.parquet(f"{output_root}/buyers")
+    orders = _read_sink(spark, f"{output_root}/orders", "day date, orders bigint, cancelled bigint")
+    buyers = _read_sink(spark, f"{output_root}/buyers", "day date, buyers bigint")
     return orders.join(buyers, "day", "left").select(
         "day", "orders", F.coalesce("buyers", F.lit(0)).cast("long").alias("buyers"), "cancelled"
     )

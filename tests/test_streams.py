@@ -59,3 +59,10 @@ def test_resume_from_checkpoint_as_files_arrive(spark, sf_small, out, job):
     result = run(spark, arrived, out)
     assert result.count() >= partial
     assert_same(result, sf_small, CASES[job])
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_stream_over_an_empty_folder_returns_no_rows(spark, out, name):
+    empty = tempfile.mkdtemp(prefix="marketlens-empty-", dir="/tmp")
+    result = getattr(feeds, name)(spark, empty, out)
+    assert result.count() == 0
