@@ -48,6 +48,10 @@ def test_upsert_matches_oracle_and_ignores_feed_order(spark, sf_small, out):
     t = load_tables(spark, sf_small)
     merged = shipment_merge.upsert_shipments(spark, t.shipments, t.shipment_updates, out).select(*shipment_merge.SHIPMENT_COLUMNS)
     assert_same(merged, sf_small, shipment_merge.UPSERT_SHIPMENTS_SQL)
+    version = paths.latest_version(spark, out)
+    written = {r.change: r.rows for r in spark.read.parquet(f"{out}/_reports/{version.rsplit('/', 1)[1]}").collect()}
+    assert sum(v for k, v in written.items() if k != "snapshot_rows_replaced") == merged.count()
+    assert written["unchanged"] + written["snapshot_rows_replaced"] == t.shipments.count()
     shuffled = t.shipment_updates.orderBy(F.rand(3)).repartition(5)
     reordered = shipment_merge.merge_shipment_feed(t.shipments, shuffled).drop("change")
     assert sorted(rows_of(reordered), key=repr) == sorted(rows_of(merged), key=repr)
