@@ -68,17 +68,29 @@ def _overwrite_each_batch(path: str):
     return write
 
 
-def dedupe_updates(updates: DataFrame) -> DataFrame:
-    """Each event of the feed once, by update_id (redeliveries are identical rows)."""
-    return updates.dropDuplicates(["update_id"])
+def dedupe_updates(updates: DataFrame, max_lateness: str | None = None) -> DataFrame:
+    """Each event of the feed once, by update_id (redeliveries are identical rows).
+
+    Without ``max_lateness`` every update_id ever seen stays in the state, so an
+    event is dropped as a repeat however late its copy arrives. With a bound such
+    as ``"7 days"``, the state keeps ids only for that long past the event-time
+    watermark: state stays bounded, and a copy arriving later than the bound
+    behind the newest event is no longer recognised.
+    """
+    if max_lateness is None:
+        return updates.dropDuplicates(["update_id"])
+    # Watermarks need a zone-aware timestamp; the zone-free event time maps onto one monotonically.
+    timed = updates.withColumn("_event_time", F.col("updated_at").cast("timestamp"))
+    return timed.withWatermark("_event_time", max_lateness).dropDuplicatesWithinWatermark(["update_id"]).drop("_event_time")
 
 
-def stream_dedupe_updates(spark: SparkSession, tables_dir: str, output_root: str, available_now: bool = True) -> DataFrame:
+def stream_dedupe_updates(
+    spark: SparkSession, tables_dir: str, output_root: str, available_now: bool = True, max_lateness: str | None = None
+) -> DataFrame:
     """Pass every shipment event on exactly once, into an append-only Parquet sink."""
     sink = f"{output_root}/data"
-    writer = dedupe_updates(table_stream(spark, tables_dir, "shipment_updates")).writeStream.format("parquet").option(
-        "path", sink
-    ).outputMode("append")
+    events = dedupe_updates(table_stream(spark, tables_dir, "shipment_updates"), max_lateness)
+    writer = events.writeStream.format("parquet").option("path", sink).outputMode("append")
     _run(writer, f"{output_root}/_checkpoint", available_now)
     return _read_sink(spark, sink, TABLE_SCHEMAS["shipment_updates"])
 

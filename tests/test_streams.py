@@ -66,3 +66,8 @@ def test_stream_over_an_empty_folder_returns_no_rows(spark, out, name):
     empty = tempfile.mkdtemp(prefix="marketlens-empty-", dir="/tmp")
     result = getattr(feeds, name)(spark, empty, out)
     assert result.count() == 0
+
+
+def test_bounded_dedupe_state_matches_when_the_bound_covers_all_lateness(spark, sf_small, out):
+    result = feeds.stream_dedupe_updates(spark, sf_small, out, max_lateness="3650 days")
+    assert_same(result, sf_small, feeds.STREAM_DEDUPE_UPDATES_SQL)
