@@ -43,3 +43,16 @@ def test_results_do_not_depend_on_partitions_or_time_zone(spark, sf_small):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", saved[0])
         spark.conf.set("spark.sql.session.timeZone", saved[1])
+
+
+def test_backfill_months_read_only_their_stage_partition(spark, sf_small):
+    import tempfile
+
+    from marketlens.plans import backfill
+    from marketlens.sources import load_tables
+
+    t = load_tables(spark, sf_small)
+    stage = tempfile.mkdtemp(prefix="marketlens-stage-", dir="/tmp") + "/_stage"
+    backfill.write_stage(spark, t, stage)
+    plan = _plan(backfill.backfill_month(spark, t, stage, "2024-02-01"))
+    assert "PartitionFilters: [isnotnull(month" in plan and "(month#" in plan and "= 2024-02-01)" in plan
