@@ -56,3 +56,14 @@ def test_backfill_months_read_only_their_stage_partition(spark, sf_small):
     backfill.write_stage(spark, t, stage)
     plan = _plan(backfill.backfill_month(spark, t, stage, "2024-02-01"))
     assert "PartitionFilters: [isnotnull(month" in plan and "(month#" in plan and "= 2024-02-01)" in plan
+
+
+def test_large_inputs_are_aggregated_before_their_joins(spark, sf_small):
+    import re
+
+    plan = _plan(reports.monthly_gmv_city_category(spark, sf_small))
+    assert re.search(r"HashAggregate\(keys=\[customer_id#\d+L?, month#\d+, category#\d+\]", plan)
+    assert re.search(r"HashAggregate\(keys=\[customer_id#\d+L?, city#\d+\], functions=\[partial_count", plan)
+    plan = _plan(reports.seller_lane_performance(spark, sf_small))
+    assert re.search(r"HashAggregate\(keys=\[order_id#\d+L?, seller_id#\d+L?\], functions=\[partial_sum", plan)
+    assert re.search(r"HashAggregate\(keys=\[order_id#\d+L?, promised_delivery_date#\d+\], functions=\[partial_count", plan)
