@@ -77,3 +77,21 @@ def test_skewed_tables_are_skewed(spark, skewed):
     assert facts.order_facts(t.shop_orders, t.order_lines, t.shoppers, t.products, t.shipments).count() == (
         t.shop_orders.select("order_id").distinct().count()
     )
+
+
+@pytest.mark.parametrize("name", ["order_facts", "monthly_gmv_city_category", "first_order_delay_repeat", "not_on_time_orders"])
+def test_report_is_exact_when_skewed_joins_are_split(spark, skewed, name):
+    forced = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    saved = {key: spark.conf.get(key) for key in forced}
+    try:
+        for key, value in forced.items():
+            spark.conf.set(key, value)
+        assert_same(getattr(reports, name)(spark, skewed), skewed, CASES[name])
+    finally:
+        for key, value in saved.items():
+            spark.conf.set(key, value)
