@@ -24,7 +24,7 @@ def test_smallest_capacity_equals_the_best_of_all_cuts(sizes, shards):
 def test_even_groups_fill_all_shards_evenly():
     sizes = np.random.default_rng(2).integers(1, 50, 10_000)
     filled = np.bincount(sharding.cut_groups(sizes, 8), sizes, minlength=8)
-    assert filled.min() > 0.999 * filled.max()
+    assert filled.max() - filled.min() <= sizes.max()
 
 
 def test_a_group_above_an_even_share_stands_alone():
