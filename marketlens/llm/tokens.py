@@ -14,6 +14,7 @@ import zlib
 from array import array
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -27,6 +28,7 @@ _LETTERS_THEN_MARK = re.compile(r"[^\W\d_][.,]\Z")
 _tokenizers: dict[str, object] = {}
 _counts: dict[str, dict[str, int | None]] = {}
 _ids: dict[str, dict[bytes, bytes]] = {}
+_ends: dict[str, np.ndarray] = {}
 
 
 def _tokenizer(path: str):
@@ -81,7 +83,7 @@ def count_tokens(texts: list[str], path: str) -> list[int]:
     # "word," is "word" and ",": no token joins a letter and the mark after it, so the word alone is encoded.
     roots = {piece: piece[:-1] for piece in new if _LETTERS_THEN_MARK.search(piece, max(len(piece) - 2, 0))}
     unsafe = {piece for piece in new if not piece or piece[0].isspace()}
-    plain = list({roots.get(piece, piece) for piece in new - unsafe} - counts.keys())
+    plain = [piece for piece in {roots.get(piece, piece) for piece in new - unsafe} if piece not in counts]
     counts.update(zip(plain, _encoded_lengths(tokenizer, [" " + piece for piece in plain]), strict=True))
     counts.update({piece: counts[root] + 1 for piece, root in roots.items() if piece not in unsafe})
     counts.update(dict.fromkeys(unsafe))
@@ -119,15 +121,38 @@ def token_counts(documents: DataFrame, tokenizer_path: str, limit: int = 1024) -
     return documents.select("doc_id", "text").mapInArrow(lengths, "doc_id long, n_bytes long, n_tokens long, over_limit boolean")
 
 
-def _word_ids(tokenizer, words: list[bytes]) -> dict[bytes, bytes]:
-    """Little-endian 32-bit ids of each word."""
-    texts = [word.decode() for word in words]
-    found = (encoding.ids for batch in balanced_batches(texts) for encoding in tokenizer.encode_batch_fast(batch, add_special_tokens=False))
-    return {word: array("I", ids).tobytes() for word, ids in zip(words, found, strict=True)}
+def _word_ends(path: str) -> np.ndarray:
+    """For each id, whether its token ends a word."""
+    if path not in _ends:
+        vocabulary = _tokenizer(path).get_vocab()
+        _ends[path] = np.zeros(max(vocabulary.values()) + 1, bool)
+        _ends[path][[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+    return _ends[path]
 
 
-def token_ids(text: str, path: str) -> bytes:
-    """Ids of a text as little-endian unsigned 32-bit numbers, for a vocabulary that drops white space and lower-cases.
+def _word_ids(path: str, words: list[bytes]) -> dict[bytes, bytes]:
+    """Little-endian 32-bit ids of each word.
+
+    Words of ASCII letters are encoded many at a time as one text, whose ids part
+    where a token ends a word. All others are encoded one by one.
+    """
+    tokenizer, ends, found = _tokenizer(path), _word_ends(path), {}
+    plain = [word for word in words if word.isalpha()]
+    for start in range(0, len(plain), 500):
+        run = plain[start : start + 500]
+        ids = np.array(tokenizer.encode_batch_fast([b" ".join(run).decode()], add_special_tokens=False)[0].ids, "<u4")
+        cuts = [0, *((np.flatnonzero(ends[ids]) + 1) * 4).tolist()]
+        if len(cuts) == len(run) + 1:
+            data = ids.tobytes()
+            found.update({word: data[a:b] for word, a, b in zip(run, cuts, cuts[1:], strict=False)})
+    rest = [word for word in words if word not in found]
+    each = (encoding.ids for batch in balanced_batches([word.decode() for word in rest]) for encoding in tokenizer.encode_batch_fast(batch, add_special_tokens=False))
+    found.update({word: array("I", ids).tobytes() for word, ids in zip(rest, each, strict=True)})
+    return found
+
+
+def token_ids(texts: list[str], path: str) -> list[bytes]:
+    """Ids of each text as little-endian unsigned 32-bit numbers, for a vocabulary that drops white space and lower-cases.
 
     White space parts tokens there, so the ids of a text are those of its words
     in order. ASCII letters are lowered first, which makes more words equal,
@@ -135,22 +160,20 @@ def token_ids(text: str, path: str) -> bytes:
     or with special strings, which match by case.
     """
     kept = _ids.setdefault(path, {})
-    data = text.encode()
-    if b"\xcc" not in data and b"\xcd" not in data and b"<|" not in data:
-        data = data.lower()
-    words = data.split()
-    try:
-        return b"".join(map(kept.__getitem__, words))
-    except KeyError:
-        tokenizer = _tokenizer(path)
-        if len(kept) > KEPT_PIECES:
-            kept.clear()
-        new = {word for word in words if word not in kept}
-        # "word," is "word" and ",": letters and marks never share a token.
-        roots = {word: word[:-1] for word in new if word[-1:] in (b".", b",") and word[-2:-1].isalpha()}
-        kept.update(_word_ids(tokenizer, list({*(roots.get(word, word) for word in new), b".", b","} - kept.keys())))
-        kept.update({word: kept[root] + kept[word[-1:]] for word, root in roots.items()})
-        return b"".join(map(kept.__getitem__, words))
+    if len(kept) > KEPT_PIECES:
+        kept.clear()
+    each = []
+    for text in texts:
+        data = text.encode()
+        if b"\xcc" not in data and b"\xcd" not in data and b"<|" not in data:
+            data = data.lower()
+        each.append(data.split())
+    new = {word for words in each for word in words if word not in kept}
+    # "word," is "word" and ",": letters and marks never share a token.
+    roots = {word: word[:-1] for word in new if word[-1:] in (b".", b",") and word[-2:-1].isalpha()}
+    kept.update(_word_ids(path, [word for word in {*(roots.get(word, word) for word in new), b".", b","} if word not in kept]))
+    kept.update({word: kept[root] + kept[word[-1:]] for word, root in roots.items()})
+    return [b"".join(map(kept.__getitem__, words)) for words in each]
 
 
 def token_pieces(documents: DataFrame, tokenizer_path: str, piece_tokens: int = 4096, end_id: int = 1) -> DataFrame:
@@ -165,11 +188,13 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, piece_tokens: int =
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = token_ids(text.as_py() or "", tokenizer_path) + end
-                for piece, at in enumerate(range(0, len(ids), width)):
-                    part = ids[at : at + width]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+            for first in range(0, batch.num_rows, 500):
+                doc_ids, texts = (column.to_pylist() for column in batch.slice(first, 500).columns)
+                for doc_id, ids in zip(doc_ids, token_ids([text or "" for text in texts], tokenizer_path), strict=True):
+                    ids += end
+                    for piece, at in enumerate(range(0, len(ids), width)):
+                        part = ids[at : at + width]
+                        rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
             columns = list(zip(*rows, strict=True)) or [()] * 5
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["doc_id", "piece", "start", "length", "ids_crc32"])

@@ -36,7 +36,7 @@ def test_counts_and_ids_are_those_of_the_library():
     texts = odd_texts()
     assert count_tokens(texts, BYTES) == [len(e) for e in library(BYTES).encode_batch(texts, add_special_tokens=False)]
     wanted = [array("I", e.ids).tobytes() for e in library(WORDS).encode_batch(texts, add_special_tokens=False)]
-    assert [token_ids(text, WORDS) for text in texts] == wanted
+    assert token_ids(texts, WORDS) == wanted
 
 
 def test_sentencepiece_counts():
