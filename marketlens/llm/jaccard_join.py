@@ -2,14 +2,16 @@
 
 All shingles have one global order, and the order is cut into fragments that
 are counted apart: a fragment's task finds how many of its shingles each pair of
-documents shares, and the partial overlaps are summed per pair. Candidates come
-from each document's prefix, the first quarter of its shingles in the order:
-documents that are similar enough must share a part of it. What many documents
-hold comes last in the order, so shared passages bring no candidates.
+documents shares, and the partial overlaps are summed per pair. The fragments up
+to a quarter of the order are counted for all pairs that share one of them, which
+similar documents must. The rest of the order is counted only for pairs that can
+still reach the similarity. What many documents hold comes last in the order, so
+shared passages bring no pairs.
 
 Documents with equal shingle sets are one node, named by a hash of the set.
-Pairs are only counted between nodes that are not linked yet, so a large group
-of copies costs links in proportion to its size, not to its square.
+Pairs are first tried with one node for each shingle, then with each node's most
+alike partner, and exhaustively only between nodes that no links join by then. A
+large group of copies so costs links in proportion to its size.
 """
 
 from __future__ import annotations
@@ -23,16 +25,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
+from marketlens.llm.tables import written_table
 from marketlens.llm.text import column_shingles
 
 #: Shingles that this many documents of a stretch of the input share count as common.
-COMMON_IN_STRETCH = 4
+COMMON_IN_STRETCH = 3
 STRETCH_SHINGLES = 4_000_000
 #: At most so many common shingles, the most frequent ones, go last (8 bytes each). Any choice gives the same links.
 COMMON_LIMIT = 1_000_000
 #: Node ids up to this number are sent to all tasks (8 bytes each); more are joined by a shuffle.
 BROADCAST_IDS = 500_000
-FRAGMENTS = 4
+#: The end of the fragments that are counted for all pairs: a quarter of the 64-bit hashes.
+FIRST_PART = np.uint64(1 << 62)
 _PAIRS_AT_ONCE = 2_000_000
 
 
@@ -69,7 +73,10 @@ def _profile(documents: DataFrame) -> DataFrame:
 
 
 def _prefixes(documents: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
-    """The shingles of each document's prefix: shingle, node, n."""
+    """The shingles of each document up to FIRST_PART, or more where a similar one may share only later ones.
+
+    Returns shingle, node and extent, which holds n and the number of shingles behind FIRST_PART.
+    """
 
     def prefixed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,20 +85,22 @@ def _prefixes(documents: DataFrame, common: np.ndarray, percent: int) -> DataFra
                 n = len(found)
                 if not n:
                     continue
-                node = _node(found)
+                nodes.append(_node(found))
+                early = found
                 if len(common):
                     late = common[np.minimum(np.searchsorted(common, found), len(common) - 1)] == found
-                    found = np.concatenate((found[~late], found[late]))
-                parts.append(found[: n - -(-percent * n // 100) + 1])
-                nodes.append(node)
-                sizes.append(n)
+                    early = found[~late]
+                    found = np.concatenate((early, found[late]))
+                first = int(np.searchsorted(early, FIRST_PART))
+                parts.append(found[: max(first, n - -(-percent * n // 100) + 1)])
+                sizes.append((n << 32) + n - first)
             lengths = [len(part) for part in parts]
             flat = np.concatenate([np.empty(0, np.uint64), *parts]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(flat), pa.array(np.repeat(np.array(nodes, np.int64), lengths)), pa.array(np.repeat(np.array(sizes, np.int32), lengths))], names=["shingle", "node", "n"]
+                [pa.array(flat), pa.array(np.repeat(np.array(nodes, np.int64), lengths)), pa.array(np.repeat(np.array(sizes, np.int64), lengths))], names=["shingle", "node", "extent"]
             )
 
-    return documents.select("text").mapInArrow(prefixed, "shingle long, node long, n int")
+    return documents.select("text").mapInArrow(prefixed, "shingle long, node long, extent long")
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
@@ -113,53 +122,63 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarra
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the rows whose shingle more than one node has, once each."""
-    for shingle, node, n in _whole_groups(batches):
+    for shingle, node, extent in _whole_groups(batches):
         new = np.concatenate(([True], (shingle[1:] != shingle[:-1]) | (node[1:] != node[:-1])))
-        shingle, node, n = shingle[new], node[new], n[new]
+        shingle, node, extent = shingle[new], node[new], extent[new]
         same = shingle[1:] == shingle[:-1]
         more = np.concatenate(([False], same)) | np.concatenate((same, [False]))
-        yield pa.RecordBatch.from_arrays([pa.array(shingle[more]), pa.array(node[more]), pa.array(n[more])], names=["shingle", "node", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(shingle[more]), pa.array(node[more]), pa.array(extent[more])], names=["shingle", "node", "extent"])
+
+
+def _missing(extent: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
+    """How many shingles two nodes must share in the fragments counted first to be similar enough at all."""
+    needed = -(-percent * ((extent >> 32) + (other >> 32)) // (100 + percent))
+    return np.maximum(needed - np.minimum(extent & 0xFFFFFFFF, other & 0xFFFFFFFF), 1)
 
 
 def _partial_overlaps(star: bool, percent: int):
-    """Count, in one fragment of the order, the prefix shingles that nodes of different groups share.
+    """Count the shingles of one fragment that nodes of different components share.
 
-    With ``star`` only the pairs of each shingle's first node are counted.
+    With ``star`` only the pairs of each shingle's first node are counted. Pairs
+    are left out if one of the two shares too few shingles with all others together.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: list[np.ndarray] = []
 
         def summed() -> pa.RecordBatch:
-            left, right, left_n, right_n = (np.concatenate([np.empty(0, np.int64), *part]) for part in (zip(*kept, strict=True) if kept else ((), (), (), ())))
-            order = np.lexsort((right, left))
-            left, right, left_n, right_n = left[order], right[order], left_n[order], right_n[order]
-            new = np.flatnonzero(np.concatenate(([True], (left[1:] != left[:-1]) | (right[1:] != right[:-1])))) if len(left) else np.empty(0, np.int64)
-            counts = np.diff(np.append(new, len(left)))
-            return pa.RecordBatch.from_arrays([pa.array(column.astype(np.int64)) for column in (left[new], right[new], left_n[new], right_n[new], counts)], names=["a", "b", "a_n", "b_n", "shared"])
+            columns = np.concatenate([np.empty((5, 0), np.int64), *kept], axis=1)
+            columns = columns[:, np.lexsort((columns[1], columns[0]))]
+            new = np.flatnonzero(np.concatenate(([True], (columns[:2, 1:] != columns[:2, :-1]).any(axis=0)))) if columns.shape[1] else np.empty(0, np.int64)
+            counts = np.diff(np.append(new, columns.shape[1]))
+            return pa.RecordBatch.from_arrays([*(pa.array(column) for column in columns[:, new]), pa.array(counts)], names=["a", "b", "a_n", "b_n", "missing", "shared"])
 
         held = 0
-        for shingle, group, node, n in _whole_groups(batches):
-            ends = np.searchsorted(shingle, shingle, "right")
+        for shingle, component, node, extent, own in _whole_groups(batches):
+            rows = np.arange(len(shingle))
             if star:
-                first = np.searchsorted(shingle, shingle)
-                sides = [(first, np.arange(len(shingle)))]
+                begin, partners = rows, np.ones(len(rows), np.int64)
+                base = np.searchsorted(shingle, shingle)
             else:
-                changes = np.flatnonzero(np.concatenate(((shingle[1:] != shingle[:-1]) | (group[1:] != group[:-1]), [True]))) + 1
-                begin = changes[np.searchsorted(changes, np.arange(len(shingle)), "right")]
-                partners = ends - begin  # rows of the same shingle behind those of the row's own group
-                sides = []
-                bounds = np.searchsorted(np.cumsum(partners), np.arange(0, partners.sum() + _PAIRS_AT_ONCE, _PAIRS_AT_ONCE))
-                for low, high in zip(bounds, [*bounds[1:], len(partners)], strict=True):
-                    count = partners[low:high]
-                    steps = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                    sides.append((np.repeat(np.arange(low, high), count), np.repeat(begin[low:high], count) + steps))
-            for one, other in sides:
-                differ = (node[one] != node[other]) & (100 * np.minimum(n[one], n[other]) >= percent * np.maximum(n[one], n[other]))
-                one, other = one[differ], other[differ]
+                # Partners are the rows of the same shingle behind those of the row's own component.
+                changes = np.flatnonzero(np.concatenate(((shingle[1:] != shingle[:-1]) | (component[1:] != component[:-1]), [True]))) + 1
+                begin = changes[np.searchsorted(changes, rows, "right")]
+                partners, base = np.searchsorted(shingle, shingle, "right") - begin, rows
+            done = np.cumsum(partners)
+            low = 0
+            while low < len(rows):
+                high = max(low + 1, int(np.searchsorted(done, (done[low - 1] if low else 0) + _PAIRS_AT_ONCE, "right")))
+                count = partners[low:high]
+                steps = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                one, other = np.repeat(base[low:high], count), np.repeat(begin[low:high], count) + steps
+                low = high
+                missing = _missing(extent[one], extent[other], percent)
+                few, many = (pick(extent[one] >> 32, extent[other] >> 32) for pick in (np.minimum, np.maximum))
+                able = (node[one] != node[other]) & (100 * few >= percent * many) & (np.minimum(own[one], own[other]) >= missing)
+                one, other, missing = one[able], other[able], missing[able]
                 swap = node[one] > node[other]
                 one, other = np.where(swap, other, one), np.where(swap, one, other)
-                kept.append(tuple(np.asarray(column, np.int64) for column in (node[one], node[other], n[one], n[other])))
+                kept.append(np.stack([node[one], node[other], extent[one] >> 32, extent[other] >> 32, missing]))
                 held += len(one)
                 if held > _PAIRS_AT_ONCE:
                     yield summed()
@@ -170,46 +189,52 @@ def _partial_overlaps(star: bool, percent: int):
 
 
 def _possible(members: DataFrame, star: bool, percent: int) -> DataFrame:
-    """Pairs whose summed prefix overlap leaves the wanted similarity possible: a, b, a_n, b_n."""
-    ordered = members.repartition("shingle").sortWithinPartitions("shingle", "component", "node")
-    partial = ordered.select("shingle", "component", "node", "n").mapInArrow(_partial_overlaps(star, percent), "a long, b long, a_n long, b_n long, shared long")
-    # A shingle shared outside both prefixes lies behind the end of the shorter-reaching one.
-    behind = F.greatest(*(F.ceil(F.col(n) * percent / 100) - 1 for n in ("a_n", "b_n")))
-    needed = F.ceil((F.col("a_n") + F.col("b_n")) * percent / (100 + percent) - 1e-9)
-    return partial.groupBy("a", "b", "a_n", "b_n").agg(F.sum("shared").alias("shared")).where(F.col("shared") + behind >= needed).drop("shared")
+    """Pairs whose summed partial overlaps leave the wanted similarity possible: a, b, a_n, b_n, shared."""
+    ordered = members.repartition("shingle").sortWithinPartitions("shingle", "component", "node").select("shingle", "component", "node", "extent", "own")
+    partial = ordered.mapInArrow(_partial_overlaps(star, percent), "a long, b long, a_n long, b_n long, missing long, shared long")
+    summed = partial.groupBy("a", "b").agg(F.first("a_n").alias("a_n"), F.first("b_n").alias("b_n"), F.first("missing").alias("missing"), F.sum("shared").alias("shared"))
+    # A pair of a first node is counted only where that node is the first, so its sum says nothing against it.
+    return written_table(summed if star else summed.where("shared >= missing"))
+
+
+def _closest(pairs: DataFrame) -> DataFrame:
+    """The pair of each node that shares the most for its size: a, b."""
+    columns = ["a", "b", "a_n", "b_n", "shared"]
+    both = pairs.select(F.col("a").alias("node"), *columns).union(pairs.select("b", *columns))
+    alike = F.struct(F.col("shared") / (F.col("a_n") + F.col("b_n")), "a", "b")
+    return written_table(both.groupBy("node").agg(F.max_by(F.struct("a", "b"), alike).alias("pair")).select("pair.*").distinct())
 
 
 def _links(documents: DataFrame, nodes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs that are similar enough: overlaps are counted fragment by fragment over whole sets and summed."""
-    pairs = pairs.checkpoint()
+    """Those of the pairs (a, b) that are similar enough, by the overlap of their whole sets."""
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     ids = nodes.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id").checkpoint()
     ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for found in column_shingles(batch.column(0)):
-                bounds = np.searchsorted(found, np.arange(1, FRAGMENTS, dtype=np.uint64) * np.uint64((1 << 64) // FRAGMENTS))
-                rows += [(_node(found), place, part.tobytes()) for place, part in enumerate(np.split(found, bounds)) if len(part)]
-            columns = list(zip(*rows, strict=True)) or [(), (), ()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int32(), pa.binary()), strict=True)], names=["node", "fragment", "part"])
+            sets = list(column_shingles(batch.column(0)))
+            yield pa.RecordBatch.from_arrays([pa.array([_node(found) for found in sets], pa.int64()), pa.array([found.tobytes() for found in sets], pa.binary())], names=["node", "shingles"])
 
-    parts = documents.select("doc_id", "text").join(ids, "doc_id", "left_semi").select("text").mapInArrow(cut, "node long, fragment int, part binary").checkpoint()
+    sets = written_table(documents.select("doc_id", "text").join(ids, "doc_id", "left_semi").select("text").mapInArrow(whole, "node long, shingles binary"))
 
-    def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shared = []
-            for left, right in zip(batch.column(4), batch.column(5), strict=True):
+            alike = []
+            for left, right in zip(batch.column(2), batch.column(3), strict=True):
                 both = np.sort(np.concatenate((np.frombuffer(left.as_buffer(), np.uint64), np.frombuffer(right.as_buffer(), np.uint64))))
-                shared.append(int((both[1:] == both[:-1]).sum()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(shared, pa.int64())], names=["a", "b", "a_n", "b_n", "shared"])
+                alike.append((100 + percent) * int((both[1:] == both[:-1]).sum()) >= percent * len(both))
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(alike, pa.bool_()))
+
+    left, right = (sets.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_shingles")) for name in ("a", "b"))
+    return pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "a_shingles", "b_shingles").mapInArrow(similar, "a long, b long").checkpoint()
+
 
-    left = parts.select(F.col("node").alias("a"), "fragment", F.col("part").alias("a_part"))
-    right = parts.select(F.col("node").alias("b"), "fragment", F.col("part").alias("b_part"))
-    counted = pairs.join(left, "a").join(right, ["b", "fragment"]).select("a", "b", "a_n", "b_n", "a_part", "b_part").mapInArrow(overlap, "a long, b long, a_n long, b_n long, shared long")
-    total = counted.groupBy("a", "b", "a_n", "b_n").agg(F.sum("shared").alias("shared"))
-    return total.where(F.col("shared") * (100 + percent) >= (F.col("a_n") + F.col("b_n")) * percent).select("a", "b")
+def _apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs whose nodes no links join yet."""
+    for side in ("a", "b"):
+        pairs = pairs.join(components.select(F.col("node").alias(side), F.col("component").alias(f"{side}_component")), side, "left")
+    return pairs.where(F.coalesce("a_component", "a") != F.coalesce("b_component", "b")).drop("a_component", "b_component")
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
@@ -220,17 +245,23 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     ASCII case is ignored; fewer than five words are one shingle. Null texts and
     texts without a word have no shingles and link with nothing.
     """
-    profile = _profile(documents).checkpoint()
+    profile = written_table(_profile(documents))
     nodes = profile.where("shingle is null").select("doc_id", "node", "n")
     often = profile.where("shingle is not null").groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(COMMON_LIMIT)
     common = np.sort(often.select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
     prefixes = _prefixes(documents, common, percent).repartition("shingle").sortWithinPartitions("shingle", "node")
-    members = prefixes.mapInArrow(_shared, "shingle long, node long, n int").checkpoint()
+    members = written_table(prefixes.mapInArrow(_shared, "shingle long, node long, extent long"))
 
-    first = _links(documents, nodes, _possible(members.withColumn("component", F.col("node")), True, percent), percent).checkpoint()
-    groups = connected_components(first)
-    regrouped = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    links = first.union(_links(documents, nodes, _possible(regrouped, False, percent), percent))
+    members = written_table(members.join(members.groupBy("node").agg(F.count("*").alias("own")), "node"))
+
+    links = _links(documents, nodes, _closest(_possible(members.withColumn("component", F.col("node")), True, percent)), percent)
+    labels = connected_components(links)
+    regrouped = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    pairs = _possible(regrouped, False, percent)
+    closest = _closest(pairs)
+    links = links.union(_links(documents, nodes, closest, percent))
+    left = _apart(pairs, connected_components(links)).join(closest, ["a", "b"], "left_anti").checkpoint()
+    links = links.union(_links(documents, nodes, left, percent))
     labels = connected_components(links)
 
     labelled = nodes.where("n > 0").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
