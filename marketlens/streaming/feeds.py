@@ -15,7 +15,7 @@ checkpointed incrementally.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,18 +29,21 @@ from marketlens.sources.schemas import TABLE_SCHEMAS
 # few id ranges and rewrites only those partitions.
 STATE_RANGE = 1_000_000
 
+# Files of one micro-batch. Large tables have thousands, and each batch has a fixed cost.
+FILES_PER_TRIGGER = 200
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+
+def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """A file stream of one table's Parquet files in ``tables_dir``, with its declared schema.
 
-    Files named ``<table>*.parquet`` belong to the table, so new extracts such as
+    Whatever is named ``<table>*.parquet`` belongs to the table, a single file as
+    well as a folder of part files, so new extracts such as
     ``shipment_updates-0002.parquet`` are picked up as they land.
     """
     return (
         spark.readStream.schema(TABLE_SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
         .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(tables_dir)
+        .parquet(f"{tables_dir.rstrip('/')}/{name}*.parquet")
     )
 
 
@@ -147,11 +150,17 @@ def _completions(events: DataFrame) -> DataFrame:
     return dedupe_updates(events).where(F.col("delivery_status").isin(*OUTCOME_STATUSES))
 
 
+def _hour(name: str) -> Column:
+    """The start of a zone-free timestamp's hour. ``date_trunc`` would shift hours that a session time zone skips."""
+    into = F.make_dt_interval(F.lit(0), F.lit(0), F.minute(name), F.extract(F.lit("SECOND"), name))
+    return F.col(name) - into
+
+
 def hourly_delivery_counts(events: DataFrame) -> DataFrame:
     """Completed deliveries and late ones per carrier and hour of the event time."""
     return (
         _completions(events)
-        .groupBy(F.date_trunc("hour", F.col("updated_at")).alias("window_start"), "carrier")
+        .groupBy(_hour("updated_at").alias("window_start"), "carrier")
         .agg(F.count(F.lit(1)).alias("completions"), count_where(is_bucket_late()).alias("late"))
     )
 
@@ -162,9 +171,7 @@ def stream_hourly_delivery_counts(spark: SparkSession, tables_dir: str, output_r
         "complete"
     ).foreachBatch(_overwrite_each_batch(sink))
     _run(writer, f"{output_root}/_checkpoint", available_now)
-    return _read_sink(spark, sink, "window_start timestamp, carrier string, completions bigint, late bigint").select(
-        F.col("window_start").cast("timestamp_ntz").alias("window_start"), "carrier", "completions", "late"
-    )
+    return _read_sink(spark, sink, "window_start timestamp_ntz, carrier string, completions bigint, late bigint")
 
 
 def daily_lane_alerts(events: DataFrame, min_completions: int = 20, min_late_share: float = 0.5) -> DataFrame:

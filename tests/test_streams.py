@@ -71,3 +71,24 @@ def test_stream_over_an_empty_folder_returns_no_rows(spark, out, name):
 def test_bounded_dedupe_state_matches_when_the_bound_covers_all_lateness(spark, sf_small, out):
     result = feeds.stream_dedupe_updates(spark, sf_small, out, max_lateness="3650 days")
     assert_same(result, sf_small, feeds.STREAM_DEDUPE_UPDATES_SQL)
+
+
+def test_streams_read_tables_stored_as_folders_of_part_files(spark, sf_tiny, tmp_path):
+    """The same rows as one file, as a folder of parts and as several extracts give the same states and counts."""
+    updates = spark.read.parquet(f"{sf_tiny}/shipment_updates.parquet")
+    updates.repartition(4).write.parquet(str(tmp_path / "parts" / "shipment_updates.parquet"))
+    for number, part in enumerate(updates.randomSplit([0.5, 0.5], 1)):
+        part.write.parquet(str(tmp_path / "extracts" / f"shipment_updates-{number}.parquet"))
+    for stream in (feeds.stream_dedupe_updates, feeds.stream_shipment_state, feeds.stream_hourly_delivery_counts):
+        results = [sorted(map(str, stream(spark, folder, str(tmp_path / f"{stream.__name__}-{i}")).collect())) for i, folder in enumerate((sf_tiny, str(tmp_path / "parts"), str(tmp_path / "extracts")))]
+        assert results[0] and results[0] == results[1] == results[2]
+
+
+def test_hours_that_a_session_time_zone_skips(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        events = spark.sql("select 1L update_id, 'InHouse' carrier, 'OnTime' delivery_status, timestamp_ntz'2024-03-10 02:30:15.5' updated_at")
+        assert str(feeds.hourly_delivery_counts(events).first()["window_start"]) == "2024-03-10 02:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
