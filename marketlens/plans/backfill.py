@@ -1,12 +1,10 @@
 """Backfill the monthly GMV by city and category report one month at a time, resumably.
 
-Stage one scans the order lines once and writes their GMV folded to
-(customer, month, category), partitioned by month, under ``_stage``. Stage two
-then builds each month from its own stage partition (partition pruning reads
-nothing else) and writes it to its own ``month=`` folder. Every write ends with
-a success marker: on restart a stage or month with a marker is skipped and one
-without is overwritten, so the union of the month folders is the report over
-the whole input wherever the job stopped.
+Each run folds the order lines once into a staged report, partitioned by month,
+and takes a fingerprint of every month's rows. A month is then written to its own
+``month=`` folder unless the fingerprint it was last written with is still the
+same. So a run after a stop does what is left, new months are added, and months
+whose orders, lines or buyers changed are redone.
 """
 
 from __future__ import annotations
@@ -28,32 +26,30 @@ def order_months(tables: Tables) -> list[str]:
     return [row["month"] for row in rows]
 
 
-STAGE_SCHEMA = "customer_id bigint, category string, _gmv decimal(38,2), month string"
-
-
 def write_stage(spark: SparkSession, tables: Tables, stage_dir: str) -> None:
-    """Line GMV folded to (customer, month, category), written once, partitioned by month."""
-    if paths.exists(spark, f"{stage_dir}/_SUCCESS"):
-        return
-    customer_month_gmv(tables.order_lines, tables.shop_orders, tables.products).write.mode("overwrite").partitionBy(
-        "month"
-    ).parquet(stage_dir)
+    """The whole report, partitioned by month: one scan of the order lines serves all months."""
+    by_customer = customer_month_gmv(tables.order_lines, tables.shop_orders, tables.products)
+    city_category_gmv(by_customer, tables.shoppers).write.mode("overwrite").partitionBy("month").parquet(stage_dir)
 
 
-def backfill_month(spark: SparkSession, tables: Tables, stage_dir: str, month: str) -> DataFrame:
-    stage = spark.read.schema(STAGE_SCHEMA).parquet(stage_dir).where(F.col("month") == month)
-    return city_category_gmv(stage, tables.shoppers).drop("month")
+def backfill_month(spark: SparkSession, stage_dir: str, month: str) -> DataFrame:
+    return spark.read.schema(BACKFILL_SCHEMA).parquet(stage_dir).where(F.col("month") == month).drop("month")
 
 
 def monthly_gmv_backfill(spark: SparkSession, tables: Tables, target_dir: str, months: list[str] | None = None) -> DataFrame:
     """Write every month's rows under ``target_dir/month=YYYY-MM-01`` and return the whole report."""
-    stage_dir = f"{target_dir}/_stage"
-    todo = [m for m in (months if months is not None else order_months(tables))
-            if not paths.exists(spark, f"{target_dir}/month={m}/_SUCCESS")]
-    if todo:
-        write_stage(spark, tables, stage_dir)
-    for month in todo:
-        backfill_month(spark, tables, stage_dir, month).write.mode("overwrite").parquet(f"{target_dir}/month={month}")
+    stage_dir = f"{target_dir}/_stage/{paths.new_version()}"
+    write_stage(spark, tables, stage_dir)
+    rows = F.sum(F.xxhash64("city", "category", "gmv").cast("decimal(38,0)")).cast("string")
+    staged = spark.read.schema(BACKFILL_SCHEMA).parquet(stage_dir).groupBy("month").agg(rows.alias("mark"))
+    marks = {row["month"]: row["mark"] for row in staged.collect()}  # a row for each month
+    for month in months if months is not None else order_months(tables):
+        done = f"{target_dir}/_done/{month}/{marks.get(month, 'empty')}"
+        if paths.exists(spark, done) and paths.exists(spark, f"{target_dir}/month={month}/_SUCCESS"):
+            continue
+        backfill_month(spark, stage_dir, month).write.mode("overwrite").parquet(f"{target_dir}/month={month}")
+        paths.mark(spark, done)
+    paths.delete_own(spark, stage_dir)
     return read_backfill(spark, target_dir)
 
 

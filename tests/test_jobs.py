@@ -121,3 +121,22 @@ def test_backfill_resumes_after_a_stop(spark, sf_small, out):
     result = backfill.monthly_gmv_backfill(spark, t, out)
     assert_same(result, sf_small, MONTHLY_GMV_CITY_CATEGORY_SQL)
     assert _files(f"{out}/month={months[0]}") == done
+
+
+def test_backfill_adds_new_months_and_redoes_changed_ones(spark, sf_small, out):
+    t = load_tables(spark, sf_small)
+    early = t.replace(shop_orders=t.shop_orders.where("created_at < '2024-08-15'"))
+    backfill.monthly_gmv_backfill(spark, early, out)
+    kept = _files(f"{out}/month=2024-01-01")
+    assert_same(backfill.monthly_gmv_backfill(spark, t, out), sf_small, MONTHLY_GMV_CITY_CATEGORY_SQL)
+    assert _files(f"{out}/month=2024-01-01") == kept
+
+
+def test_extract_is_whole_under_a_record_limit(spark, sf_small, out):
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 500)
+    try:
+        facts_path = publish.publish_order_facts(spark, load_tables(spark, sf_small), out)
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    extract = publish.read_fact_extract(spark, publish.latest_extract_path(spark, out))
+    assert extract.count() == publish.read_facts(spark, facts_path).count() > 500

@@ -54,7 +54,7 @@ def test_backfill_months_read_only_their_stage_partition(spark, sf_small):
     t = load_tables(spark, sf_small)
     stage = tempfile.mkdtemp(prefix="marketlens-stage-", dir="/tmp") + "/_stage"
     backfill.write_stage(spark, t, stage)
-    plan = _plan(backfill.backfill_month(spark, t, stage, "2024-02-01"))
+    plan = _plan(backfill.backfill_month(spark, stage, "2024-02-01"))
     assert "PartitionFilters: [isnotnull(month" in plan and "(month#" in plan and "= 2024-02-01)" in plan
 
 
