@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 BLOCK_WORDS = 512
 SLOTS_PER_SHARD = 4096
 #: Documents of a source that get their places in its stream from one task.
-CELL_DOCUMENTS = 20_000
+CELL_DOCUMENTS = 2_000
 #: Relative weights of the sources in code point order, repeating.
 WEIGHTS = (3, 1, 2)
 #: A table of sources of up to so many rows is sent to every task; a longer one is joined by a shuffle.
@@ -103,7 +103,8 @@ def _takes(placed: DataFrame, targets: DataFrame, block_words: int) -> DataFrame
     pieces = placed.where("size > 0").select("doc_id", "number", "size", "start", F.explode(F.sequence(first, last)).alias("block"))
     begin = F.greatest("start", F.col("block") * block_words)
     end = F.least(F.col("start") + F.col("size"), F.col("block") * block_words + F.col("words"))
-    joined = pieces.join(mix_slots(targets, block_words), ["number", "block"])
+    # The slots grow with the corpus, which their plan's estimate does not show: never broadcast them.
+    joined = pieces.join(mix_slots(targets, block_words).hint("merge"), ["number", "block"])
     return joined.select("doc_id", "turn", (begin - F.col("start")).alias("begin"), (end - begin).alias("words")).where("words > 0")
 
 
