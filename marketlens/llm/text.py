@@ -2,7 +2,7 @@
 
 An Arrow string column is one byte buffer with an offset for each text, so the
 words of every text in a batch are found and hashed at once. Buffers are walked
-in blocks of a few megabytes, which bounds memory whatever the batch holds; a
+in blocks of about a megabyte, which bounds memory whatever the batch holds; a
 text longer than a block forms a block of its own.
 
 Hashes are 64 bits wide. Equal words and shingles always have equal hashes;
@@ -16,7 +16,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
+SLICE_ROWS = 1000
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -52,6 +53,11 @@ def _powers_up_to(count: int) -> tuple[np.ndarray, np.ndarray]:
 
 def text_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a string column into (first row, bytes, offsets) blocks of whole texts; a null text is empty."""
+    if len(column) > SLICE_ROWS:  # casts copy, so they get a part at a time
+        for begin in range(0, len(column), SLICE_ROWS):
+            for row, data, offsets in text_blocks(column.slice(begin, SLICE_ROWS)):
+                yield begin + row, data, offsets
+        return
     column = column.cast(pa.large_string()).fill_null("")
     if not len(column):
         return
