@@ -67,6 +67,14 @@ def decode(text: str) -> np.ndarray:
     return padded.view(">u8").ravel().astype(np.uint64)
 
 
+def fingerprint_batches(batches: Iterator[pa.RecordBatch], columns: dict[str, str]) -> Iterator[pa.RecordBatch]:
+    """Replace text columns of Arrow batches by their fingerprints, as :func:`fingerprint_texts` does for a frame."""
+    for batch in batches:
+        kept = [name for name in batch.schema.names if name not in columns]
+        texts = [pa.array([encode(sketch(found)) for found in column_shingles(batch.column(name))], pa.string()) for name in columns]
+        yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in kept), *texts], names=[*kept, *columns.values()])
+
+
 def fingerprint_texts(frame: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Replace whole texts by their fingerprints: ``columns`` maps each text column to its fingerprint's name.
 
@@ -76,13 +84,8 @@ def fingerprint_texts(frame: DataFrame, columns: dict[str, str]) -> DataFrame:
     """
     kept = [name for name in frame.columns if name not in columns and name not in columns.values()]
 
-    def replaced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [pa.array([encode(sketch(found)) for found in column_shingles(batch.column(name))], pa.string()) for name in columns]
-            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in kept), *texts], names=[*kept, *columns.values()])
-
     schema = ", ".join([*(f"`{name}` {frame.schema[name].dataType.simpleString()}" for name in kept), *(f"`{name}` string" for name in columns.values())])
-    return frame.select(*kept, *columns).mapInArrow(replaced, schema)
+    return frame.select(*kept, *columns).mapInArrow(lambda batches: fingerprint_batches(batches, columns), schema)
 
 
 def likeness(left: str, right: str) -> Column:
