@@ -1,17 +1,17 @@
 """Exact similarity join on word shingles, and the groups of near duplicates it links.
 
-All shingles have one global order, and the order is cut into fragments that
-are counted apart: a fragment's task finds how many of its shingles each pair of
-documents shares, and the partial overlaps are summed per pair. The fragments up
-to a quarter of the order are counted for all pairs that share one of them, which
-similar documents must. The rest of the order is counted only for pairs that can
-still reach the similarity. What many documents hold comes last in the order, so
-shared passages bring no pairs.
-
-Documents with equal shingle sets are one node, named by a hash of the set.
-Pairs are first tried with one node for each shingle, then with each node's most
-alike partner, and exhaustively only between nodes that no links join by then. A
-large group of copies so costs links in proportion to its size.
+All shingles have one global order, and the order is cut into fragments whose
+partial overlaps are counted apart and summed. The first half of the order is
+counted for all documents: it tells which of them share enough to be similar to
+any other. What many documents hold comes last in the order, so shared passages
+bring no candidates.
+
+Documents with equal shingle sets are one node, named by a hash of the set. Each
+node is first compared with one partner, which joins most groups of copies at a
+cost in proportion to their size. Nodes that may still be similar to one of
+another component meet in cells of bounded size. A cell counts the overlaps of
+whole sets, fragment by fragment, and returns only the links that join its
+nodes, never its pairs.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
@@ -35,9 +35,13 @@ STRETCH_SHINGLES = 4_000_000
 COMMON_LIMIT = 1_000_000
 #: Node ids up to this number are sent to all tasks (8 bytes each); more are joined by a shuffle.
 BROADCAST_IDS = 500_000
-#: The end of the fragments that are counted for all pairs: a quarter of the 64-bit hashes.
-FIRST_PART = np.uint64(1 << 62)
-_PAIRS_AT_ONCE = 2_000_000
+#: The end of the fragments that are counted for all documents: half of the 64-bit hashes.
+FIRST_PART = np.uint64(1 << 63)
+#: Nodes and shingles of a block; a cell has two blocks at most. A larger set is in a block by itself or with few others.
+CELL_NODES = 1000
+CELL_SHINGLES = 250_000
+#: Distinct shingles of a cell whose overlaps are counted at once.
+FRAGMENT = 2048
 
 
 def _node(found: np.ndarray) -> int:
@@ -130,85 +134,96 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(shingle[more]), pa.array(node[more]), pa.array(extent[more])], names=["shingle", "node", "extent"])
 
 
-def _missing(extent: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
-    """How many shingles two nodes must share in the fragments counted first to be similar enough at all."""
-    needed = -(-percent * ((extent >> 32) + (other >> 32)) // (100 + percent))
-    return np.maximum(needed - np.minimum(extent & 0xFFFFFFFF, other & 0xFFFFFFFF), 1)
+def _least_shared(percent: int) -> Column:
+    """How many shingles of the fragments counted a node must share with any node that is similar enough."""
+    n, behind = F.shiftright("extent", 32), F.col("extent").bitwiseAND(0xFFFFFFFF)
+    return F.greatest(F.ceil(n * percent / 100) - behind, F.lit(1))
 
 
-def _partial_overlaps(star: bool, percent: int):
-    """Count the shingles of one fragment that nodes of different components share.
+def _first_partners(members: DataFrame) -> DataFrame:
+    """For each node the one that shares the most with it among the first nodes of its shingles: a, b."""
+    first = members.groupBy("shingle").agg(F.min("node").alias("first"))
+    partial = members.join(first, "shingle").where("node != first").groupBy("node", "first").agg(F.count("*").alias("shared"))
+    return written_table(partial.groupBy("node").agg(F.max_by("first", F.struct("shared", "first")).alias("a")).select("a", F.col("node").alias("b")))
 
-    With ``star`` only the pairs of each shingle's first node are counted. Pairs
-    are left out if one of the two shares too few shingles with all others together.
+
+def _cells(members: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Bounded cells of nodes such that any two similar nodes of different components meet in one: cell, node.
+
+    Shingles with the same first node form a fragment. A node's partial overlaps
+    with its fragments are summed from the last fragment on; where the sum is too
+    small for a similar node, the fragments behind are left out. A large fragment
+    is cut into blocks, and each two blocks are a cell.
     """
+    labelled = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    ends = labelled.groupBy("shingle").agg(F.min("node").alias("first"), F.min("component").alias("low"), F.max("component").alias("high"))
+    partial = members.join(ends.where("low != high"), "shingle").groupBy("node", "first", "extent").agg(F.count("*").alias("shared"))
+    behind = F.sum("shared").over(Window.partitionBy("node").orderBy(F.desc("first")))
+    kept = written_table(partial.withColumn("behind", behind).where(F.col("behind") >= _least_shared(percent)).select("first", "node", "extent"))
+    blocks = F.ceil(F.greatest(F.count("*") / CELL_NODES, F.sum(F.shiftright("extent", 32)) / CELL_SHINGLES))
+    sizes = kept.groupBy("first").agg(F.count("*").alias("nodes"), blocks.alias("blocks")).where("nodes > 1")
+    own = F.pmod(F.xxhash64("node"), "blocks")
+    spread = kept.join(sizes, "first").select("first", "node", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    return written_table(spread.select(F.struct("first", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).alias("cell"), "node"))
+
+
+def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of the sets share, summed over fragments of their common order."""
+    lengths = [len(found) for found in sets]
+    shingle, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), lengths)
+    order = np.argsort(shingle, kind="stable")
+    shingle, owner = shingle[order], owner[order]
+    same = shingle[1:] == shingle[:-1]
+    more = np.concatenate(([False], same)) | np.concatenate((same, [False]))
+    shingle, owner = shingle[more], owner[more]
+    place = np.cumsum(np.concatenate(([False], shingle[1:] != shingle[:-1]))) if len(shingle) else np.empty(0, np.int64)
+    total = np.zeros((len(sets), len(sets)), np.float32)
+    for begin in range(0, int(place[-1]) + 1 if len(place) else 0, FRAGMENT):
+        low, high = np.searchsorted(place, (begin, begin + FRAGMENT))
+        holds = np.zeros((len(sets), int(place[high - 1]) + 1 - begin), np.float32)
+        holds[owner[low:high], place[low:high] - begin] = 1
+        total += holds @ holds.T
+    return total
+
+
+def _joined(similar: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Links enough to join all that a symmetric matrix of similar pairs connects."""
+    open_ = np.ones(len(similar), bool)
+    for start in range(len(similar)):
+        if not open_[start]:
+            continue
+        open_[start] = False
+        waiting = [start]
+        while waiting:
+            one = waiting.pop()
+            found = np.flatnonzero(similar[one] & open_)
+            open_[found] = False
+            waiting.extend(found.tolist())
+            yield from ((one, other) for other in found.tolist())
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: list[np.ndarray] = []
-
-        def summed() -> pa.RecordBatch:
-            columns = np.concatenate([np.empty((5, 0), np.int64), *kept], axis=1)
-            columns = columns[:, np.lexsort((columns[1], columns[0]))]
-            new = np.flatnonzero(np.concatenate(([True], (columns[:2, 1:] != columns[:2, :-1]).any(axis=0)))) if columns.shape[1] else np.empty(0, np.int64)
-            counts = np.diff(np.append(new, columns.shape[1]))
-            return pa.RecordBatch.from_arrays([*(pa.array(column) for column in columns[:, new]), pa.array(counts)], names=["a", "b", "a_n", "b_n", "missing", "shared"])
-
-        held = 0
-        for shingle, component, node, extent, own in _whole_groups(batches):
-            rows = np.arange(len(shingle))
-            if star:
-                begin, partners = rows, np.ones(len(rows), np.int64)
-                base = np.searchsorted(shingle, shingle)
-            else:
-                # Partners are the rows of the same shingle behind those of the row's own component.
-                changes = np.flatnonzero(np.concatenate(((shingle[1:] != shingle[:-1]) | (component[1:] != component[:-1]), [True]))) + 1
-                begin = changes[np.searchsorted(changes, rows, "right")]
-                partners, base = np.searchsorted(shingle, shingle, "right") - begin, rows
-            done = np.cumsum(partners)
-            low = 0
-            while low < len(rows):
-                high = max(low + 1, int(np.searchsorted(done, (done[low - 1] if low else 0) + _PAIRS_AT_ONCE, "right")))
-                count = partners[low:high]
-                steps = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                one, other = np.repeat(base[low:high], count), np.repeat(begin[low:high], count) + steps
-                low = high
-                missing = _missing(extent[one], extent[other], percent)
-                few, many = (pick(extent[one] >> 32, extent[other] >> 32) for pick in (np.minimum, np.maximum))
-                able = (node[one] != node[other]) & (100 * few >= percent * many) & (np.minimum(own[one], own[other]) >= missing)
-                one, other, missing = one[able], other[able], missing[able]
-                swap = node[one] > node[other]
-                one, other = np.where(swap, other, one), np.where(swap, one, other)
-                kept.append(np.stack([node[one], node[other], extent[one] >> 32, extent[other] >> 32, missing]))
-                held += len(one)
-                if held > _PAIRS_AT_ONCE:
-                    yield summed()
-                    kept, held = [], 0
-        yield summed()
-
-    return counted
-
-
-def _possible(members: DataFrame, star: bool, percent: int) -> DataFrame:
-    """Pairs whose summed partial overlaps leave the wanted similarity possible: a, b, a_n, b_n, shared."""
-    ordered = members.repartition("shingle").sortWithinPartitions("shingle", "component", "node").select("shingle", "component", "node", "extent", "own")
-    partial = ordered.mapInArrow(_partial_overlaps(star, percent), "a long, b long, a_n long, b_n long, missing long, shared long")
-    summed = partial.groupBy("a", "b").agg(F.first("a_n").alias("a_n"), F.first("b_n").alias("b_n"), F.first("missing").alias("missing"), F.sum("shared").alias("shared"))
-    # A pair of a first node is counted only where that node is the first, so its sum says nothing against it.
-    return written_table(summed if star else summed.where("shared >= missing"))
-
-
-def _closest(pairs: DataFrame) -> DataFrame:
-    """The pair of each node that shares the most for its size: a, b."""
-    columns = ["a", "b", "a_n", "b_n", "shared"]
-    both = pairs.select(F.col("a").alias("node"), *columns).union(pairs.select("b", *columns))
-    alike = F.struct(F.col("shared") / (F.col("a_n") + F.col("b_n")), "a", "b")
-    return written_table(both.groupBy("node").agg(F.max_by(F.struct("a", "b"), alike).alias("pair")).select("pair.*").distinct())
 
+def _cell_links(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join all similar nodes of each cell."""
 
-def _links(documents: DataFrame, nodes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) that are similar enough, by the overlap of their whole sets."""
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    ids = nodes.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id").checkpoint()
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links = []
+            for members in batch.column(0):
+                ids = members.values.field("node").to_numpy()
+                found = [np.frombuffer(value.as_buffer(), np.uint64) for value in members.values.field("shingles")]
+                sizes = np.array([len(one) for one in found])
+                similar = (100 + percent) * _overlaps(found).astype(np.int64) >= percent * (sizes[:, None] + sizes)
+                links.extend((ids[one], ids[other]) for one, other in _joined(similar))
+            a, b = np.array(links, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+    gathered = cells.join(sets, "node").groupBy("cell").agg(F.collect_list(F.struct("node", "shingles")).alias("members"))
+    return gathered.select("members").mapInArrow(linked, "a long, b long").checkpoint()
+
+
+def _sets(documents: DataFrame, nodes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The whole shingle sets of the wanted nodes: node, shingles."""
+    ids = nodes.join(wanted.distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id").checkpoint()
     ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,7 +231,13 @@ def _links(documents: DataFrame, nodes: DataFrame, pairs: DataFrame, percent: in
             sets = list(column_shingles(batch.column(0)))
             yield pa.RecordBatch.from_arrays([pa.array([_node(found) for found in sets], pa.int64()), pa.array([found.tobytes() for found in sets], pa.binary())], names=["node", "shingles"])
 
-    sets = written_table(documents.select("doc_id", "text").join(ids, "doc_id", "left_semi").select("text").mapInArrow(whole, "node long, shingles binary"))
+    found = documents.select("doc_id", "text").join(ids, "doc_id", "left_semi").select("text").mapInArrow(whole, "node long, shingles binary")
+    return written_table(found.join(wanted.distinct(), "node", "left_semi").dropDuplicates(["node"]))
+
+
+def _links(documents: DataFrame, nodes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) that are similar enough, by the overlap of their whole sets."""
+    sets = _sets(documents, nodes, pairs.select(F.col("a").alias("node")).union(pairs.select("b")))
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -230,13 +251,6 @@ def _links(documents: DataFrame, nodes: DataFrame, pairs: DataFrame, percent: in
     return pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "a_shingles", "b_shingles").mapInArrow(similar, "a long, b long").checkpoint()
 
 
-def _apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
-    """The pairs whose nodes no links join yet."""
-    for side in ("a", "b"):
-        pairs = pairs.join(components.select(F.col("node").alias(side), F.col("component").alias(f"{side}_component")), side, "left")
-    return pairs.where(F.coalesce("a_component", "a") != F.coalesce("b_component", "b")).drop("a_component", "b_component")
-
-
 def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     """Link documents whose sets of five-word shingles have a Jaccard similarity of at least ``percent`` hundredths.
 
@@ -252,16 +266,12 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     prefixes = _prefixes(documents, common, percent).repartition("shingle").sortWithinPartitions("shingle", "node")
     members = written_table(prefixes.mapInArrow(_shared, "shingle long, node long, extent long"))
 
-    members = written_table(members.join(members.groupBy("node").agg(F.count("*").alias("own")), "node"))
+    own = members.groupBy("node", "extent").agg(F.count("*").alias("own")).where(F.col("own") >= _least_shared(percent))
+    members = written_table(members.join(own.select("node"), "node", "left_semi"))
 
-    links = _links(documents, nodes, _closest(_possible(members.withColumn("component", F.col("node")), True, percent)), percent)
-    labels = connected_components(links)
-    regrouped = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    pairs = _possible(regrouped, False, percent)
-    closest = _closest(pairs)
-    links = links.union(_links(documents, nodes, closest, percent))
-    left = _apart(pairs, connected_components(links)).join(closest, ["a", "b"], "left_anti").checkpoint()
-    links = links.union(_links(documents, nodes, left, percent))
+    links = _links(documents, nodes, _first_partners(members), percent)
+    cells = _cells(members, connected_components(links), percent)
+    links = links.union(_cell_links(cells, _sets(documents, nodes, cells.select("node")), percent))
     labels = connected_components(links)
 
     labelled = nodes.where("n > 0").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
