@@ -5,8 +5,10 @@ from __future__ import annotations
 import itertools
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from marketlens.llm import jaccard_join
 from marketlens.llm.components import connected_components
 from marketlens.llm.jaccard_join import near_duplicate_groups
 from tests.llm.conftest import corpus_rows
@@ -47,6 +49,23 @@ def test_table_documents_equal_all_pairs(spark, sf_tiny):
     assert found == by_brute_force(rows)
 
 
+def test_groups_hold_when_large_fragments_are_cut_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CELL_NODES", 3)
+    monkeypatch.setattr(jaccard_join, "CELL_SHINGLES", 200)
+    # Made-up texts: windows that slide over one row of words, in steps on both sides of the limit.
+    starts = list(itertools.accumulate([2, 9, 7, 8, 3, 10, 6, 8, 7, 9, 1, 8, 8, 7, 11, 5] * 3))
+    rows = [(i, " ".join(f"w{word}" for word in range(start, start + 60))) for i, start in enumerate(starts)]
+    found = {row.doc_id: (row.n_shingles, row.component_id) for row in near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == by_brute_force(rows)
+
+
+def test_overlaps_of_fragments_add_up(monkeypatch):
+    monkeypatch.setattr(jaccard_join, "FRAGMENT", 7)
+    draw = np.random.default_rng(3)
+    sets = [np.unique(draw.integers(0, 90, size)).astype(np.uint64) for size in (1, 30, 60, 60, 80)]
+    assert jaccard_join._overlaps(sets)[np.triu_indices(5, 1)].tolist() == [len(np.intersect1d(a, b)) for a, b in itertools.combinations(sets, 2)]
+
+
 def test_no_documents(no_documents):
     assert near_duplicate_groups(no_documents).count() == 0
 
