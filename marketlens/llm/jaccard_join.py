@@ -275,7 +275,8 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     labels = connected_components(links)
 
     labelled = nodes.where("n > 0").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    # Written first, so that Spark can split the documents of a large component in the join.
+    smallest = written_table(labelled.groupBy("component").agg(F.min("doc_id").alias("component_id")))
     return (
         labelled.join(smallest, "component")
         .select("doc_id", F.col("n").alias("n_shingles"), "component_id")
