@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 
 
 # Bumped when a job's output or checkpoint layout changes, so old state is not resumed.
-OUTPUT_LAYOUT = "layout2"
+OUTPUT_LAYOUT = "layout3"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -74,6 +74,16 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(status.getPath().getName()) for status in fs.listStatus(p))
 
 
+def contents_mark(spark: SparkSession, files: list[str]) -> str:
+    """A digest of the names, sizes and times of some files, or of what lies directly in some folders."""
+    digest = hashlib.sha1()
+    for path in files:
+        fs, p = _fs(spark, path)
+        found = [(str(s.getPath()), s.getLen(), s.getModificationTime()) for s in fs.listStatus(p)]
+        digest.update(repr(sorted(found)).encode("utf-8"))
+    return digest.hexdigest()[:12]
+
+
 def new_version() -> str:
     """A version name that sorts after every earlier one."""
     return f"v{time.time_ns() // 1000:017d}"

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.operators import approx, delivery, facts, hygiene, models, quality, retention, revenue, slices
 from marketlens.plans import paths
 from marketlens.sources import load_tables
+from marketlens.sources.tables import table_path
 from marketlens.streaming import feeds
 
 # An example dashboard slice: the first quarter of 2024, three buyer cities (one
@@ -297,35 +298,38 @@ def upsert_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merged.select(*SHIPMENT_COLUMNS)
 
 
+def _fact_root(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """Where a job publishes the facts of some tables; once one of them changes, the next run publishes elsewhere."""
+    names = ("shop_orders", "order_lines", "shoppers", "products", "shipments")
+    mark = paths.contents_mark(spark, [table_path(tables_dir, name) for name in names])
+    return f"{paths.job_root(spark, job, tables_dir)}/{mark}"
+
+
 def publish_order_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from marketlens.plans import publish
 
-    version = publish.publish_order_facts(
-        spark, load_tables(spark, tables_dir), paths.job_root(spark, "publish_order_facts", tables_dir)
-    )
-    return publish.read_facts(spark, version)
+    root = _fact_root(spark, "publish_order_facts", tables_dir)
+    return publish.read_facts(spark, publish.publish_order_facts(spark, load_tables(spark, tables_dir), root))
 
 
 def read_fact_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     from marketlens.plans import publish
 
-    root = paths.job_root(spark, "publish_order_facts", tables_dir)
-    extract = publish.latest_extract_path(spark, root)
-    if extract is None:
+    root = _fact_root(spark, "publish_order_facts", tables_dir)
+    if publish.latest_extract_path(spark, root) is None:
         publish.publish_order_facts(spark, load_tables(spark, tables_dir), root)
-        extract = publish.latest_extract_path(spark, root)
-    return publish.read_fact_extract(spark, extract)
+    return publish.read_fact_extract(spark, publish.latest_extract_path(spark, root))
 
 
 def incremental_order_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish facts from the shipment snapshot, then refresh them from the change feed."""
+    """Refresh the published facts from the change feed; they are built only where none are published yet."""
     from marketlens.plans import publish
 
     t = load_tables(spark, tables_dir)
-    root = paths.job_root(spark, "incremental_order_facts", tables_dir)
-    version = publish.publish_order_facts(spark, t, root)
-    publish.refresh_order_facts(spark, version, t.shipment_updates, f"{root}/_refresh_staging")
-    return publish.read_facts(spark, version)
+    root = _fact_root(spark, "incremental_order_facts", tables_dir)
+    if publish.latest_facts(spark, root) is None:
+        publish.publish_order_facts(spark, t, root)
+    return publish.read_facts(spark, publish.refresh_order_facts(spark, root, t.shipment_updates))
 
 
 def monthly_gmv_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:

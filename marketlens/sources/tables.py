@@ -27,27 +27,30 @@ def read_table(spark: SparkSession, directory: str, name: str, source_format: st
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(directory, name))
 
 
-CSV_READ_OPTIONS = {
+# A NULL is an empty field and an empty string a quoted one; quotes inside a field are doubled.
+CSV_FORMAT = {
     "header": "true",
-    "mode": "FAILFAST",
     "encoding": "UTF-8",
-    "dateFormat": "yyyy-MM-dd",
-    "timestampNTZFormat": "yyyy-MM-dd[ HH:mm:ss[.SSSSSS]]",
+    "escape": '"',
     "nullValue": "",
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# What differs on reading. The reader turns empty fields into its null value and quoted ones into its empty value,
+# and takes for NULL what equals the null value, so the two must differ. Fields may hold line breaks. All columns
+# are split even if one is asked for, so that a row with missing fields is noticed.
+CSV_READ = {"nullValue": "\0", "emptyValue": "", "multiLine": "true", "columnPruning": "false", "mode": "FAILFAST"}
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMAS[name]).options(**CSV_READ_OPTIONS).csv(path)
+    options = CSV_FORMAT | CSV_READ | {"dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd[ HH:mm:ss[.SSSSSS]]"}
+    return spark.read.schema(TABLE_SCHEMAS[name]).options(**options).csv(path)
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:
-    """Write a table as header CSV that ``read_csv_table`` reads back unchanged (NULLs and spaces kept)."""
-    options = {k: v for k, v in CSV_READ_OPTIONS.items() if k != "mode"}
-    options["timestampNTZFormat"] = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+    """Write a table as header CSV that ``read_csv_table`` reads back unchanged (NULLs, empty strings and line breaks kept)."""
+    options = CSV_FORMAT | {"dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
     df.write.mode("overwrite").options(**options).csv(path)
 
 

@@ -104,11 +104,18 @@ def _merge_state(spark: SparkSession, table: str, staging_root: str):
     The table is partitioned by order_id range; only the ranges the batch touches
     are read and rewritten (dynamic partition overwrite from a staged copy). The
     merge keeps, per order, the event with the greatest (updated_at, update_id),
-    so a late event older than the stored state never overwrites it, and
-    replaying a batch after a failure leaves the same state.
+    so a late event older than the stored state never overwrites it.
+
+    A stop while the table is being overwritten may leave it without some ranges,
+    but their staged copy is complete by then. The batch is run again after a
+    stop, finds that copy and writes it, instead of merging into a partial table.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        staging = f"{staging_root}/batch={batch_id}"
+        if paths.exists(spark, f"{staging}/_SUCCESS"):
+            swap(staging)
+            return
         latest = winning_updates(batch).withColumn("bucket", F.floor(F.col("order_id") / F.lit(STATE_RANGE)).cast("long"))
         buckets = [row["bucket"] for row in latest.select("bucket").distinct().collect()]
         if not buckets:
@@ -121,13 +128,14 @@ def _merge_state(spark: SparkSession, table: str, staging_root: str):
         merged = candidates.groupBy("bucket", "order_id").agg(
             F.max(F.struct("updated_at", "update_id", "carrier", "ship_to_city", "delivery_status", "delivered_at")).alias("_s")
         ).select("bucket", "order_id", "_s.*")
-        staging = f"{staging_root}/batch={batch_id}"
         merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-        spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "bucket"
-        ).parquet(table)
+        swap(staging)
         paths.delete_own(spark, staging)
 
+    def swap(staging: str) -> None:
+        staged = spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        staged.partitionBy("bucket").parquet(table)
+
     return merge
 
 

@@ -86,22 +86,22 @@ def test_extract_read_fails_on_a_bad_row(spark, out):
 
 def test_refresh_matches_facts_over_merged_shipments(spark, sf_small, out):
     t = load_tables(spark, sf_small)
-    version = publish.publish_order_facts(spark, t, out)
-    publish.refresh_order_facts(spark, version, t.shipment_updates, f"{out}/_staging")
-    assert_same(publish.read_facts(spark, version), sf_small, publish.INCREMENTAL_ORDER_FACTS_SQL)
-    publish.refresh_order_facts(spark, version, t.shipment_updates, f"{out}/_staging")
+    publish.publish_order_facts(spark, t, out)
+    version = publish.refresh_order_facts(spark, out, t.shipment_updates)
     assert_same(publish.read_facts(spark, version), sf_small, publish.INCREMENTAL_ORDER_FACTS_SQL)
+    extract = publish.read_fact_extract(spark, publish.latest_extract_path(spark, out))
+    assert_same(extract, sf_small, publish.INCREMENTAL_ORDER_FACTS_SQL)
+    assert publish.refresh_order_facts(spark, out, t.shipment_updates) == version
 
 
-def test_refresh_rewrites_only_touched_months(spark, out):
+def test_refresh_writes_only_months_that_change(spark, out):
     t = fixture_tables(spark)
-    version = publish.publish_order_facts(spark, t, out)
-    before = _files(version.replace("file:", ""))
-    publish.refresh_order_facts(spark, version, t.shipment_updates, f"{out}/_staging")
-    after = _files(version.replace("file:", ""))
-    untouched = [p for p in before if "month=2025-01-01" in p or "month=2025-04-01" in p]
-    assert untouched and all(after.get(p) == before[p] for p in untouched)
-    assert not any("month=2025-02-01" in p for p in after if p in before)
+    first = publish.publish_order_facts(spark, t, out)
+    before = _files(first)
+    version = publish.refresh_order_facts(spark, out, t.shipment_updates)
+    assert _files(first) == before
+    written = {name for name in os.listdir(version) if name.startswith("month=")}
+    assert "month=2025-02-01" in written and not written & {"month=2025-01-01", "month=2025-04-01"}
     merged = shipment_merge.merge_shipment_feed(t.shipments, t.shipment_updates).drop("change")
     expected = facts.order_facts(t.shop_orders, t.order_lines, t.shoppers, t.products, merged)
     assert sorted(rows_of(publish.read_facts(spark, version))) == sorted(rows_of(expected))
@@ -109,6 +109,45 @@ def test_refresh_rewrites_only_touched_months(spark, out):
     assert (order_seven.has_outcome, order_seven.is_delayed) == (1, 1)
 
 
+def test_refresh_stopped_before_its_switch_loses_nothing(spark, out, monkeypatch):
+    t = fixture_tables(spark)
+    first = publish.publish_order_facts(spark, t, out)
+    expected = sorted(rows_of(publish.read_facts(spark, first)))
+    move = paths.rename
+
+    def stopped(session, source, target):
+        if "/_staging-" in source and "/_staging-" not in target:
+            raise KeyboardInterrupt
+        move(session, source, target)
+
+    monkeypatch.setattr(paths, "rename", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        publish.refresh_order_facts(spark, out, t.shipment_updates)
+    monkeypatch.undo()
+    assert sorted(rows_of(publish.latest_facts(spark, out))) == expected
+    version = publish.refresh_order_facts(spark, out, t.shipment_updates)
+    merged = shipment_merge.merge_shipment_feed(t.shipments, t.shipment_updates).drop("change")
+    refreshed = facts.order_facts(t.shop_orders, t.order_lines, t.shoppers, t.products, merged)
+    assert sorted(rows_of(publish.read_facts(spark, version))) == sorted(rows_of(refreshed))
+
+
+def test_extract_keeps_odd_strings_and_notices_missing_fields(spark, out):
+    t = fixture_tables(spark)
+    # Made-up city names: empty, with a line break, quotes, a comma, a backslash and spaces.
+    odd = ["", "Salt\nmere", 'The "Old" Port', "Dun, holt", "End\\", " padded ", '""']
+    names = F.array(*[F.lit(name) for name in odd])
+    shoppers = t.shoppers.withColumn("city", F.element_at(names, (F.pmod("customer_id", F.lit(len(odd))) + 1).cast("int")))
+    version = publish.publish_order_facts(spark, t.replace(shoppers=shoppers), out)
+    extract = publish.latest_extract_path(spark, out)
+    found = publish.read_fact_extract(spark, extract)
+    assert sorted(rows_of(found)) == sorted(rows_of(publish.read_facts(spark, version)))
+    assert {row.city for row in found.select("city").collect()} & {"", "Salt\nmere"}
+    with open(extract, encoding="utf-8") as handle, open(f"{out}/cut.csv", "w", encoding="utf-8") as cut:
+        cut.write(handle.read() + "99,2025-01-01\n")
+    with pytest.raises(Exception):
+        publish.read_fact_extract(spark, f"{out}/cut.csv").select("order_id").collect()
+
+
 def test_backfill_resumes_after_a_stop(spark, sf_small, out):
     t = load_tables(spark, sf_small)
     months = backfill.order_months(t)

@@ -92,3 +92,21 @@ def test_hours_that_a_session_time_zone_skips(spark):
         assert str(feeds.hourly_delivery_counts(events).first()["window_start"]) == "2024-03-10 02:00:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_state_survives_a_stop_while_it_is_overwritten(spark, sf_small, out):
+    """A bucket is missing after the stop; the batch, run again, restores it from its staged copy."""
+    feed = load_tables(spark, sf_small).shipment_updates
+    older, newer = feed.where("update_id % 2 = 0"), feed.where("update_id % 2 = 1")
+    merge = feeds._merge_state(spark, f"{out}/state", f"{out}/_staging")
+    merge(older, 0)
+    whole = tempfile.mkdtemp(prefix="marketlens-stream-", dir="/tmp")
+    again = feeds._merge_state(spark, f"{whole}/state", f"{whole}/_staging")
+    again(older, 0)
+    again(newer, 1)
+    expected = spark.read.parquet(f"{whole}/state")
+    expected.write.partitionBy("bucket").parquet(f"{out}/_staging/batch=1")
+    spark.read.parquet(f"{out}/state").limit(0).write.mode("overwrite").parquet(f"{out}/state-partial")
+    feeds._merge_state(spark, f"{out}/state-partial", f"{out}/_staging")(newer, 1)
+    restored = spark.read.parquet(f"{out}/state-partial").select(*expected.columns)
+    assert sorted(map(str, restored.collect())) == sorted(map(str, expected.collect()))
