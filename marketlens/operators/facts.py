@@ -1,13 +1,11 @@
 """The order fact table: one flat row per order feeding every dashboard slice.
 
-Plan shape: order rows are de-duplicated (rows sharing an order_id are exact
-copies, so a plain distinct does it, collapsing copies map-side before the
-shuffle), and line totals and the
-chosen shipment are computed per order_id, so those three inputs meet in one
-co-partitioned join without further exchanges. Customer attributes (home city
-and the lifetime repeat flag) are reduced to one row per customer before the
-single join on customer_id; a bulk buyer's orders on the left of that join are
-split by adaptive skew handling.
+Plan shape: rows sharing an order_id are exact copies, so orders are grouped by
+it; copies collapse before the shuffle, and line totals and the chosen shipment,
+computed per order_id as well, join without another exchange. Customer
+attributes (home city and the lifetime repeat flag) are reduced to one row per
+customer. That row is repeated for each of a few salts, so that the orders of a
+bulk buyer are joined in several tasks.
 """
 
 from __future__ import annotations
@@ -17,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions import count_where, flag, is_bucket_late, is_completed, line_gmv, month_start
+from marketlens.functions import flag, is_bucket_late, is_completed, line_gmv, month_start
 
 FACT_COLUMNS = (
     "order_id",
@@ -34,6 +32,9 @@ FACT_COLUMNS = (
     "is_repeat_customer",
 )
 
+#: Tasks among which the orders of one customer are spread in the join with the customer's attributes.
+CUSTOMER_SALTS = 16
+
 UNKNOWN = "Unknown"
 UNSHIPPED = "Unshipped"
 
@@ -68,23 +69,27 @@ def chosen_shipments(shipments: DataFrame) -> DataFrame:
     )
 
 
-def customer_attributes(orders: DataFrame, shoppers: DataFrame) -> DataFrame:
+def customer_attributes(shop_orders: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Per customer with orders: home city and whether they have two or more distinct Delivered orders."""
+    delivered = F.when(F.col("status") == "Delivered", F.col("order_id"))
+    # Two delivered orders differ in their ids, so copies of an order need not be removed first.
     repeat = (
-        orders.where(F.col("customer_id").isNotNull())
+        shop_orders.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
-        .agg((count_where(F.col("status") == "Delivered") >= 2).alias("_repeat"))
+        .agg((F.min(delivered) < F.max(delivered)).alias("_repeat"))
     )
-    homes = shoppers.select("customer_id", "city").distinct()
+    homes = shoppers.groupBy("customer_id").agg(F.min("city").alias("city"))
     return repeat.join(homes, "customer_id", "left")
 
 
 def facts_from_parts(orders: DataFrame, lines: DataFrame, shipment: DataFrame, customers: DataFrame) -> DataFrame:
     """Assemble fact rows from de-duplicated orders and per-order and per-customer parts."""
+    salts = F.sequence(F.lit(0), F.lit(CUSTOMER_SALTS - 1))
     joined = (
         orders.join(lines, "order_id", "left")
         .join(shipment.select("order_id", "carrier", "delivered_at", "delivery_status"), "order_id", "left")
-        .join(customers, "customer_id", "left")
+        .withColumn("_salt", F.pmod(F.xxhash64("order_id"), F.lit(CUSTOMER_SALTS)).cast("int"))
+        .join(customers.withColumn("_salt", F.explode(salts)), ["customer_id", "_salt"], "left")
     )
     return joined.select(
         "order_id",
@@ -95,7 +100,7 @@ def facts_from_parts(orders: DataFrame, lines: DataFrame, shipment: DataFrame, c
         F.coalesce("_category", F.lit(UNKNOWN)).alias("category"),
         F.coalesce("carrier", F.lit(UNSHIPPED)).alias("carrier"),
         F.coalesce("_order_gmv", F.lit(0)).cast("decimal(20,2)").alias("gmv"),
-        flag(F.col("status") == "Delivered").alias("is_delivered"),
+        flag(F.col("_delivered")).alias("is_delivered"),
         flag(is_completed()).alias("has_outcome"),
         flag(is_bucket_late()).alias("is_delayed"),
         flag(F.col("_repeat")).alias("is_repeat_customer"),
@@ -106,12 +111,15 @@ def order_facts(
     shop_orders: DataFrame, order_lines: DataFrame, shoppers: DataFrame, products: DataFrame, shipments: DataFrame
 ) -> DataFrame:
     """One row per distinct order_id with buyer city, main category, carrier, GMV and 0/1 outcome flags."""
-    orders = shop_orders.select("order_id", "customer_id", "created_at", "status").distinct()
+    delivered = F.col("status") == "Delivered"
+    orders = shop_orders.groupBy("order_id").agg(
+        F.min("customer_id").alias("customer_id"), F.min("created_at").alias("created_at"), F.max(delivered).alias("_delivered")
+    )
     return facts_from_parts(
         orders,
         order_line_summary(order_lines, products),
         chosen_shipments(shipments),
-        customer_attributes(orders, shoppers),
+        customer_attributes(shop_orders, shoppers),
     )
 
 

@@ -148,20 +148,23 @@ def first_delivery_anchors(shop_orders: DataFrame, shipments: DataFrame) -> Data
 def anchored_repeat_flags(shop_orders: DataFrame, shipments: DataFrame, horizon_days: int = 90) -> DataFrame:
     """Anchors with ``repeated``: another order of the customer created in (anchor, anchor + horizon days].
 
-    The order side drives the join and the anchor side has one row per customer,
-    so the join output is linear in orders; a hot customer's partition is split by
-    adaptive skew handling, and the per-customer flag is a partial aggregate.
+    Orders are first reduced to the earliest and latest time of each customer and
+    day, so a bulk buyer brings a row for each day to the join. A day counts if it
+    ends after the anchor and begins within the horizon; for a horizon of a day or
+    more that is the case exactly when one of its orders lies between.
     """
+    if horizon_days < 1:
+        raise ValueError("the horizon must be at least one day")
     anchors = first_delivery_anchors(shop_orders, shipments)
     window_end = F.col("anchor_at") + F.make_dt_interval(F.lit(horizon_days))
-    orders = shop_orders.where(F.col("customer_id").isNotNull()).select("customer_id", "order_id", "created_at").distinct()
+    days = (
+        shop_orders.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", F.to_date("created_at").alias("day"))
+        .agg(F.min("created_at").alias("earliest"), F.max("created_at").alias("latest"))
+    )
     repeats = (
-        orders.join(anchors.select("customer_id", "anchor_order_id", "anchor_at"), "customer_id")
-        .where(
-            (F.col("order_id") != F.col("anchor_order_id"))
-            & (F.col("created_at") > F.col("anchor_at"))
-            & (F.col("created_at") <= window_end)
-        )
+        days.join(anchors.select("customer_id", "anchor_at"), "customer_id")
+        .where((F.col("latest") > F.col("anchor_at")) & (F.col("earliest") <= window_end))
         .groupBy("customer_id")
         .agg(F.lit(True).alias("repeated"))
     )

@@ -95,3 +95,19 @@ def test_report_is_exact_when_skewed_joins_are_split(spark, skewed, name):
     finally:
         for key, value in saved.items():
             spark.conf.set(key, value)
+
+
+def test_orders_of_a_bulk_buyer_are_joined_in_several_tasks(spark, skewed):
+    saved = {key: spark.conf.get(key) for key in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        placed = reports.order_facts(spark, skewed).withColumn("task", F.spark_partition_id())
+        per_task = placed.groupBy("customer_id", "task").count().groupBy("customer_id").agg(F.sum("count").alias("orders"), F.max("count").alias("most"))
+        hot = per_task.where("customer_id is not null").orderBy(F.desc("orders")).first()
+        plan = reports.order_facts(spark, skewed)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in saved.items():
+            spark.conf.set(key, value)
+    assert hot.orders > 500 and hot.most < hot.orders / 2
+    assert plan.count("Exchange hashpartitioning") <= 10
