@@ -125,17 +125,22 @@ def mix_sources(documents: DataFrame, block_words: int = BLOCK_WORDS) -> DataFra
 def mixed_documents(documents: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """The texts of the mix, in the columns of ``documents``.
 
-    A document comes back once for each turn that takes words of it, whole or
-    with the words taken; ``n_chars`` follows its text. Documents without words
-    are left out, as there is nothing to take.
+    A turn that takes a whole document returns it as it stands. Of others it
+    returns each unbroken run of taken words as a row of its own, so that no text
+    joins words across a gap. ``n_chars`` follows the text. Documents without
+    words are left out, as there is nothing to take.
     """
     placed, targets = _placed(documents)
-    ranges = _takes(placed, targets, block_words).groupBy("doc_id", "turn").agg(F.sum("words").alias("_taken"), F.array_sort(F.collect_list(F.struct("begin", "words"))).alias("_ranges"))
+    ranges = _takes(placed, targets, block_words).groupBy("doc_id", "turn").agg(F.sum("words").alias("_taken"), F.array_sort(F.collect_list(F.struct("begin", (F.col("begin") + F.col("words")).alias("end")))).alias("_ranges"))
+    # A run starts at a range that does not begin where the one before ends, and ends before the next start.
+    starts = F.filter("_ranges", lambda r, i: F.coalesce(r["begin"] > F.get("_ranges", i - 1)["end"], F.lit(True)))
+    ends = F.filter("_ranges", lambda r, i: F.coalesce(r["end"] < F.get("_ranges", i + 1)["begin"], F.lit(True)))
+    runs = ranges.select("doc_id", "_taken", F.zip_with(starts, ends, lambda a, b: F.struct(a["begin"].alias("begin"), b["end"].alias("end"))).alias("_runs"))
     words = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
-    cut = F.array_join(F.flatten(F.transform("_ranges", lambda r: F.slice(F.col("_words"), (r["begin"] + 1).cast("int"), r["words"].cast("int")))), "")
-    joined = documents.join(ranges, "doc_id")
+    cut = F.transform("_runs", lambda r: F.array_join(F.slice(F.col("_words"), (r["begin"] + 1).cast("int"), (r["end"] - r["begin"]).cast("int")), ""))
+    joined = documents.join(runs, "doc_id")
     partial = F.col("_taken") < F.regexp_count("text", F.lit(WORD))
-    joined = joined.withColumn("_words", F.when(partial, words)).withColumn("text", F.when(F.col("_words").isNull(), F.col("text")).otherwise(cut))
+    joined = joined.withColumn("_words", F.when(partial, words)).withColumn("text", F.explode(F.when(F.col("_words").isNull(), F.array("text")).otherwise(cut)))
     if "n_chars" in documents.columns:
         joined = joined.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return joined.select(*documents.columns)

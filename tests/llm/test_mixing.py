@@ -64,3 +64,14 @@ def test_mixed_texts_hold_the_words_taken(corpus, no_documents):
         assert row.n_chars == len(row.text)
     assert words == {doc_id: n for doc_id, n in taken.items() if n}
     assert mix_sources(no_documents).count() == 0 and mixed_documents(no_documents).count() == 0
+
+
+def test_mixed_texts_are_unbroken_passages(corpus):
+    whole = {row.doc_id: row.text for row in corpus.collect()}
+    twice = {row.doc_id for row in mix_sources(corpus, 7).collect() if row["size"] and row.taken == 2 * row["size"]}
+    found: dict[int, list[str]] = {}
+    for row in mixed_documents(corpus, 7).collect():
+        assert row.text in whole[row.doc_id]
+        found.setdefault(row.doc_id, []).append(row.text)
+    assert max(map(len, found.values())) > 2
+    assert twice and all(found[doc_id] == [whole[doc_id]] * 2 for doc_id in twice)
