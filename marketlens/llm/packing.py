@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.tables import written_table
 from marketlens.llm.tokens import token_pieces
 
 #: Pieces packed together. A group leaves at most about one sequence half full.
@@ -64,15 +65,17 @@ def pack(pieces: DataFrame, max_tokens: int = 4096, max_documents: int | None =
     group's task holds a bounded number of small rows at any input size.
     ``max_documents`` and ``max_attention`` default to limits that only the
     token capacity can reach. An empty table gives an empty result; repeated
-    rows are packed as often as they stand there.
+    rows are packed as often as they stand there. Further columns order pieces
+    that are otherwise alike, so keep them few and small.
     """
     documents, attention = max_documents or max_tokens, max_attention or float(max_tokens) ** 2
     groups = max(1, round(pieces.count() / GROUP_PIECES))
     columns = [field for field in pieces.schema if field.name not in ("sequence_id", "offset")]
     schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in columns)
+    order = list(dict.fromkeys(["length", "doc_id", "piece", *(field.name for field in columns)]))
 
     def packed(key, frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.drop(columns="_group").sort_values(["length", "doc_id", "piece"], ascending=[False, True, True], kind="stable")
+        frame = frame.drop(columns="_group").sort_values(order, ascending=[False] + [True] * (len(order) - 1), kind="stable")
         numbers, offsets = best_fit(frame["length"].to_numpy(), max_tokens, documents, attention, rule=rule)
         return frame.assign(sequence_id=numbers * groups + key[0], offset=offsets)
 
@@ -83,8 +86,12 @@ def pack(pieces: DataFrame, max_tokens: int = 4096, max_documents: int | None =
 def pack_documents(documents: DataFrame, tokenizer_path: str, max_tokens: int = 4096) -> DataFrame:
     """Tokenize every document and pack it into as few sequences of ``max_tokens`` as best fit finds.
 
-    One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id,
-    offset. Only documents longer than a sequence are cut.
+    One row per piece: doc_id, piece, start, length, ids (little-endian unsigned
+    32-bit numbers), sequence_id, offset. The ids of a sequence are those of its
+    pieces in order of offset. Only documents longer than a sequence are cut.
     """
-    pieces = token_pieces(documents, tokenizer_path, max_tokens).checkpoint()
-    return pack(pieces, max_tokens)
+    # doc_id may repeat, so the ids find their places by a number that is written with them.
+    # Half of each id's bytes are zero in most vocabularies, which zstd saves and faster codecs do not.
+    pieces = written_table(token_pieces(documents, tokenizer_path, max_tokens).withColumn("_row", F.monotonically_increasing_id()), "zstd")
+    places = pack(pieces.select("doc_id", "piece", "length", "_row"), max_tokens).select("_row", "sequence_id", "offset")
+    return pieces.join(places, "_row").drop("_row")

@@ -46,8 +46,9 @@ def embedding_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def corpus_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document packed into training sequences of 4,096 tokens."""
-    return pack_documents(documents(spark, tables_dir), tokenizer_file("word_bpe_49k.json"), SEQUENCE_TOKENS)
+    """Every document packed into training sequences of 4,096 tokens, with a checksum of each piece's ids."""
+    pieces = pack_documents(documents(spark, tables_dir), tokenizer_file("word_bpe_49k.json"), SEQUENCE_TOKENS)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def corpus_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

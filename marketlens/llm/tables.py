@@ -7,16 +7,17 @@ import uuid
 from pyspark.sql import DataFrame
 
 
-def written_table(frame: DataFrame) -> DataFrame:
+def written_table(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Write a frame as Parquet under the shared checkpoint folder and read it back.
 
     Like ``checkpoint()`` it cuts the lineage and survives lost executors, but
-    columns are compressed and read one by one.
+    columns are compressed and read one by one. ``compression`` names a codec
+    other than the session's.
     """
     spark = frame.sparkSession
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     path = f"{folder.rstrip('/')}/tables/{uuid.uuid4().hex}"
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return spark.read.schema(frame.schema).parquet(path)

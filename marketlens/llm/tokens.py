@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 import re
-import zlib
 from array import array
 from collections.abc import Iterable, Iterator
 
@@ -179,24 +178,23 @@ def token_ids(texts: list[str], path: str) -> list[bytes]:
 def token_pieces(documents: DataFrame, tokenizer_path: str, piece_tokens: int = 4096, end_id: int = 1) -> DataFrame:
     """Tokenize every whole text, end it with ``end_id`` and cut only texts longer than ``piece_tokens``.
 
-    Returns doc_id, piece (from 0), start (ids before it), length and ids_crc32
-    (of the ids as little-endian unsigned 32-bit numbers). A null or empty text
-    is the end id alone.
+    Returns doc_id, piece (from 0), start (ids before it), length and ids, the
+    piece's token ids as little-endian unsigned 32-bit numbers. A null or empty
+    text is the end id alone.
     """
     end, width = array("I", [end_id]).tobytes(), 4 * piece_tokens
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
             for first in range(0, batch.num_rows, 500):
                 doc_ids, texts = (column.to_pylist() for column in batch.slice(first, 500).columns)
+                rows = []
                 for doc_id, ids in zip(doc_ids, token_ids([text or "" for text in texts], tokenizer_path), strict=True):
                     ids += end
                     for piece, at in enumerate(range(0, len(ids), width)):
                         part = ids[at : at + width]
-                        rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            columns = list(zip(*rows, strict=True)) or [()] * 5
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                        rows.append((doc_id, piece, at // 4, len(part) // 4, part))
+                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=["doc_id", "piece", "start", "length", "ids"])
 
-    return documents.select("doc_id", "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return documents.select("doc_id", "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import random
-import zlib
 from array import array
 
 import numpy as np
@@ -62,8 +61,8 @@ def test_packed_sequences_hold_every_token_once(corpus, no_documents):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         pieces = frame[frame.doc_id == doc_id].sort_values("piece")
         assert pieces.start.tolist() == list(range(0, len(ids), 512))
-        for start, length, crc in zip(pieces.start, pieces.length, pieces.ids_crc32, strict=True):
-            assert crc == zlib.crc32(array("I", ids[start : start + 512]).tobytes()) and length == len(ids[start : start + 512])
+        for start, length, part in zip(pieces.start, pieces.length, pieces.ids, strict=True):
+            assert array("I", part).tolist() == ids[start : start + 512] and length == len(ids[start : start + 512])
     for _, sequence in frame.sort_values("offset").groupby("sequence_id"):
         assert sequence.offset.tolist() == [0, *sequence.length.cumsum().tolist()[:-1]]
         assert sequence.length.sum() <= 512
@@ -71,6 +70,15 @@ def test_packed_sequences_hold_every_token_once(corpus, no_documents):
     assert pack_documents(no_documents, WORDS).count() == 0
 
 
+def test_repeated_and_missing_ids_keep_their_own_tokens(spark):
+    rows = [(7, "one two three"), (7, "four five six"), (7, "four five six"), (None, "seven"), (2**60 + 1, None)]
+    frame = pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), WORDS, 8).collect()
+    tokenizer = library(WORDS)
+    wanted = [(doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]) for doc_id, text in rows]
+    assert sorted(((row.doc_id, array("I", bytes(row.ids)).tolist()) for row in frame), key=str) == sorted(wanted, key=str)
+    assert len({(row.sequence_id, row.offset) for row in frame}) == len(rows)
+
+
 @pytest.mark.parametrize("rule", ["dot", "norm"])
 def test_best_fit_keeps_every_capacity(rule):
     lengths = np.random.default_rng(3).integers(1, 71, 2000)
