@@ -74,12 +74,12 @@ def pack(pieces: DataFrame, max_tokens: int = 4096, max_documents: int | None =
     schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in columns)
     order = list(dict.fromkeys(["length", "doc_id", "piece", *(field.name for field in columns)]))
 
-    def packed(key, frame: pd.DataFrame) -> pd.DataFrame:
+    def packed(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.drop(columns="_group").sort_values(order, ascending=[False] + [True] * (len(order) - 1), kind="stable")
         numbers, offsets = best_fit(frame["length"].to_numpy(), max_tokens, documents, attention, rule=rule)
         return frame.assign(sequence_id=numbers * groups + key[0], offset=offsets)
 
-    dealt = pieces.select(*[field.name for field in columns]).withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    dealt = pieces.select(*[field.name for field in columns]).withColumn("_group", F.pmod(F.xxhash64(*[field.name for field in columns]), F.lit(groups)))
     return dealt.groupBy("_group").applyInPandas(packed, f"{schema}, sequence_id long, offset long")
 
 

@@ -23,6 +23,7 @@ _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]  # A-Z count as a-z
+_EXACT_VALUES = np.random.default_rng(13).integers(1, 1 << 63, 256, dtype=np.uint64)
 _PLACES = np.random.default_rng(12).integers(1, 1 << 62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 #: Space, tab, line feed, vertical tab, form feed and carriage return part words.
@@ -115,3 +116,11 @@ def column_shingles(column: pa.Array, width: int = 5, separators: bytes = BLANKS
     """The sorted distinct shingle hashes of each text of a string column, in order."""
     for _, data, offsets in text_blocks(column):
         yield from shingles(*word_hashes(data, offsets, separators), width)
+
+
+def part_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the parts ``data[start:end]`` of a block, byte by byte as they stand."""
+    powers, inverses = _powers_up_to(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_EXACT_VALUES[data] * powers[: len(data)], out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * inverses[starts])

@@ -1,100 +1,34 @@
-"""Token counts and token ids of whole texts, from a tokenizer file.
-
-A corpus repeats its words, so a text is cut at boundaries that no token can
-cross and each distinct piece is encoded once per worker. New pieces go to the
-tokenizer in batches of about equal byte counts. The kept pieces are bounded
-(``KEPT_PIECES``); a worker that reaches the bound starts afresh.
-"""
+"""Token counts and token ids of whole texts, from a tokenizer file."""
 
 from __future__ import annotations
 
-import os
-import re
-from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-BATCH_BYTES = 256 << 10
-KEPT_PIECES = 1_500_000
-
-#: A space before a visible character starts a new piece in byte-level vocabularies, whatever precedes it.
-_SAFE_SPACE = re.compile(r" (?=\S)")
-_LETTERS_THEN_MARK = re.compile(r"[^\W\d_][.,]\Z")
-
-_tokenizers: dict[str, object] = {}
-_counts: dict[str, dict[str, int | None]] = {}
-_ids: dict[str, dict[bytes, bytes]] = {}
-_ends: dict[str, np.ndarray] = {}
-
-
-def _tokenizer(path: str):
-    """The tokenizer in a ``.json`` file (tokenizers) or a ``.model`` file (sentencepiece), loaded once per worker."""
-    if path not in _tokenizers:
-        if path.endswith(".model"):
-            from sentencepiece import SentencePieceProcessor
-
-            _tokenizers[path] = SentencePieceProcessor(model_file=path)
-        else:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            from tokenizers import Tokenizer
-
-            loaded = Tokenizer.from_file(path)
-            loaded.no_truncation()
-            loaded.no_padding()
-            _tokenizers[path] = loaded
-    return _tokenizers[path]
+from marketlens.llm.encoding import balanced_batches, encoder
 
+_models: dict[str, object] = {}
 
-def balanced_batches(texts: Iterable[str], batch_bytes: int = BATCH_BYTES) -> Iterator[list[str]]:
-    """Cut a run of texts into batches of about ``batch_bytes``; a longer text makes a batch of its own."""
-    batch: list[str] = []
-    filled = 0
-    for text in texts:
-        if batch and filled + len(text) > batch_bytes:
-            yield batch
-            batch, filled = [], 0
-        batch.append(text)
-        filled += len(text)
-    if batch:
-        yield batch
 
+def _model_counts(texts: pa.Array, path: str) -> np.ndarray:
+    """Counts under a sentencepiece file, whose pieces may join a word and the sign behind it: texts are encoded whole."""
+    if path not in _models:
+        from sentencepiece import SentencePieceProcessor
 
-def _encoded_lengths(tokenizer, texts: list[str]) -> Iterator[int]:
-    for batch in balanced_batches(texts):
-        yield from map(len, tokenizer.encode_batch_fast(batch, add_special_tokens=False))
+        _models[path] = SentencePieceProcessor(model_file=path)
+    batches = balanced_batches(text or "" for text in texts.to_pylist())
+    return np.array([len(ids) for batch in batches for ids in _models[path].encode(batch, num_threads=1)], np.int64)
 
 
-def count_tokens(texts: list[str], path: str) -> list[int]:
-    """Tokens of each text under a byte-level ``.json`` vocabulary or a ``.model`` file, without added special tokens."""
-    tokenizer = _tokenizer(path)
+def count_tokens(texts: pa.Array, path: str) -> np.ndarray:
+    """Tokens of each text under a ``.json`` (tokenizers) or ``.model`` (sentencepiece) file, without added special tokens."""
     if path.endswith(".model"):
-        return [len(ids) for batch in balanced_batches(texts) for ids in tokenizer.encode(batch, num_threads=1)]
-    counts = _counts.setdefault(path, {})
-    if len(counts) > KEPT_PIECES:
-        counts.clear()
-    pieces = [text.split(" ") for text in texts]
-    # The first piece has no space before it; the others are looked up as they stand and encoded behind a space.
-    heads = [each[0] for each in pieces]
-    new = {piece for each in pieces for piece in each[1:] if piece not in counts}
-    # "word," is "word" and ",": no token joins a letter and the mark after it, so the word alone is encoded.
-    roots = {piece: piece[:-1] for piece in new if _LETTERS_THEN_MARK.search(piece, max(len(piece) - 2, 0))}
-    unsafe = {piece for piece in new if not piece or piece[0].isspace()}
-    plain = [piece for piece in {roots.get(piece, piece) for piece in new - unsafe} if piece not in counts]
-    counts.update(zip(plain, _encoded_lengths(tokenizer, [" " + piece for piece in plain]), strict=True))
-    counts.update({piece: counts[root] + 1 for piece, root in roots.items() if piece not in unsafe})
-    counts.update(dict.fromkeys(unsafe))
-    totals = list(_encoded_lengths(tokenizer, heads))
-    for place, each in enumerate(pieces):
-        try:
-            totals[place] += sum(map(counts.__getitem__, each[1:]))
-        except TypeError:  # runs of white space: cut only where a single space meets a visible character
-            cuts = [0, *(m.start() for m in _SAFE_SPACE.finditer(texts[place])), len(texts[place])]
-            parts = [texts[place][a:b] for a, b in zip(cuts, cuts[1:], strict=False) if b > a]
-            totals[place] = sum(_encoded_lengths(tokenizer, parts))
-    return totals
+        return _model_counts(texts, path)
+    return np.concatenate([np.empty(0, np.int64), *(sizes for _, _, sizes in encoder(path).encode(texts))])
 
 
 def token_counts(documents: DataFrame, tokenizer_path: str, limit: int = 1024) -> DataFrame:
@@ -107,74 +41,14 @@ def token_counts(documents: DataFrame, tokenizer_path: str, limit: int = 1024) -
 
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                rows = batch.slice(start, 500)
-                texts = [text or "" for text in rows.column(1).to_pylist()]
-                n_tokens = count_tokens(texts, tokenizer_path)
-                sizes = [len(text.encode()) for text in texts]
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array(sizes, pa.int64()), pa.array(n_tokens, pa.int64()), pa.array([n > limit for n in n_tokens], pa.bool_())],
-                    names=["doc_id", "n_bytes", "n_tokens", "over_limit"],
-                )
+            doc_ids, texts = batch.columns
+            sizes = pc.fill_null(pc.binary_length(texts), 0).cast(pa.int64())
+            n_tokens = count_tokens(texts, tokenizer_path)
+            yield pa.RecordBatch.from_arrays([doc_ids, sizes, pa.array(n_tokens), pa.array(n_tokens > limit)], names=["doc_id", "n_bytes", "n_tokens", "over_limit"])
 
     return documents.select("doc_id", "text").mapInArrow(lengths, "doc_id long, n_bytes long, n_tokens long, over_limit boolean")
 
 
-def _word_ends(path: str) -> np.ndarray:
-    """For each id, whether its token ends a word."""
-    if path not in _ends:
-        vocabulary = _tokenizer(path).get_vocab()
-        _ends[path] = np.zeros(max(vocabulary.values()) + 1, bool)
-        _ends[path][[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-    return _ends[path]
-
-
-def _word_ids(path: str, words: list[bytes]) -> dict[bytes, bytes]:
-    """Little-endian 32-bit ids of each word.
-
-    Words of ASCII letters are encoded many at a time as one text, whose ids part
-    where a token ends a word. All others are encoded one by one.
-    """
-    tokenizer, ends, found = _tokenizer(path), _word_ends(path), {}
-    plain = [word for word in words if word.isalpha()]
-    for start in range(0, len(plain), 500):
-        run = plain[start : start + 500]
-        ids = np.array(tokenizer.encode_batch_fast([b" ".join(run).decode()], add_special_tokens=False)[0].ids, "<u4")
-        cuts = [0, *((np.flatnonzero(ends[ids]) + 1) * 4).tolist()]
-        if len(cuts) == len(run) + 1:
-            data = ids.tobytes()
-            found.update({word: data[a:b] for word, a, b in zip(run, cuts, cuts[1:], strict=False)})
-    rest = [word for word in words if word not in found]
-    each = (encoding.ids for batch in balanced_batches([word.decode() for word in rest]) for encoding in tokenizer.encode_batch_fast(batch, add_special_tokens=False))
-    found.update({word: array("I", ids).tobytes() for word, ids in zip(rest, each, strict=True)})
-    return found
-
-
-def token_ids(texts: list[str], path: str) -> list[bytes]:
-    """Ids of each text as little-endian unsigned 32-bit numbers, for a vocabulary that drops white space and lower-cases.
-
-    White space parts tokens there, so the ids of a text are those of its words
-    in order. ASCII letters are lowered first, which makes more words equal,
-    except in texts with combining marks, whose normal form may depend on case,
-    or with special strings, which match by case.
-    """
-    kept = _ids.setdefault(path, {})
-    if len(kept) > KEPT_PIECES:
-        kept.clear()
-    each = []
-    for text in texts:
-        data = text.encode()
-        if b"\xcc" not in data and b"\xcd" not in data and b"<|" not in data:
-            data = data.lower()
-        each.append(data.split())
-    new = {word for words in each for word in words if word not in kept}
-    # "word," is "word" and ",": letters and marks never share a token.
-    roots = {word: word[:-1] for word in new if word[-1:] in (b".", b",") and word[-2:-1].isalpha()}
-    kept.update(_word_ids(path, [word for word in {*(roots.get(word, word) for word in new), b".", b","} if word not in kept]))
-    kept.update({word: kept[root] + kept[word[-1:]] for word, root in roots.items()})
-    return [b"".join(map(kept.__getitem__, words)) for words in each]
-
-
 def token_pieces(documents: DataFrame, tokenizer_path: str, piece_tokens: int = 4096, end_id: int = 1) -> DataFrame:
     """Tokenize every whole text, end it with ``end_id`` and cut only texts longer than ``piece_tokens``.
 
@@ -182,19 +56,20 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, piece_tokens: int =
     piece's token ids as little-endian unsigned 32-bit numbers. A null or empty
     text is the end id alone.
     """
-    end, width = array("I", [end_id]).tobytes(), 4 * piece_tokens
+    end, width = np.array([end_id], "<u4").tobytes(), 4 * piece_tokens
+    kinds = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                doc_ids, texts = (column.to_pylist() for column in batch.slice(first, 500).columns)
-                rows = []
-                for doc_id, ids in zip(doc_ids, token_ids([text or "" for text in texts], tokenizer_path), strict=True):
-                    ids += end
-                    for piece, at in enumerate(range(0, len(ids), width)):
-                        part = ids[at : at + width]
+            doc_ids, texts = batch.columns
+            for first, ids, sizes in encoder(tokenizer_path).encode(texts):
+                data, rows, done = ids.tobytes(), [], 0
+                for doc_id, size in zip(doc_ids.slice(first, len(sizes)).to_pylist(), (4 * sizes).tolist(), strict=True):
+                    text, done = data[done : done + size] + end, done + size
+                    for piece, at in enumerate(range(0, len(text), width)):
+                        part = text[at : at + width]
                         rows.append((doc_id, piece, at // 4, len(part) // 4, part))
-                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=["doc_id", "piece", "start", "length", "ids"])
+                columns = [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds.values(), strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, names=list(kinds))
 
     return documents.select("doc_id", "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")

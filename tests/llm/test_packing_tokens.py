@@ -7,10 +7,12 @@ import random
 from array import array
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from marketlens.llm.encoding import encoder
 from marketlens.llm.packing import best_fit, pack_documents
-from marketlens.llm.tokens import count_tokens, token_counts, token_ids
+from marketlens.llm.tokens import count_tokens, token_counts
 from tests.llm.conftest import corpus_rows
 
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -33,16 +35,29 @@ def odd_texts() -> list[str]:
 
 def test_counts_and_ids_are_those_of_the_library():
     texts = odd_texts()
-    assert count_tokens(texts, BYTES) == [len(e) for e in library(BYTES).encode_batch(texts, add_special_tokens=False)]
-    wanted = [array("I", e.ids).tobytes() for e in library(WORDS).encode_batch(texts, add_special_tokens=False)]
-    assert token_ids(texts, WORDS) == wanted
+    assert count_tokens(pa.array(texts), BYTES).tolist() == [len(e) for e in library(BYTES).encode_batch(texts, add_special_tokens=False)]
+    for path in (BYTES, WORDS):
+        assert encoder(path).by_word
+        found = [row for _, ids, sizes in encoder(path).encode(pa.array(texts)) for row in np.split(ids, np.cumsum(sizes)[:-1])]
+        assert [row.tolist() for row in found] == [e.ids for e in library(path).encode_batch(texts, add_special_tokens=False)]
+
+
+def test_an_unknown_kind_of_tokenizer_encodes_texts_whole(tmp_path):
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    tokenizer = Tokenizer(models.WordLevel({"a b": 0, "a": 1, "?": 2}, unk_token="?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Split("|", "removed")
+    tokenizer.save(str(tmp_path / "own.json"))
+    own = encoder(str(tmp_path / "own.json"))
+    assert not own.by_word
+    assert [ids.tolist() for _, ids, _ in own.encode(pa.array(["a b|a", None, "b"]))] == [[0, 1, 2]]
 
 
 def test_sentencepiece_counts():
     from sentencepiece import SentencePieceProcessor
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    assert count_tokens(ODD, path) == [len(ids) for ids in SentencePieceProcessor(model_file=path).encode(ODD)]
+    assert count_tokens(pa.array(ODD), path).tolist() == [len(ids) for ids in SentencePieceProcessor(model_file=path).encode(ODD)]
 
 
 def test_token_counts_of_documents(corpus, no_documents):
