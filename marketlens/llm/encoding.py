@@ -58,7 +58,7 @@ def word_starts(data: np.ndarray, offsets: np.ndarray, signs: str = "") -> np.nd
         return np.empty(0, np.int64)
     before, after = np.roll(data, 1), np.roll(data, -1)
     cut = (data == _SPACE) & (before != _SPACE) & ~_BLANKS[after]
-    cut[-1] = False
+    cut[offsets[1:][offsets[1:] > 0] - 1] = False  # what follows the last character of a text is another text
     if signs:
         listed = np.zeros(256, bool)
         listed[list(signs.encode())] = True
@@ -102,15 +102,15 @@ def cuts_words(settings: dict) -> bool:
 
 
 class KeptRuns:
-    """Runs of numbers, each under the 64-bit hash of its word: a million words take about 40 MB.
+    """Runs of numbers, one in each column, under the 64-bit hash of their word.
 
-    Two of a million words share a hash with a chance of about 3e-8.
+    With one column of ids a million words take about 40 MB. Two of a million
+    words share a hash with a chance of about 3e-8.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, *kinds: type) -> None:
         self.keys = np.empty(0, np.uint64)
-        self.starts, self.sizes = np.empty(0, np.int64), np.empty(0, np.int64)
-        self.values = np.empty(0, np.uint32)
+        self.columns = [(np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, kind)) for kind in kinds]
 
     def missing(self, keys: np.ndarray) -> np.ndarray:
         """The places of the keys, which are sorted, that are not kept yet."""
@@ -119,23 +119,35 @@ class KeptRuns:
         known[known] = self.keys[places[known]] == keys[known]
         return np.flatnonzero(~known)
 
-    def add(self, keys: np.ndarray, values: np.ndarray, sizes: np.ndarray) -> None:
-        """Keep the runs of new keys, which are sorted; the runs follow one another."""
+    def add(self, keys: np.ndarray, *runs: tuple[np.ndarray, np.ndarray]) -> None:
+        """Keep new keys, which are sorted, with the values of their runs, one after the other, and the sizes of the runs."""
         places = np.searchsorted(self.keys, keys)
-        self.starts = np.insert(self.starts, places, len(self.values) + np.cumsum(sizes) - sizes)
-        self.sizes = np.insert(self.sizes, places, sizes)
         self.keys = np.insert(self.keys, places, keys)
-        self.values = np.concatenate((self.values, values))
-
-    def runs(self, keys: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        for column, (values, sizes) in enumerate(runs):
+            starts, kept_sizes, kept = self.columns[column]
+            starts = np.insert(starts, places, len(kept) + np.cumsum(sizes) - sizes)
+            self.columns[column] = (starts, np.insert(kept_sizes, places, sizes), np.concatenate((kept, values)))
+
+    def add_unsorted(self, keys: np.ndarray, *runs: tuple[np.ndarray, np.ndarray]) -> None:
+        """Like ``add`` for keys in any order."""
+        order = np.argsort(keys)
+        moved = []
+        for values, sizes in runs:
+            starts, sizes = (np.cumsum(sizes) - sizes)[order], sizes[order]
+            ends = np.cumsum(sizes)
+            moved.append((values[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1])], sizes))
+        self.add(keys[order], *moved)
+
+    def runs(self, keys: np.ndarray, chosen: np.ndarray, column: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """The runs of ``keys[chosen]`` one after the other, and their sizes; the keys are sorted and kept."""
+        starts, sizes, values = self.columns[column]
         places = np.searchsorted(self.keys, keys)
-        sizes = self.sizes[places][chosen]
+        sizes = sizes[places][chosen].astype(np.int64)
         ends = np.cumsum(sizes)
-        return self.values[np.repeat(self.starts[places][chosen] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)], sizes
+        return values[np.repeat(starts[places][chosen] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)], sizes
 
     def nbytes(self) -> int:
-        return 3 * self.keys.nbytes + self.values.nbytes
+        return self.keys.nbytes + sum(array.nbytes for column in self.columns for array in column)
 
 
 class WordEncoder:
@@ -153,7 +165,7 @@ class WordEncoder:
         self.marks_end = bool(suffix)
         self.marks = np.zeros(max(vocabulary.values()) + 1, bool)
         self.marks[[i for token, i in vocabulary.items() if (token.endswith(suffix) if suffix else token[:1] == "Ġ")]] = True
-        self.kept = KeptRuns()
+        self.kept = KeptRuns(np.uint32)
 
     def _encoded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts one after the other, and how many each has."""
@@ -173,14 +185,14 @@ class WordEncoder:
         ends = np.append(starts[1:], len(data))
         keys, first, numbers = np.unique(part_hashes(data, starts, ends), return_index=True, return_inverse=True)
         if self.kept.nbytes() > KEPT_BYTES:
-            self.kept = KeptRuns()
+            self.kept = KeptRuns(np.uint32)
         new = self.kept.missing(keys)
         at, text = first[new], data.tobytes()
         words = [text[start:end].decode() for start, end in zip(starts[at].tolist(), ends[at].tolist(), strict=True)]
         plain = np.fromiter((word[0] == " " and word[1:].isalpha() and word.isascii() for word in words), bool, len(words))
         for chosen, encoded in ((plain, self._encoded_words), (~plain, self._encoded)):
             if chosen.any():
-                self.kept.add(keys[new[chosen]], *encoded([words[place] for place in np.flatnonzero(chosen)]))
+                self.kept.add(keys[new[chosen]], encoded([words[place] for place in np.flatnonzero(chosen)]))
         ids, sizes = self.kept.runs(keys, numbers)
         before = np.concatenate(([0], np.cumsum(sizes)))
         return ids, np.diff(before[np.searchsorted(starts, offsets)])

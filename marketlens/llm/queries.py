@@ -7,13 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.llm.alignment import aligned_documents
 from marketlens.llm.jaccard_join import near_duplicate_groups
 from marketlens.llm.language import fit_language_model, predict_language
 from marketlens.llm.licenses import license_labels
 from marketlens.llm.mixing import mix_sources
 from marketlens.llm.neighbors import nearest_neighbors
 from marketlens.llm.packing import pack_documents
+from marketlens.llm.search import ranked_documents
 from marketlens.llm.sharding import shard_by_bytes
+from marketlens.llm.tables import shared_path
+from marketlens.llm.token_files import read_token_files, write_token_files
 from marketlens.llm.tokens import token_counts
 
 SEQUENCE_TOKENS = 4096
@@ -76,3 +80,20 @@ def corpus_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def corpus_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a mix of all sources at their target weights takes of every document."""
     return mix_sources(documents(spark, tables_dir))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that answer each benchmark item best."""
+    return ranked_documents(spark.read.parquet(f"{tables_dir}/benchmark.parquet"), documents(spark, tables_dir))
+
+
+def corpus_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the corpus as token files and read them back: the place of every document, with a checksum of its ids."""
+    folder = shared_path(spark, "token-files")
+    write_token_files(documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"), folder)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def corpus_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tokens of every document under two tokenizers, aligned by their bytes."""
+    return aligned_documents(documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))

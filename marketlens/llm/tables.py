@@ -4,7 +4,15 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_path(spark: SparkSession, kind: str) -> str:
+    """A new path under the checkpoint folder, which the driver and all executors share."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return f"{folder.rstrip('/')}/{kind}/{uuid.uuid4().hex}"
 
 
 def written_table(frame: DataFrame, compression: str | None = None) -> DataFrame:
@@ -15,9 +23,6 @@ def written_table(frame: DataFrame, compression: str | None = None) -> DataFrame
     other than the session's.
     """
     spark = frame.sparkSession
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-    path = f"{folder.rstrip('/')}/tables/{uuid.uuid4().hex}"
+    path = shared_path(spark, "tables")
     frame.write.parquet(path, compression=compression)
     return spark.read.schema(frame.schema).parquet(path)
