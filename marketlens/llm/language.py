@@ -9,12 +9,12 @@ two matrix products: presence by landmarks, and kernel values by weights.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +28,7 @@ _STARTS = (0, 256, 4352)
 _WIDTH = sum(SLOTS)
 _ROWS = 256
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 #: Letters are lowered; all other ASCII is one separator.
 _CLASSES = np.array([c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256)], np.uint32)
 
