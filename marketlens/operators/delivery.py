@@ -284,6 +284,58 @@ FROM f, b
 """
 
 
+def lane_reassignment_plan(shipments: DataFrame, min_rate: float = 0.5, min_orders: int = 30) -> DataFrame:
+    """For each hotspot lane the best other carrier to that city, and what reassigning all of them would bring.
+
+    Alternatives are lanes to the same city with enough completed shipments that
+    are no hotspots themselves; the lowest late rate wins, ties go by name. A
+    reassigned shipment is taken to be late as often as those of its new lane.
+    """
+    rows, late = F.col("delivered_orders"), F.col("delayed_orders")
+    everything = Window.partitionBy()
+    lanes = _completed_late_counts(shipments, "carrier", "ship_to_city").withColumns(
+        {
+            "late_rate": late / rows,
+            "_hotspot": (late >= F.lit(min_rate) * rows) & (rows >= min_orders),
+            "_all_late": F.sum(late).over(everything),
+            "_all_rows": F.sum(rows).over(everything),
+        }
+    )
+    best = lanes.where(~F.col("_hotspot") & (rows >= min_orders)).groupBy("ship_to_city").agg(F.min(F.struct("late_rate", "carrier")).alias("_best"))
+    avoided = F.coalesce(rows * (F.col("late_rate") - F.col("_best.late_rate")), F.lit(0.0))
+    plan = lanes.where("_hotspot").join(best, "ship_to_city", "left").withColumn("avoided_late", avoided)
+    return plan.select(
+        "carrier",
+        "ship_to_city",
+        "delivered_orders",
+        "late_rate",
+        F.col("_best.carrier").alias("best_carrier"),
+        F.col("_best.late_rate").alias("best_rate"),
+        "avoided_late",
+        (F.col("_all_late") / F.col("_all_rows")).alias("overall_rate"),
+        ((F.col("_all_late") - F.sum("avoided_late").over(everything)) / F.col("_all_rows")).alias("overall_rate_after"),
+    )
+
+
+LANE_REASSIGNMENT_PLAN_SQL = """
+WITH lanes AS (
+  SELECT carrier, ship_to_city, count(*) AS n, count(*) FILTER (WHERE starts_with(delivery_status, 'Late')) AS late
+  FROM shipments WHERE delivered_at IS NOT NULL GROUP BY ALL
+), hot AS (SELECT * FROM lanes WHERE late >= 0.5 * n AND n >= 30),
+other AS (SELECT ship_to_city, late / n AS rate, carrier FROM lanes WHERE late < 0.5 * n AND n >= 30),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY ship_to_city ORDER BY rate, carrier) AS rn FROM other),
+plan AS (
+  SELECT h.carrier, h.ship_to_city, n AS delivered_orders, late / n AS late_rate, r.carrier AS best_carrier,
+         r.rate AS best_rate, coalesce(n * (late / n - r.rate), 0) AS avoided_late
+  FROM hot h LEFT JOIN ranked r ON r.ship_to_city = h.ship_to_city AND rn = 1
+)
+SELECT *, (SELECT sum(late) / sum(n) FROM lanes) AS overall_rate,
+       (SELECT sum(late) FROM lanes) / (SELECT sum(n) FROM lanes)
+       - (SELECT sum(avoided_late) FROM plan) / (SELECT sum(n) FROM lanes) AS overall_rate_after
+FROM plan
+"""
+
+
 def carrier_coverage(shipments: DataFrame) -> DataFrame:
     """Destination cities each carrier serves, counted and listed in code-point order."""
     return shipments.groupBy("carrier").agg(

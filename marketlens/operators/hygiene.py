@@ -153,7 +153,7 @@ FROM (SELECT DISTINCT order_id FROM shop_orders)
 SURROUNDING_SPACE = r"^[ \t\n\r\f]+|[ \t\n\r\f]+$"
 
 
-def _normalized(col: F.Column) -> F.Column:
+def normalized(col: F.Column) -> F.Column:
     """A coded value compared ignoring case and surrounding white space."""
     return F.lower(F.regexp_replace(col, SURROUNDING_SPACE, ""))
 
@@ -165,7 +165,7 @@ def _fixed_domain_misspellings(column_name: str, df: DataFrame, column: str, can
         F.lit(column_name).alias("column_name"),
         "value",
         F.col("rows").cast("long"),
-        F.element_at(lookup, _normalized(F.col("value"))).alias("canonical"),
+        F.element_at(lookup, normalized(F.col("value"))).alias("canonical"),
     )
 
 
@@ -185,14 +185,14 @@ def nonstandard_values_report(tables: Tables) -> DataFrame:
         tables.shipments.where(F.col("ship_to_city").isNotNull())
         .select(F.col("ship_to_city").alias("canonical"))
         .distinct()
-        .withColumn("_key", _normalized(F.col("canonical")))
+        .withColumn("_key", normalized(F.col("canonical")))
     )
     city_counts = tables.shoppers.groupBy(F.col("city").alias("value")).agg(F.count(F.lit(1)).alias("rows"))
     exact = canonical_cities.select(F.col("canonical").alias("value"), F.lit(True).alias("_exact"))
     cities = (
         city_counts.join(exact, "value", "left")
         .where(F.col("_exact").isNull())
-        .withColumn("_key", _normalized(F.col("value")))
+        .withColumn("_key", normalized(F.col("value")))
         .join(canonical_cities, "_key", "left")
         .select(F.lit("shoppers.city").alias("column_name"), "value", F.col("rows").cast("long"), "canonical")
     )
@@ -303,7 +303,7 @@ def city_mismatch_orders(shop_orders: DataFrame, shoppers: DataFrame, shipments:
     orders = shop_orders.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id").distinct()
     homes = shoppers.select("customer_id", F.col("city").alias("home_city")).distinct()
     destinations = shipments.select("order_id", "ship_to_city").distinct()
-    differs = F.col("home_city").isNull() | (_normalized(F.col("home_city")) != _normalized(F.col("ship_to_city")))
+    differs = F.col("home_city").isNull() | (normalized(F.col("home_city")) != normalized(F.col("ship_to_city")))
     triples = (
         orders.join(destinations, "order_id")
         .join(homes, "customer_id")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import OUTCOME_STATUSES, count_where, line_gmv, month_label, month_start, rounded_ratio
+from marketlens.operators.facts import ORDER_FACTS_SQL, UNKNOWN, order_line_summary
 from marketlens.operators.revenue import order_gmv
 
 
@@ -351,3 +352,136 @@ SELECT coalesce(h.city, 'Unknown') AS city,
 FROM f LEFT JOIN (SELECT DISTINCT customer_id, city FROM shoppers) h ON f.customer_id = h.customer_id
 GROUP BY 1, 2
 """
+
+
+def _waiting_customers(shop_orders: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Anchors with ``next_at``, when the customer ordered again after the anchor (NULL: not yet), and ``is_late``.
+
+    Orders of later days are reduced to the first of each customer and day before
+    the join, and those of the anchor's own day are joined by customer and day, so
+    a bulk buyer's orders never meet in one task.
+    """
+    anchors = first_delivery_anchors(shop_orders, shipments).withColumn("day", F.to_date("anchor_at"))
+    orders = shop_orders.where(F.col("customer_id").isNotNull()).select("customer_id", "created_at", F.to_date("created_at").alias("day"))
+    same_day = orders.join(anchors.select("customer_id", "day", "anchor_at"), ["customer_id", "day"]).where("created_at > anchor_at")
+    days = orders.groupBy("customer_id", "day").agg(F.min("created_at").alias("created_at"))
+    later = days.join(anchors.select("customer_id", F.col("day").alias("_anchor_day")), "customer_id").where("day > _anchor_day")
+    following = same_day.select("customer_id", "created_at").union(later.select("customer_id", "created_at"))
+    following = following.groupBy("customer_id").agg(F.min("created_at").alias("next_at"))
+    return anchors.join(following, "customer_id", "left").withColumn("is_late", F.col("delivery_status") != "OnTime").drop("day")
+
+
+def first_delay_effect_adjusted(
+    shop_orders: DataFrame,
+    shipments: DataFrame,
+    order_lines: DataFrame,
+    shoppers: DataFrame,
+    products: DataFrame,
+    horizons: tuple[int, ...] = (90, 180, 365),
+) -> DataFrame:
+    """What a late first delivery does to repeat orders, comparing customers of the same city and first-order category.
+
+    Direct standardisation: the repeat rates of on-time and of late customers are
+    taken within each city and category and averaged with all its customers as
+    weights. A customer counts for a horizon only if all of it has been observed.
+    Cities and categories that lack one of the two kinds are set aside and counted.
+    """
+    customers = _waiting_customers(shop_orders, shipments)
+    homes = shoppers.groupBy("customer_id").agg(F.min("city").alias("city"))
+    lines = order_line_summary(order_lines.join(customers.select(F.col("anchor_order_id").alias("order_id")), "order_id", "left_semi"), products)
+    latest = shop_orders.agg(F.max("created_at").alias("latest"))
+    each_horizon = F.explode(F.array(*map(F.lit, horizons))).alias("horizon_days")
+    until = F.col("anchor_at") + F.make_dt_interval(F.col("horizon_days"))
+    observed = (
+        customers.join(homes, "customer_id", "left")
+        .join(lines.withColumnRenamed("order_id", "anchor_order_id"), "anchor_order_id", "left")
+        .select("anchor_at", "next_at", "is_late", F.coalesce("city", F.lit(UNKNOWN)).alias("city"), F.coalesce("_category", F.lit(UNKNOWN)).alias("category"), each_horizon)
+        .where(until <= latest.scalar())
+        .withColumn("repeated", F.coalesce(F.col("next_at") <= until, F.lit(False)))
+    )
+    late, repeated = F.col("is_late"), F.col("repeated")
+    strata = observed.groupBy("horizon_days", "city", "category").agg(
+        F.count(F.lit(1)).alias("n"),
+        (count_where(~late & repeated) / F.nullif(count_where(~late), F.lit(0))).alias("ontime"),
+        (count_where(late & repeated) / F.nullif(count_where(late), F.lit(0))).alias("delayed"),
+    )
+    compared = F.col("ontime").isNotNull() & F.col("delayed").isNotNull()
+    weight = F.when(compared, F.col("n"))
+    rates = strata.groupBy("horizon_days").agg(
+        F.sum(weight).alias("customers"),
+        F.sum(F.when(~compared, F.col("n"))).alias("set_aside"),
+        (F.sum(weight * F.col("ontime")) / F.sum(weight)).alias("ontime_rate"),
+        (F.sum(weight * F.col("delayed")) / F.sum(weight)).alias("delayed_rate"),
+    )
+    return latest.select(each_horizon).join(rates, "horizon_days", "left").select(
+        "horizon_days",
+        *[F.coalesce(name, F.lit(0)).alias(name) for name in ("customers", "set_aside")],
+        "ontime_rate",
+        "delayed_rate",
+        (F.col("delayed_rate") - F.col("ontime_rate")).alias("effect"),
+    )
+
+
+def time_to_second_order(shop_orders: DataFrame, shipments: DataFrame) -> DataFrame:
+    """How many customers still wait with their next order, day by day after an on-time or a late first delivery.
+
+    A Kaplan-Meier estimate: a customer is at risk on every full day observed until
+    they order again, so customers observed only briefly count as long as they were
+    seen and not as lost. Each customer is reduced to the day they leave; the
+    numbers at risk are running sums over days.
+    """
+    latest = shop_orders.agg(F.max("created_at")).scalar()
+    day = 24 * 60 * 60 * 1_000_000
+    observed = F.floor(F.timestamp_diff("MICROSECOND", F.col("anchor_at"), latest) / day)
+    again = F.ceil(F.timestamp_diff("MICROSECOND", F.col("anchor_at"), F.col("next_at")) / day)
+    status = F.when(F.col("is_late"), "Delayed").otherwise("OnTime").alias("first_order_delay_status")
+    customers = _waiting_customers(shop_orders, shipments).select(status, observed.alias("_observed"), again.alias("_again"))
+    last_day = F.least("_observed", "_again").cast("int")
+    left = customers.groupBy("first_order_delay_status", last_day.alias("day")).agg(F.count(F.lit(1)).alias("_left"), count_where(F.col("_again") <= F.col("_observed")).alias("reordered"))
+    left = left.where("day > 0")
+    days = left.groupBy("first_order_delay_status").agg(F.max("day").alias("_last")).select("first_order_delay_status", F.explode(F.sequence(F.lit(1), F.col("_last"))).alias("day"))
+    by_day = Window.partitionBy("first_order_delay_status").orderBy("day")
+    at_risk = F.sum(F.coalesce("_left", F.lit(0))).over(by_day.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    counted = days.join(left, ["first_order_delay_status", "day"], "left").withColumn("at_risk", at_risk).withColumn("reordered", F.coalesce("reordered", F.lit(0)))
+    waiting = F.product(1 - F.col("reordered") / F.col("at_risk")).over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return counted.select("first_order_delay_status", "day", "at_risk", "reordered", waiting.alias("share_waiting"))
+
+
+_ANCHORS_WITH_NEXT_SQL = """
+anchors AS (
+  SELECT customer_id, order_id, created_at AS anchor_at, sev FROM (
+    SELECT o.*, w.sev, row_number() OVER (PARTITION BY customer_id ORDER BY created_at, o.order_id) AS rn
+    FROM shop_orders o JOIN (
+      SELECT order_id, max(CASE delivery_status WHEN 'OnTime' THEN 0 ELSE 1 END) AS sev FROM shipments
+      WHERE delivery_status IN ('OnTime', 'Late_1_2d', 'Late_3_5d', 'Late_5p') GROUP BY 1) w ON w.order_id = o.order_id
+    WHERE status = 'Delivered' AND customer_id IS NOT NULL) WHERE rn = 1
+), waiting AS (
+  SELECT a.*, (SELECT min(created_at) FROM shop_orders o WHERE o.customer_id = a.customer_id AND o.created_at > a.anchor_at) AS next_at,
+         (SELECT max(created_at) FROM shop_orders) AS latest
+  FROM anchors a
+)"""
+
+TIME_TO_SECOND_ORDER_SQL = f"""
+WITH {_ANCHORS_WITH_NEXT_SQL}, days AS (SELECT unnest(range(1, 1200)) AS day), c AS (
+  SELECT CASE WHEN sev = 0 THEN 'OnTime' ELSE 'Delayed' END AS first_order_delay_status, CAST(day AS INTEGER) AS day,
+         count(*) AS at_risk, count(*) FILTER (WHERE next_at <= anchor_at + to_days(day::INTEGER)) AS reordered
+  FROM waiting JOIN days ON anchor_at + to_days(day::INTEGER) <= latest
+       AND (next_at IS NULL OR next_at > anchor_at + to_days(day::INTEGER - 1))
+  GROUP BY ALL
+)
+SELECT *, product(1 - reordered / at_risk) OVER (PARTITION BY first_order_delay_status ORDER BY day) AS share_waiting FROM c
+"""
+
+FIRST_DELAY_EFFECT_ADJUSTED_SQL = f"""
+WITH {_ANCHORS_WITH_NEXT_SQL}, facts AS ({ORDER_FACTS_SQL}), h AS (SELECT unnest([90, 180, 365]) AS h), g AS (
+  SELECT h, city, category, count(*) AS n, avg(CASE WHEN next_at <= anchor_at + to_days(h) THEN 1 ELSE 0 END) FILTER (WHERE sev = 0) AS o,
+         avg(CASE WHEN next_at <= anchor_at + to_days(h) THEN 1 ELSE 0 END) FILTER (WHERE sev = 1) AS d
+  FROM waiting w JOIN facts f ON f.order_id = w.order_id JOIN h ON anchor_at + to_days(h) <= latest GROUP BY ALL
+)
+SELECT CAST(h.h AS INTEGER) AS horizon_days, CAST(coalesce(sum(n) FILTER (WHERE o + d IS NOT NULL), 0) AS BIGINT) AS customers,
+       CAST(coalesce(sum(n) FILTER (WHERE o + d IS NULL), 0) AS BIGINT) AS set_aside,
+       sum(n * o) FILTER (WHERE o + d IS NOT NULL) / sum(n) FILTER (WHERE o + d IS NOT NULL) AS ontime_rate,
+       sum(n * d) FILTER (WHERE o + d IS NOT NULL) / sum(n) FILTER (WHERE o + d IS NOT NULL) AS delayed_rate,
+       delayed_rate - ontime_rate AS effect
+FROM h LEFT JOIN g ON g.h = h.h GROUP BY h.h
+"""

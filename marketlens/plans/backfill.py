@@ -1,10 +1,11 @@
 """Backfill the monthly GMV by city and category report one month at a time, resumably.
 
 Each run folds the order lines once into a staged report, partitioned by month,
-and takes a fingerprint of every month's rows. A month is then written to its own
-``month=`` folder unless the fingerprint it was last written with is still the
-same. So a run after a stop does what is left, new months are added, and months
-whose orders, lines or buyers changed are redone.
+and takes a fingerprint of every month's rows. A month is written to a folder
+named for the month and its fingerprint, unless it stands there already. So a run
+after a stop does what is left, and a month whose orders, lines or buyers changed
+is written anew, while one that changed back is found again. The report is what
+the last run that came to its end lists: months without orders are not in it.
 """
 
 from __future__ import annotations
@@ -37,21 +38,33 @@ def backfill_month(spark: SparkSession, stage_dir: str, month: str) -> DataFrame
 
 
 def monthly_gmv_backfill(spark: SparkSession, tables: Tables, target_dir: str, months: list[str] | None = None) -> DataFrame:
-    """Write every month's rows under ``target_dir/month=YYYY-MM-01`` and return the whole report."""
-    stage_dir = f"{target_dir}/_stage/{paths.new_version()}"
+    """Write every month's rows under ``target_dir/month=YYYY-MM-01`` and return the whole report.
+
+    With ``months`` only these are written, and the report stays as the run before left it.
+    """
+    version = paths.new_version()
+    stage_dir = f"{target_dir}/_stage/{version}"
     write_stage(spark, tables, stage_dir)
     rows = F.sum(F.xxhash64("city", "category", "gmv").cast("decimal(38,0)")).cast("string")
     staged = spark.read.schema(BACKFILL_SCHEMA).parquet(stage_dir).groupBy("month").agg(rows.alias("mark"))
     marks = {row["month"]: row["mark"] for row in staged.collect()}  # a row for each month
-    for month in months if months is not None else order_months(tables):
-        done = f"{target_dir}/_done/{month}/{marks.get(month, 'empty')}"
-        if paths.exists(spark, done) and paths.exists(spark, f"{target_dir}/month={month}/_SUCCESS"):
-            continue
-        backfill_month(spark, stage_dir, month).write.mode("overwrite").parquet(f"{target_dir}/month={month}")
-        paths.mark(spark, done)
+    folders = {month: f"month={month}/mark={mark}" for month, mark in sorted(marks.items())}
+    for month in folders if months is None else [month for month in months if month in folders]:
+        if not paths.exists(spark, f"{target_dir}/{folders[month]}/_SUCCESS"):
+            backfill_month(spark, stage_dir, month).write.mode("overwrite").parquet(f"{target_dir}/{folders[month]}")
     paths.delete_own(spark, stage_dir)
+    if months is None:
+        listing = spark.createDataFrame([(folder,) for folder in folders.values()], "folder string")
+        listing.coalesce(1).write.parquet(f"{target_dir}/_listings/_staging-{version}")
+        paths.rename(spark, f"{target_dir}/_listings/_staging-{version}", f"{target_dir}/_listings/{version}")
     return read_backfill(spark, target_dir)
 
 
 def read_backfill(spark: SparkSession, target_dir: str) -> DataFrame:
-    return spark.read.schema(BACKFILL_SCHEMA).parquet(target_dir).select("month", "city", "category", "gmv")
+    """The report as the last finished run left it."""
+    listing = paths.latest_version(spark, f"{target_dir}/_listings")
+    folders = [row["folder"] for row in spark.read.parquet(listing).collect()] if listing else []  # a row for each month
+    columns = ("month", "city", "category", "gmv")
+    if not folders:
+        return spark.createDataFrame([], BACKFILL_SCHEMA).select(*columns)
+    return spark.read.schema(BACKFILL_SCHEMA).option("basePath", target_dir).parquet(*[f"{target_dir}/{folder}" for folder in folders]).select(*columns)

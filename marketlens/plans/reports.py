@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import approx, delivery, facts, hygiene, models, quality, retention, revenue, slices
+from marketlens.operators import approx, delivery, facts, hygiene, models, parcels, quality, retention, revenue, slices
 from marketlens.plans import paths
 from marketlens.sources import load_tables
 from marketlens.sources.tables import table_path
@@ -25,6 +25,13 @@ EXAMPLE_SLICE = {
     "carriers": ["Parcelwing", "Boxhop", "Unshipped"],
 }
 
+# Example requests of dashboard visitors: everything, a quarter of two carriers, and one category in two cities.
+EXAMPLE_REQUESTS = (
+    slices.DashboardRequest("a", metric="gmv", breakdown="city"),
+    slices.DashboardRequest("b", metric="delayed_order_rate", breakdown="carrier", start="2024-01-01", end="2024-03-31", carriers=("Parcelwing", "Boxhop")),
+    slices.DashboardRequest("c", metric="repeat_rate", breakdown="city", cities=("Harbourside", "Éstermoor"), categories=("Electronics",)),
+)
+
 
 def _facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
@@ -209,6 +216,10 @@ def lane_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery.lane_hotspots(load_tables(spark, tables_dir).shipments)
 
 
+def lane_reassignment_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delivery.lane_reassignment_plan(load_tables(spark, tables_dir).shipments)
+
+
 def carrier_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery.carrier_coverage(load_tables(spark, tables_dir).shipments)
 
@@ -298,6 +309,25 @@ def upsert_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merged.select(*SHIPMENT_COLUMNS)
 
 
+def _current_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The snapshot with the change feed merged into it."""
+    from marketlens.plans.shipment_merge import SHIPMENT_COLUMNS, merge_shipment_feed
+
+    t = load_tables(spark, tables_dir)
+    return merge_shipment_feed(t.shipments, t.shipment_updates).select(*SHIPMENT_COLUMNS)
+
+
+def daily_open_parcels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return parcels.daily_open_parcels(load_tables(spark, tables_dir).shop_orders, _current_shipments(spark, tables_dir))
+
+
+def shipment_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marketlens.plans.history import publish_status_history
+
+    t = load_tables(spark, tables_dir)
+    return publish_status_history(spark, t.shipments, t.shipment_updates, paths.job_root(spark, "shipment_status_history", tables_dir))
+
+
 def _fact_root(spark: SparkSession, job: str, tables_dir: str) -> str:
     """Where a job publishes the facts of some tables; once one of them changes, the next run publishes elsewhere."""
     names = ("shop_orders", "order_lines", "shoppers", "products", "shipments")
@@ -312,6 +342,23 @@ def publish_order_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish.read_facts(spark, publish.publish_order_facts(spark, load_tables(spark, tables_dir), root))
 
 
+def serve_dashboard_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer the example requests from the published facts, which are built only where none are published yet."""
+    from marketlens.plans import publish
+
+    root = _fact_root(spark, "publish_order_facts", tables_dir)
+    if publish.latest_facts(spark, root) is None:
+        publish.publish_order_facts(spark, load_tables(spark, tables_dir), root)
+    return slices.answer_requests(publish.latest_facts(spark, root), EXAMPLE_REQUESTS)
+
+
+def publish_line_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marketlens.plans import publish
+
+    root = paths.job_root(spark, "publish_line_facts", tables_dir)
+    return publish.read_line_facts(spark, publish.publish_line_facts(spark, load_tables(spark, tables_dir), root))
+
+
 def read_fact_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     from marketlens.plans import publish
 
@@ -434,6 +481,16 @@ def monthly_gmv_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Further reports in the same domain.
 
 
+def first_delay_effect_adjusted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return retention.first_delay_effect_adjusted(t.shop_orders, t.shipments, t.order_lines, t.shoppers, t.products)
+
+
+def time_to_second_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return retention.time_to_second_order(t.shop_orders, t.shipments)
+
+
 def delivery_lead_time_by_lane(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     return delivery.delivery_lead_time_by_lane(t.shipments, t.shop_orders)

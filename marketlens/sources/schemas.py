@@ -67,6 +67,21 @@ ORDER_FACTS = T.StructType([
     T.StructField("is_repeat_customer", T.IntegerType()),
 ])
 
+LINE_FACTS = T.StructType([
+    T.StructField("order_id", T.LongType()),
+    T.StructField("product_id", T.LongType()),
+    T.StructField("seller_id", T.LongType()),
+    T.StructField("month", T.DateType()),
+    T.StructField("order_status", T.StringType()),
+    T.StructField("buyer_city", T.StringType()),
+    T.StructField("category", T.StringType()),
+    T.StructField("carrier", T.StringType()),
+    T.StructField("has_outcome", T.IntegerType()),
+    T.StructField("is_delayed", T.IntegerType()),
+    T.StructField("gmv", T.DecimalType(38, 2)),
+    T.StructField("platform_fee", T.DecimalType(38, 6)),
+])
+
 TABLE_SCHEMAS = {
     "shoppers": SHOPPERS,
     "products": PRODUCTS,

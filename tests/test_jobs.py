@@ -153,8 +153,10 @@ def test_backfill_resumes_after_a_stop(spark, sf_small, out):
     months = backfill.order_months(t)
     backfill.monthly_gmv_backfill(spark, t, out, months=months[:5])
     done = _files(f"{out}/month={months[0]}")
-    partial = f"{out}/month={months[5]}"
-    os.makedirs(partial)
+    assert not backfill.read_backfill(spark, out).count()
+    backfill.monthly_gmv_backfill(spark, t, out, months=months[5:6])
+    partial = os.path.join(f"{out}/month={months[5]}", os.listdir(f"{out}/month={months[5]}")[0])
+    os.remove(os.path.join(partial, "_SUCCESS"))  # as a stop in the middle of the month leaves it
     with open(os.path.join(partial, "part-garbage.parquet"), "wb") as handle:
         handle.write(b"cut off mid-write")
     result = backfill.monthly_gmv_backfill(spark, t, out)
@@ -171,6 +173,16 @@ def test_backfill_adds_new_months_and_redoes_changed_ones(spark, sf_small, out):
     assert _files(f"{out}/month=2024-01-01") == kept
 
 
+def test_backfill_follows_data_that_change_back_and_months_that_vanish(spark, sf_small, out):
+    t = load_tables(spark, sf_small)
+    doubled = t.replace(order_lines=t.order_lines.union(t.order_lines))
+    first = sorted(rows_of(backfill.monthly_gmv_backfill(spark, t, out)), key=str)
+    assert sorted(rows_of(backfill.monthly_gmv_backfill(spark, doubled, out)), key=str) != first
+    assert sorted(rows_of(backfill.monthly_gmv_backfill(spark, t, out)), key=str) == first
+    fewer = t.replace(shop_orders=t.shop_orders.where("created_at >= '2023-06-01'"))
+    assert sorted(rows_of(backfill.monthly_gmv_backfill(spark, fewer, out)), key=str) == [row for row in first if row[0] >= "2023-06-01"]
+
+
 def test_extract_is_whole_under_a_record_limit(spark, sf_small, out):
     spark.conf.set("spark.sql.files.maxRecordsPerFile", 500)
     try:
