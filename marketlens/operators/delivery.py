@@ -19,6 +19,7 @@ from marketlens.functions import (
     line_fee,
     line_gmv,
     month_label,
+    month_start,
     rounded_ratio,
     rounded_signed_ratio,
 )
@@ -336,6 +337,55 @@ FROM plan
 """
 
 
+def late_rate_change_drivers(shipments: DataFrame) -> DataFrame:
+    """Split each month's change in the overall late rate into lanes that changed and parcels that moved between lanes.
+
+    Months are those of delivery and are compared with the calendar month before.
+    A lane's rate effect is its change in late rate at its mean share of all
+    parcels, its mix effect the change in its share times how much worse than
+    average it is. Over all lanes both add up to the overall change. A lane absent
+    in one of the months is taken to have its late rate of the other.
+    """
+    lanes = _completed_late_counts(shipments.withColumn("month", month_start("delivered_at")), "month", "carrier", "ship_to_city")
+    rows, late = F.col("delivered_orders"), F.col("delayed_orders")
+    in_month = Window.partitionBy("month")
+    lanes = lanes.select("month", "carrier", "ship_to_city", (rows / F.sum(rows).over(in_month)).alias("s"), (late / rows).alias("r"))
+    totals = lanes.groupBy("month").agg(F.sum(F.col("s") * F.col("r")).alias("total"))
+    now = lanes.select("month", "carrier", "ship_to_city", F.col("s").alias("s1"), F.col("r").alias("r1"))
+    before = lanes.select(F.add_months("month", 1).alias("month"), "carrier", "ship_to_city", F.col("s").alias("s0"), F.col("r").alias("r0"))
+    both = now.join(before, ["month", "carrier", "ship_to_city"], "full").join(totals.withColumnRenamed("total", "t1"), "month")
+    both = both.join(totals.select(F.add_months("month", 1).alias("month"), F.col("total").alias("t0")), "month")
+    s1, s0 = (F.coalesce(name, F.lit(0.0)) for name in ("s1", "s0"))
+    r1, r0 = F.coalesce("r1", "r0"), F.coalesce("r0", "r1")
+    return both.select(
+        month_label("month").alias("month"),
+        "carrier",
+        "ship_to_city",
+        ((r1 - r0) * (s1 + s0) / 2).alias("rate_effect"),
+        ((s1 - s0) * ((r1 + r0) / 2 - (F.col("t1") + F.col("t0")) / 2)).alias("mix_effect"),
+        (F.col("t1") - F.col("t0")).alias("total_change"),
+    )
+
+
+LATE_RATE_CHANGE_DRIVERS_SQL = """
+WITH d AS (SELECT date_trunc('month', delivered_at)::DATE AS m, *, starts_with(delivery_status, 'Late') AS late FROM shipments WHERE delivered_at IS NOT NULL),
+l AS (SELECT m, carrier, ship_to_city, count(*) AS n, count(*) FILTER (WHERE late) AS k FROM d GROUP BY ALL),
+t AS (SELECT m, count(*) AS n, count(*) FILTER (WHERE late) AS k FROM d GROUP BY ALL),
+p AS (SELECT a.m, a.k / a.n AS r1, b.k / b.n AS r0, a.n AS n1, b.n AS n0, b.m AS pm FROM t a JOIN t b ON b.m = a.m - INTERVAL 1 MONTH),
+x AS (
+  SELECT p.*, c.carrier, c.ship_to_city, coalesce(l1.n, 0) / n1 AS s1, coalesce(l0.n, 0) / n0 AS s0, l1.k / l1.n AS q1, l0.k / l0.n AS q0
+  FROM p CROSS JOIN (SELECT DISTINCT carrier, ship_to_city FROM l) c
+  LEFT JOIN l l1 ON l1.m = p.m AND l1.carrier = c.carrier AND l1.ship_to_city = c.ship_to_city
+  LEFT JOIN l l0 ON l0.m = p.pm AND l0.carrier = c.carrier AND l0.ship_to_city = c.ship_to_city
+  WHERE l1.n IS NOT NULL OR l0.n IS NOT NULL
+)
+SELECT strftime(m, '%Y-%m-01') AS month, carrier, ship_to_city,
+       (coalesce(q1, q0) - coalesce(q0, q1)) * (s1 + s0) / 2 AS rate_effect,
+       (s1 - s0) * ((coalesce(q1, q0) + coalesce(q0, q1)) / 2 - (r1 + r0) / 2) AS mix_effect, r1 - r0 AS total_change
+FROM x
+"""
+
+
 def carrier_coverage(shipments: DataFrame) -> DataFrame:
     """Destination cities each carrier serves, counted and listed in code-point order."""
     return shipments.groupBy("carrier").agg(

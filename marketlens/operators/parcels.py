@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions import is_completed
+from marketlens.functions import flag, is_bucket_late, is_completed, month_label
 from marketlens.operators.facts import chosen_shipments
 
 STATE = ("carrier", "ship_to_city", "delivery_status", "delivered_at")
@@ -64,6 +64,54 @@ FROM compared WHERE changed WINDOW w AS (PARTITION BY order_id ORDER BY valid_fr
 """
 
 
+def late_rate_revisions(shipments: DataFrame, updates: DataFrame, shop_orders: DataFrame) -> DataFrame:
+    """How each order month's late rate changed from day to day as shipment updates came in.
+
+    Returns month, as_of, completed_orders, late_orders and late_rate, with a row
+    for every day from the one before the first update to the last. A version of a
+    parcel adds to the counts on the day it is recorded, and the version it
+    replaces is taken off; the counts of a day are running sums of these steps.
+    """
+    history = shipment_status_history(shipments, updates)
+    months = shop_orders.groupBy("order_id").agg(F.min(month_label("created_at")).alias("month"))
+    # A day's state is the last one recorded on it, so versions replaced on the day they came are left out.
+    begins, ends = F.to_date("valid_from"), F.to_date("valid_to")
+    known = history.where(begins.isNull() | ends.isNull() | (begins < ends)).where(is_completed())
+    late = flag(is_bucket_late())
+    steps = F.array(F.struct(begins.alias("as_of"), F.lit(1).alias("completed"), late.alias("late")), F.struct(ends.alias("as_of"), F.lit(-1).alias("completed"), (-late).alias("late")))
+    days = updates.agg(F.date_sub(F.min(F.to_date("updated_at")), 1).alias("first"), F.max(F.to_date("updated_at")).alias("last"))
+    days = days.select(F.when(F.col("first").isNotNull(), F.sequence("first", "last")).alias("days"))
+    # A version without an end takes nothing off.
+    changes = known.select("order_id", F.posexplode(steps).alias("end", "step")).where("end = 0 or step.as_of is not null").select("order_id", "step.*")
+    changes = changes.join(months, "order_id").groupBy("month", "as_of").agg(F.sum("completed").alias("completed"), F.sum("late").alias("late"))
+    every_day = months.select("month").distinct().withColumn("_days", days.scalar()).select("month", F.explode("_days").alias("as_of"))
+    every_day = every_day.withColumns({"completed": F.lit(0), "late": F.lit(0)})
+    so_far = Window.partitionBy("month").orderBy(F.asc_nulls_first("as_of"))
+    daily = changes.unionByName(every_day).groupBy("month", "as_of").agg(F.sum("completed").alias("completed"), F.sum("late").alias("late"))
+    running = daily.select("month", "as_of", F.sum("completed").over(so_far).alias("completed_orders"), F.sum("late").over(so_far).alias("late_orders"))
+    rate = F.col("late_orders") / F.nullif("completed_orders", F.lit(0))
+    # What the snapshot holds counts from the first day on and has no day of its own.
+    return running.where(F.col("as_of").isNotNull()).withColumn("late_rate", rate)
+
+
+LATE_RATE_REVISIONS_SQL = f"""
+WITH history AS ({SHIPMENT_STATUS_HISTORY_SQL}), o AS (
+  SELECT order_id, strftime(min(created_at), '%Y-%m-01') AS month FROM shop_orders GROUP BY 1
+), days AS (
+  SELECT unnest(generate_series(min(updated_at)::DATE - 1, max(updated_at)::DATE, INTERVAL 1 DAY))::DATE AS as_of FROM shipment_updates
+), known AS (
+  SELECT as_of, h.*, row_number() OVER (PARTITION BY as_of, order_id ORDER BY version DESC) AS rn
+  FROM days JOIN history h ON valid_from IS NULL OR valid_from::DATE <= as_of
+), counted AS (
+  SELECT month, as_of, count(*) AS completed_orders, count(*) FILTER (WHERE starts_with(delivery_status, 'Late')) AS late_orders
+  FROM known JOIN o ON o.order_id = known.order_id WHERE rn = 1 AND delivered_at IS NOT NULL GROUP BY ALL
+)
+SELECT m.month, d.as_of, coalesce(completed_orders, 0) AS completed_orders, coalesce(late_orders, 0) AS late_orders,
+       late_orders / completed_orders AS late_rate
+FROM (SELECT DISTINCT month FROM o) m CROSS JOIN days d LEFT JOIN counted c ON c.month = m.month AND c.as_of = d.as_of
+"""
+
+
 def daily_open_parcels(shop_orders: DataFrame, shipments: DataFrame) -> DataFrame:
     """Parcels under way and overdue at the end of each day, per carrier.
 

@@ -220,6 +220,15 @@ def lane_reassignment_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery.lane_reassignment_plan(load_tables(spark, tables_dir).shipments)
 
 
+def late_rate_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delivery.late_rate_change_drivers(load_tables(spark, tables_dir).shipments)
+
+
+def late_rate_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return parcels.late_rate_revisions(t.shipments, t.shipment_updates, t.shop_orders)
+
+
 def carrier_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery.carrier_coverage(load_tables(spark, tables_dir).shipments)
 
@@ -300,6 +309,14 @@ def ingest_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest(spark, tables_dir, paths.job_root(spark, "ingest_raw_tables", tables_dir))
 
 
+def load_marketplace_database(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the tables into the database ``marketplace`` and describe its columns as read back."""
+    from marketlens.plans import database
+
+    database.load_database(spark, load_tables(spark, tables_dir), paths.job_root(spark, "load_marketplace_database", tables_dir))
+    return database.describe_database(spark)
+
+
 def upsert_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
     from marketlens.plans.shipment_merge import SHIPMENT_COLUMNS
     from marketlens.plans.shipment_merge import upsert_shipments as upsert

@@ -20,8 +20,11 @@ def read_table(spark: SparkSession, directory: str, name: str, source_format: st
 
     ``source_format`` is ``parquet`` (``<name>.parquet``) or ``csv`` (``<name>.csv``
     with a header row, as raw extracts arrive); a CSV row that does not parse
-    under the declared schema fails the read instead of turning into NULLs.
+    under the declared schema fails the read instead of turning into NULLs. With
+    ``catalog`` the table is ``directory.name``, where ``directory`` names a database.
     """
+    if source_format == "catalog":
+        return spark.table(f"{directory}.{name}")
     if source_format == "csv":
         return read_csv_table(spark, f"{directory.rstrip('/')}/{name}.csv", name)
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(directory, name))

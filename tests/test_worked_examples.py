@@ -6,11 +6,11 @@ from decimal import Decimal
 
 import pytest
 
-from marketlens.operators import delivery, retention, slices
+from marketlens.operators import delivery, parcels, retention, slices
 from marketlens.operators.facts import order_facts
 from marketlens.operators.line_facts import line_facts
 from marketlens.plans import publish
-from marketlens.sources.schemas import ORDER_LINES, PRODUCTS, SHIPMENTS, SHOP_ORDERS, SHOPPERS
+from marketlens.sources.schemas import ORDER_LINES, PRODUCTS, SHIPMENT_UPDATES, SHIPMENTS, SHOP_ORDERS, SHOPPERS
 from tests.fixture_tables import d, fixture_tables, ts
 
 
@@ -110,3 +110,27 @@ def test_line_facts_that_do_not_reconcile_are_not_published(spark, tmp_path):
     with pytest.raises(publish.PublicationCheckFailed):  # repeated products multiply lines
         publish.publish_line_facts(spark, t.replace(products=t.products.union(t.products)), str(tmp_path))
     assert [path.name for path in (tmp_path / "line_facts").iterdir() if path.name[0] != "."] == [good.rsplit("/", 1)[1]]
+
+
+def test_late_rates_as_they_were_known(spark):
+    orders = spark.createDataFrame([(i, 1, ts(day), "Delivered", None, 0) for i, day in ((1, "2025-01-02"), (2, "2025-01-03"), (3, "2025-02-01"))], SHOP_ORDERS)
+    shipments = spark.createDataFrame([(1, "A", "X", ts("2025-01-05"), "OnTime"), (2, "A", "X", None, "InTransit")], SHIPMENTS)
+    updates = [
+        (1, 1, "A", "X", "OnTime", ts("2025-01-05"), ts("2025-02-01 09:00:00")),  # nothing new, but the first event
+        (2, 2, "A", "X", "OnTime", ts("2025-01-09"), ts("2025-02-02 09:00:00")),
+        (3, 2, "A", "X", "Late_1_2d", ts("2025-01-09"), ts("2025-02-02 10:00:00")),  # corrected on the same day
+        (4, 1, "A", "X", "Lost", None, ts("2025-02-03 10:00:00")),
+    ]
+    found = parcels.late_rate_revisions(shipments, spark.createDataFrame(updates, SHIPMENT_UPDATES), orders).orderBy("month", "as_of").collect()
+    january = [("2025-01-31", 1, 0, 0.0), ("2025-02-01", 1, 0, 0.0), ("2025-02-02", 2, 1, 0.5), ("2025-02-03", 1, 1, 1.0)]
+    wanted = [("2025-01-01", d(day), *rest) for day, *rest in january] + [("2025-02-01", d(day), 0, 0, None) for day, *_ in january]
+    assert list(map(tuple, found)) == wanted
+
+
+def test_drivers_add_up_to_the_change(spark):
+    rows = [(0, "A", "X", ts("2025-01-05"), "OnTime"), (1, "A", "X", ts("2025-01-05"), "Late_5p"), (2, "B", "X", ts("2025-02-05"), "Late_5p"), (3, "A", "X", ts("2025-02-05"), "OnTime"), (4, "A", "X", ts("2025-04-05"), "OnTime")]
+    found = {row.carrier: row for row in delivery.late_rate_change_drivers(spark.createDataFrame(rows, SHIPMENTS)).collect()}
+    # A improves from one half to none late and loses half of all parcels to B, which is always late.
+    assert {row.month for row in found.values()} == {"2025-02-01"}
+    assert tuple(found["A"])[3:] == (pytest.approx(-0.375), pytest.approx(0.125), 0.0)
+    assert tuple(found["B"])[3:] == (0.0, pytest.approx(0.25), 0.0)
