@@ -369,6 +369,15 @@ def serve_dashboard_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return slices.answer_requests(publish.latest_facts(spark, root), EXAMPLE_REQUESTS)
 
 
+def trailing_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the daily KPI cells and report the KPIs of the last 90 days per city from them."""
+    from marketlens.operators import kpi_cells
+    from marketlens.plans import publish
+
+    root = paths.job_root(spark, "trailing_kpis", tables_dir)
+    return kpi_cells.trailing_kpis(spark.read.parquet(publish.publish_kpi_cells(spark, _facts(spark, tables_dir), root)))
+
+
 def publish_line_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from marketlens.plans import publish
 
