@@ -54,6 +54,23 @@ def test_slots_take_each_block_once_a_turn(spark):
     assert slots["words"].between(1, 10).all()
 
 
+def test_shards_draw_their_sources(spark):
+    targets = source_targets(spark.createDataFrame([("a", 1_000_003), ("b", 400_000), ("c", 500_000)], "source string, source_size long"))
+    counts = mix_slots(targets, 10).toPandas().groupby(["number", "shard"]).size().unstack()
+    assert counts.shape == (3, -(-counts.to_numpy().sum() // 4096))
+    for _, drawn in counts.iterrows():  # chi-squared: about one for each shard, were they drawn at random
+        spread = ((drawn - drawn.mean()) ** 2 / drawn.mean()).sum() / (len(drawn) - 1)
+        assert 0.4 < spread < 1.9
+
+
+def test_rows_with_repeated_and_missing_ids_count_for_themselves(spark):
+    rows = [(1, "web", "one two three four")] * 2 + [(1, "web", "five six"), (None, "web", "seven eight nine"), (None, "books", None)]
+    found = mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string"), 2).collect()
+    assert sorted(row["size"] for row in found) == [0, 2, 3, 4, 4]
+    assert all(row["size"] <= row.taken <= 2 * row["size"] for row in found)
+    assert sum(row.taken for row in found) == round(13 * 1.5)
+
+
 def test_mixed_texts_hold_the_words_taken(corpus, no_documents):
     taken = {row.doc_id: row.taken for row in mix_sources(corpus).collect()}
     texts = mixed_documents(corpus)
