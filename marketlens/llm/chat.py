@@ -110,10 +110,13 @@ def format_turns(turns: DataFrame, trained_role: str = "assistant") -> DataFrame
 
     kinds = dict(turns.dtypes)
     schema = (
-        f"conv_id {kinds['conv_id']}, turn {kinds['turn']}, role string, formatted string, loss_start long, loss_end long, "
+        "conv_id string, turn string, role string, formatted string, loss_start long, loss_end long, "
         "attachments array<struct<placeholder: string, uri: string, tokens: long>>, attachment_tokens long"
     )
-    return turns.select("conv_id", "turn", "role", content).mapInPandas(formatted, schema)
+    # Ids travel as text, because pandas turns whole numbers beside nulls into floats.
+    named = [F.col(name).cast("string").alias(name) for name in ("conv_id", "turn")]
+    found = turns.select(*named, "role", content).mapInPandas(formatted, schema)
+    return found.withColumns({name: F.col(name).cast(kinds[name]) for name in ("conv_id", "turn")})
 
 
 def read_turns(formatted: str) -> Iterator[tuple[str, str]]:
@@ -131,6 +134,7 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     formatted_chars. Turns go in order of turn, nulls first; turns that tie are
     ordered by role and content. A digest needs its text in order, so each
     conversation is read by one task, as a sorted stream that holds one batch.
+    Turns without a conv_id are one conversation.
     """
 
     def digest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -161,6 +165,7 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
     kind = dict(formatted.dtypes)["conv_id"]
     ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "turn", F.coalesce("role", F.lit("")), "formatted")
-    return ordered.select("conv_id", "formatted", "loss_start", "loss_end").mapInPandas(
-        digest, f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    digested = ordered.select(F.col("conv_id").cast("string").alias("conv_id"), "formatted", "loss_start", "loss_end").mapInPandas(
+        digest, "conv_id string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     )
+    return digested.withColumn("conv_id", F.col("conv_id").cast(kind))

@@ -75,15 +75,15 @@ def shard_by_bytes(documents: DataFrame, shards: int = 8, buckets: int = BUCKETS
     """Put every document into a shard so that the shards' bytes are nearly equal and equal texts stay together.
 
     Returns doc_id, size (UTF-8 bytes and 1), text_crc32, shard and slot, the
-    row's gapless place in its shard. A null text has no bytes and the checksum
-    of an empty one. An empty table gives an empty result.
+    row's gapless place in its shard. A null text counts as an
+    empty one. An empty table gives an empty result.
     """
     spark = documents.sparkSession
     sized = documents.select(
         "doc_id",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.coalesce(F.encode("text", "UTF-8"), F.lit(b""))).alias("text_crc32"),
-        F.pmod(F.xxhash64("text"), F.lit(buckets)).cast("int").alias("bucket"),
+        F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(buckets)).cast("int").alias("bucket"),
     ).checkpoint()
     totals = sized.groupBy("bucket").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).orderBy("bucket").toPandas()  # at most `buckets` rows
     totals["shard"] = cut_groups(totals["bytes"].to_numpy(), shards)

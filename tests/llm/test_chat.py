@@ -52,3 +52,11 @@ def test_parts_column(spark):
     first, second = format_turns(turns).orderBy("turn").collect()
     assert first.attachments[0].uri == "i.png" and first.attachment_tokens == 1
     assert second.formatted == "<|im_start|>assistant\n<|im_end|>\n"
+
+
+def test_large_ids_beside_missing_ones(spark):
+    # Made-up turns; 2**60 + 1 is no exact float.
+    rows = [(2**60 + 1, 0, "user", "a"), (None, 0, "user", "b"), (None, None, "assistant", "c"), (2**60, 0, "user", "d")]
+    formatted = format_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").coalesce(1))
+    assert {row.conv_id: row.n_turns for row in conversation_digests(formatted).collect()} == {2**60 + 1: 1, None: 2, 2**60: 1}
+    assert sorted((row.conv_id, row.turn) for row in formatted.where("conv_id is not null").collect()) == [(2**60, 0), (2**60 + 1, 0)]

@@ -45,3 +45,9 @@ def test_placed_documents(corpus, no_documents, monkeypatch):
     assert (frame.groupby(frame.doc_id.map(lambda i: texts[i] or ""))["shard"].nunique() <= 2).all()
     assert frame[frame.doc_id.map(lambda i: bool(texts[i]))].groupby(frame.doc_id.map(texts))["shard"].nunique().max() == 1
     assert sharding.shard_by_bytes(no_documents).count() == 0
+
+
+def test_missing_and_empty_texts_share_a_shard(spark):
+    rows = [(i, None if i % 2 else "") for i in range(20)] + [(i, f"text {i}") for i in range(20, 200)]
+    shards = sharding.shard_by_bytes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert shards.where("doc_id < 20").select("shard").distinct().count() == 1
