@@ -230,6 +230,59 @@ FROM (SELECT unnest([5, 10, 25, 100]) AS threshold) t
 """
 
 
+def seller_lane_category_delay(order_lines: DataFrame, products: DataFrame, shop_orders: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Late rate and GMV at risk per seller, lane and product category, however small the group.
+
+    A delivery counts in each group for which its order has lines of that seller
+    and category, with the GMV of those lines alone. Repeated shipment rows are
+    one delivery; lines of unknown products fall in the NULL category.
+    """
+    lines = (
+        order_lines.select("order_id", "seller_id", "product_id", F.coalesce(line_gmv(), F.lit(0)).alias("_gmv"))
+        .join(products.select("product_id", "category"), "product_id", "left")
+        .groupBy("order_id", "seller_id", "category")
+        .agg(F.sum("_gmv").alias("_gmv"))
+    )
+    deliveries = shipments.where(is_completed()).distinct().join(shop_orders.select("order_id"), "order_id", "left_semi")
+    delayed = F.col("delivery_status").isin(*LATE_BUCKETS)
+    groups = lines.join(deliveries, "order_id").groupBy("seller_id", "carrier", "ship_to_city", "category").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        count_where(delayed).alias("delayed_orders"),
+        F.sum("_gmv").alias("_total"),
+        F.sum(F.when(delayed, F.col("_gmv")).otherwise(F.lit(0))).alias("_delayed"),
+    )
+    return groups.select(
+        "seller_id",
+        "carrier",
+        "ship_to_city",
+        "category",
+        "delivered_orders",
+        "delayed_orders",
+        rounded_ratio(F.col("delayed_orders"), F.col("delivered_orders"), 4).alias("delayed_order_rate"),
+        F.round("_total", 0).cast("long").alias("total_gmv"),
+        F.round("_delayed", 0).cast("long").alias("delayed_gmv"),
+    )
+
+
+SELLER_LANE_CATEGORY_DELAY_SQL = """
+WITH l AS (
+  SELECT l.order_id, l.seller_id, p.category, sum(coalesce(l.quantity * l.unit_price, 0)) AS gmv
+  FROM order_lines l LEFT JOIN products p ON l.product_id = p.product_id GROUP BY ALL
+), d AS (
+  SELECT DISTINCT * FROM shipments WHERE delivered_at IS NOT NULL AND order_id IN (SELECT order_id FROM shop_orders)
+), g AS (
+  SELECT seller_id, carrier, ship_to_city, category, count(*) AS n, sum(gmv) AS gmv,
+         count(*) FILTER (WHERE delivery_status IN ('Late_1_2d', 'Late_3_5d', 'Late_5p')) AS late,
+         coalesce(sum(gmv) FILTER (WHERE delivery_status IN ('Late_1_2d', 'Late_3_5d', 'Late_5p')), 0) AS late_gmv
+  FROM l JOIN d ON l.order_id = d.order_id GROUP BY 1, 2, 3, 4
+)
+SELECT seller_id, carrier, ship_to_city, category, n AS delivered_orders, late AS delayed_orders,
+       ((20000 * late + n) // (2 * n))::DOUBLE / 10000 AS delayed_order_rate,
+       CAST(round(gmv, 0) AS BIGINT) AS total_gmv, CAST(round(late_gmv, 0) AS BIGINT) AS delayed_gmv
+FROM g
+"""
+
+
 def not_on_time_orders(shop_orders: DataFrame, shoppers: DataFrame, shipments: DataFrame) -> DataFrame:
     """Every order-shopper-shipment match whose shipment is not exactly on time, parcels in transit included."""
     not_on_time = shipments.where(F.col("delivery_status") != "OnTime").select("order_id", "delivered_at")

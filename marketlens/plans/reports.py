@@ -13,7 +13,7 @@ from marketlens.operators import approx, delivery, facts, hygiene, models, parce
 from marketlens.plans import paths
 from marketlens.sources import load_tables
 from marketlens.sources.tables import table_path
-from marketlens.streaming import feeds
+from marketlens.streaming import feeds, overdue
 
 # An example dashboard slice: the first quarter of 2024, three buyer cities (one
 # spelled with an accent), two carriers and orders not yet shipped.
@@ -242,6 +242,11 @@ def delay_days_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery.delay_days_distribution(t.shipments, t.shop_orders)
 
 
+def seller_lane_category_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return delivery.seller_lane_category_delay(t.order_lines, t.products, t.shop_orders, t.shipments)
+
+
 def seller_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     return delivery.seller_scorecard(t.order_lines, t.shipments)
@@ -411,6 +416,13 @@ def monthly_gmv_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backfill(spark, load_tables(spark, tables_dir), paths.job_root(spark, "monthly_gmv_backfill", tables_dir))
 
 
+def refresh_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the published facts up to date with the extracts and report their KPIs per month."""
+    from marketlens.plans import refresh
+
+    return slices.metrics_by_month(refresh.refresh_dashboard(spark, tables_dir, paths.job_root(spark, "refresh_dashboard", tables_dir)))
+
+
 def data_checks_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     from marketlens.plans import runs
 
@@ -465,6 +477,11 @@ def stream_order_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.stream_order_intake(spark, tables_dir, paths.job_root(spark, "stream_order_intake", tables_dir))
 
 
+def stream_overdue_parcels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shipments = load_tables(spark, tables_dir).shipments
+    return overdue.stream_overdue_parcels(spark, tables_dir, shipments, paths.job_root(spark, "stream_overdue_parcels", tables_dir))
+
+
 # Approximate reports.
 
 

@@ -47,7 +47,7 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trig
     )
 
 
-def _run(writer, checkpoint: str, available_now: bool) -> None:
+def run_stream(writer, checkpoint: str, available_now: bool) -> None:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
@@ -94,7 +94,7 @@ def stream_dedupe_updates(
     sink = f"{output_root}/data"
     events = dedupe_updates(table_stream(spark, tables_dir, "shipment_updates"), max_lateness)
     writer = events.writeStream.format("parquet").option("path", sink).outputMode("append")
-    _run(writer, f"{output_root}/_checkpoint", available_now)
+    run_stream(writer, f"{output_root}/_checkpoint", available_now)
     return _read_sink(spark, sink, TABLE_SCHEMAS["shipment_updates"])
 
 
@@ -145,7 +145,7 @@ def stream_shipment_state(spark: SparkSession, tables_dir: str, output_root: str
     writer = table_stream(spark, tables_dir, "shipment_updates").writeStream.foreachBatch(
         _merge_state(spark, table, f"{output_root}/_staging")
     )
-    _run(writer, f"{output_root}/_checkpoint", available_now)
+    run_stream(writer, f"{output_root}/_checkpoint", available_now)
     return _read_sink(
         spark,
         table,
@@ -178,7 +178,7 @@ def stream_hourly_delivery_counts(spark: SparkSession, tables_dir: str, output_r
     writer = hourly_delivery_counts(table_stream(spark, tables_dir, "shipment_updates")).writeStream.outputMode(
         "complete"
     ).foreachBatch(_overwrite_each_batch(sink))
-    _run(writer, f"{output_root}/_checkpoint", available_now)
+    run_stream(writer, f"{output_root}/_checkpoint", available_now)
     return _read_sink(spark, sink, "window_start timestamp_ntz, carrier string, completions bigint, late bigint")
 
 
@@ -199,7 +199,7 @@ def stream_daily_lane_alerts(spark: SparkSession, tables_dir: str, output_root:
     writer = daily_lane_alerts(table_stream(spark, tables_dir, "shipment_updates")).writeStream.outputMode(
         "complete"
     ).foreachBatch(_overwrite_each_batch(sink))
-    _run(writer, f"{output_root}/_checkpoint", available_now)
+    run_stream(writer, f"{output_root}/_checkpoint", available_now)
     return _read_sink(
         spark, sink, "day date, carrier string, ship_to_city string, completions bigint, late bigint, alert boolean"
     )
@@ -221,7 +221,7 @@ def stream_category_gmv(
     writer = category_gmv(table_stream(spark, tables_dir, "order_lines"), products).writeStream.outputMode(
         "complete"
     ).foreachBatch(_overwrite_each_batch(sink))
-    _run(writer, f"{output_root}/_checkpoint", available_now)
+    run_stream(writer, f"{output_root}/_checkpoint", available_now)
     return _read_sink(spark, sink, "category string, lines bigint, gmv decimal(38,2)")
 
 
@@ -255,7 +255,7 @@ def stream_order_intake(spark: SparkSession, tables_dir: str, output_root: str,
         writer = build(table_stream(spark, tables_dir, "shop_orders")).writeStream.outputMode("complete").foreachBatch(
             _overwrite_each_batch(f"{output_root}/{name}")
         )
-        _run(writer, f"{output_root}/_checkpoint_{name}", available_now)
+        run_stream(writer, f"{output_root}/_checkpoint_{name}", available_now)
     orders = _read_sink(spark, f"{output_root}/orders", "day date, orders bigint, cancelled bigint")
     buyers = _read_sink(spark, f"{output_root}/buyers", "day date, buyers bigint")
     return orders.join(buyers, "day", "left").select(
