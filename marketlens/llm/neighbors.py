@@ -2,8 +2,10 @@
 
 The trees are fitted on a bounded sample of vectors, then every row is routed
 to one leaf of each tree. A query walks all trees through one priority queue,
-nearest splitting planes first, until it has visited its share of the leaves;
-the rows in them are its candidates, which are reranked by their exact cosine.
+nearest splitting planes first, and stops after a number of leaves; the rows in
+them are its candidates, which are reranked by their exact cosine. How many
+leaves it takes depends on the vectors: few where they form clusters, many where
+they point everywhere. It is measured on the sample, for the recall asked for.
 """
 
 from __future__ import annotations
@@ -75,37 +77,71 @@ def search_forest(forest: Forest, query: np.ndarray, visits: int) -> list[tuple[
     return found
 
 
+def visits_needed(forest: Forest, sample: np.ndarray, k: int, recall: float, queries: int = 200) -> int:
+    """Leaves to visit so that a search finds the share ``recall`` of the ``k`` nearest rows, measured within the sample.
+
+    The neighbours of a row are nearer in the whole table than in a sample of it,
+    and nearer ones are found sooner, so the table's recall is not below the sample's.
+    """
+    if forest.depth == 0 or len(sample) <= k:
+        return len(forest.normals) << forest.depth
+    leaves = np.stack([leaves_of(forest, tree, sample) for tree in range(len(forest.normals))])
+    needed = []
+    for query in range(0, len(sample), max(1, len(sample) // queries)):
+        scores = sample @ sample[query]
+        scores[query] = -np.inf
+        nearest = np.argpartition(-scores, k)[:k]
+        order = np.empty((len(leaves), 1 << forest.depth), np.int64)
+        for place, found in enumerate(search_forest(forest, sample[query], order.size), 1):
+            order[found] = place
+        needed.append(order[np.arange(len(leaves))[:, None], leaves[:, nearest]].min(axis=0))
+    return int(np.quantile(np.concatenate(needed), recall, method="higher"))
+
+
 def _units(vectors: np.ndarray) -> np.ndarray:
     return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
 
 
 def nearest_neighbors(
-    vectors: DataFrame, queries: DataFrame, k: int = 5, trees: int = 8, leaf_rows: int = 64, sample_rows: int = 32_768, search_share: float = 0.65
+    vectors: DataFrame, queries: DataFrame, k: int = 5, trees: int = 4, leaf_rows: int = 64, sample_rows: int = 32_768, recall: float = 0.95
 ) -> DataFrame:
     """The ``k`` rows of ``vectors`` nearest to each row of ``queries`` (both vec_id, embedding) by cosine.
 
     Returns query_id, rank, vec_id, score; equal scores go to the smaller
-    vec_id, and a row is never its own neighbour. Vectors that are null, zero,
-    or hold null or non-finite components take no part on either side.
-    ``search_share`` of all leaves are visited for each query: more find more and
-    cost more. Rows with equal vectors are indexed once, with the ``k + 1``
-    smallest of their ids, which is all that a result can show of them.
+    vec_id, and a row is never its own neighbour. Rows without an id and vectors
+    that are null, zero, or hold null or non-finite components take no part on
+    either side. A vector shorter than others counts as if zeros followed. An id
+    that several rows share is listed once, with the nearest of their vectors.
+
+    The forest is fitted on at most about ``sample_rows`` vectors, and all rows
+    are indexed. ``recall`` is the share of true neighbours to find: more cost
+    more. Where visiting that many leaves would compare more rows than there
+    are, a single tree is searched as a whole, which finds all neighbours. Rows
+    with equal vectors are indexed once, with the ``k + 1`` smallest of their
+    ids, which is all that a result can show of them.
     """
     spark = vectors.sparkSession
 
     def usable(frame: DataFrame) -> DataFrame:
         as_double = F.col("embedding").cast("array<double>")
         sound = ~F.exists(as_double, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists(as_double, lambda x: x != 0)
-        return frame.select(F.col("vec_id").cast("long").alias("vec_id"), as_double.alias("embedding")).where(F.col("embedding").isNotNull() & sound)
+        return frame.where(F.col("vec_id").isNotNull() & sound).select(F.col("vec_id").cast("long").alias("vec_id"), as_double.alias("embedding"))
 
+    lengths = usable(vectors).unionByName(usable(queries)).agg(F.coalesce(F.max(F.size("embedding")), F.lit(0)).alias("width"))
+    width = lengths.first()["width"]
+    filled = F.concat("embedding", F.array_repeat(F.lit(0.0), F.lit(width) - F.size("embedding")))
     alike = Window.partitionBy("embedding").orderBy("vec_id")
-    copies = usable(vectors).withColumn("_copy", F.row_number().over(alike)).where(F.col("_copy") <= k + 1)
-    points = copies.groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")).select(F.col("ids")[0].alias("vec_id"), "ids", "embedding").checkpoint()
-    asked = usable(queries)
+    copies = usable(vectors).withColumn("embedding", filled).withColumn("_copy", F.dense_rank().over(alike)).where(F.col("_copy") <= k + 1)
+    points = copies.groupBy("embedding").agg(F.sort_array(F.collect_set("vec_id")).alias("ids")).select(F.col("ids")[0].alias("vec_id"), "ids", "embedding").checkpoint()
+    asked = usable(queries).withColumn("embedding", filled)
     rows = points.count()
-    sample = points.select("embedding").where(F.pmod(F.xxhash64("vec_id"), F.lit(max(rows, 1))) < sample_rows).limit(2 * sample_rows).toPandas()["embedding"]
-    forest = grow_forest(_units(np.stack(sample.tolist())) if len(sample) else np.zeros((0, 0), np.float32), trees, leaf_rows)
-    visits = max(trees, round(search_share * trees * (1 << forest.depth)))
+    sample = points.select("embedding").where(F.pmod(F.xxhash64("embedding"), F.lit(max(rows, 1))) < sample_rows).limit(2 * sample_rows).toPandas()["embedding"]
+    fitted = _units(np.stack(sample.tolist())) if len(sample) else np.zeros((0, width), np.float32)
+    forest = grow_forest(fitted, trees, leaf_rows)
+    visits = visits_needed(forest, fitted, k, recall)
+    if visits >= 1 << forest.depth:
+        trees, visits = 1, 1 << forest.depth
+        forest = Forest(forest.normals[:1], forest.thresholds[:1], forest.depth)
 
     def routed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -151,7 +187,7 @@ def nearest_neighbors(
         .cogroup(dealt(visiting, "query_id", "query_block", "row_block").groupBy(*keys))
         .applyInPandas(reranked, "query_id long, vec_id long, ids array<long>, score double")
     )
-    found = pairs.groupBy("query_id", "vec_id").agg(F.first("ids").alias("ids"), F.max("score").alias("score"))
-    each = found.select("query_id", F.explode("ids").alias("vec_id"), "score").where("vec_id != query_id")
-    ranked = each.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))
+    each = pairs.select("query_id", F.explode("ids").alias("vec_id"), "score").where("vec_id != query_id")
+    found = each.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

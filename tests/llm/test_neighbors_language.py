@@ -7,7 +7,7 @@ import math
 import numpy as np
 
 from marketlens.llm.language import fit_language_model, predict_language
-from marketlens.llm.neighbors import nearest_neighbors
+from marketlens.llm.neighbors import grow_forest, leaves_of, nearest_neighbors, search_forest, visits_needed
 from marketlens.llm.queries import held_out
 
 
@@ -38,6 +38,33 @@ def test_equal_and_unusable_vectors(spark):
     assert nearest_neighbors(frame.limit(0), frame.limit(0)).count() == 0
 
 
+def test_missing_ids_repeated_ids_and_mixed_lengths(spark):
+    rows = [(None, [1.0, 0.0]), (1, [1.0]), (2, [2.0, 0.0]), (3, [1.0, 1.0, 0.0]), (3, [0.0, 0.0, 1.0]), (3, [0.0, 0.0, 1.0]), ((1 << 60) + 1, [0.0, 1.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbors(frame, frame.where("vec_id is null or vec_id <= 2")).orderBy("query_id", "rank").collect()
+    assert [(row.query_id, row["rank"], row.vec_id, round(row.score, 3)) for row in found] == [
+        (1, 1, 2, 1.0), (1, 2, 3, 0.707), (1, 3, (1 << 60) + 1, 0.0), (2, 1, 1, 1.0), (2, 2, 3, 0.707), (2, 3, (1 << 60) + 1, 0.0)
+    ]
+
+
+def test_clusters_need_few_leaves():
+    """Neighbours in tight clusters are found at a small part of the comparisons of a full scan."""
+    random = np.random.default_rng(3)
+    vectors = np.repeat(random.standard_normal((400, 48)), 20, axis=0) + 0.1 * random.standard_normal((8000, 48))
+    unit = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    forest = grow_forest(unit, 4, 64)
+    visits = visits_needed(forest, unit, 5, 0.95)
+    leaves = np.stack([leaves_of(forest, tree, unit) for tree in range(4)])
+    hits = compared = 0
+    for query in range(7, 8000, 100):
+        seen = np.zeros((4, 1 << forest.depth), bool)
+        seen[tuple(zip(*search_forest(forest, unit[query], visits), strict=True))] = True
+        met = seen[np.arange(4)[:, None], leaves]
+        hits += met.any(axis=0)[np.argsort(-(unit @ unit[query]))[1:6]].sum()
+        compared += met.sum()
+    assert hits >= 0.9 * 5 * 80 and compared < 0.2 * 8000 * 80
+
+
 def test_held_out_accuracy(spark, sf_small):
     texts = spark.read.parquet(f"{sf_small}/documents.parquet")
     model = fit_language_model(texts.where(~held_out()))
