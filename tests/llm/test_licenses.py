@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from marketlens.llm.licenses import PHRASES, evaluate, license_labels, to_postfix
+from marketlens.llm.licenses import PHRASES, evaluate, license_label, license_labels, to_postfix
 
 #: Made-up notices.
 TEXTS = [
@@ -17,6 +17,8 @@ TEXTS = [
     "cc-by-nc cc by nc by nc under the mit license apache license version 2",
     "// SPDX-License-Identifier: (GPL-3.0-only AND MIT) OR Apache-2.0 WITH LLVM-exception",
     "SPDX-License-Identifier: MIT OR )\nSPDX-License-Identifier: BSD-3-Clause",
+    "SPDX-License-Identifier: see the file COPYING",
+    "cc by nc. é SPDX-License-Identifier: MIT.\n Mozilla Public License, version 2; xSPDX-License-Identifier: ISC\nSPDX-License-Identifier: GPL-2.0+ WITH Classpath-exception-2.0",
     "é CC BY NC é" + " word" * 50_000 + " cc by nc",
 ]
 
@@ -36,14 +38,26 @@ def test_phrases_equal_a_search_word_by_word(spark):
         assert set(filter(None, found[i].base_labels.split(","))) <= set(filter(None, found[i].labels.split(",")))
     assert found[5].labels == "apache-2,gpl-3,mit" and found[5].permissive and found[5].score == 1
     assert found[6].labels == "bsd"
+    assert found[7].labels == "" and found[7].score == 0 and found[7].permissive is None
+    assert [tuple(span) for span in found[8].spans] == [(0, 3, "cc-by-nc"), (4, 3, "mit"), (8, 5, "mpl-2"), (17, 3, "gpl-2")]
+    assert [tuple(span) for span in found[9].spans] == [(1, 3, "cc-by-nc"), (50_005, 3, "cc-by-nc")]
     assert license_labels(frame.limit(0)).count() == 0
 
 
+def test_identifiers():
+    known = {"MIT": "mit", "GPL-2.0": "gpl-2", "gpl-3.0-or-later": "gpl-3", "LGPL-2.1-only": "lgpl", "Apache-2.0+": "apache-2", "Apache-1.1": "apache-1.1", "CC-BY-NC-4.0": "cc-by-nc", "CC0-1.0": "cc0", "BSD-3-Clause": "bsd", "LicenseRef-House": "licenseref-house"}
+    assert {name: license_label(name) for name in known} == known
+    assert [license_label(name) for name in ("see", "MIT-only", "Apache-2.0-only", "GPL-4.0", "GPL", "", "LLVM-exception")] == [None] * 7
+
+
 def test_expressions():
     assert to_postfix("MIT OR GPL-3.0-only AND Apache-2.0 WITH x") == ["mit", "gpl-3.0-only", "apache-2.0", "x", "with", "and", "or"]
     assert evaluate("MIT AND GPL-3.0-only") == ({"mit", "gpl-3"}, False)
     assert evaluate("MIT OR GPL-3.0-only") == ({"mit", "gpl-3"}, True)
     assert evaluate("(MIT OR GPL-3.0-only) AND GPL-3.0-only")[1] is False
+    for unknown in ("see the file", "MIT OR house-rules", "MIT WITH ISC", "LLVM-exception", "MIT AND LLVM-exception", "LLVM-exception WITH LLVM-exception"):
+        with pytest.raises(ValueError):
+            evaluate(unknown)
     for broken in ("", "OR MIT", "MIT AND", "(MIT", "MIT)", "()"):
         with pytest.raises(ValueError):
             to_postfix(broken)
