@@ -191,3 +191,15 @@ def test_extract_is_whole_under_a_record_limit(spark, sf_small, out):
         spark.conf.unset("spark.sql.files.maxRecordsPerFile")
     extract = publish.read_fact_extract(spark, publish.latest_extract_path(spark, out))
     assert extract.count() == publish.read_facts(spark, facts_path).count() > 500
+
+
+def test_extract_is_read_by_several_tasks(spark, sf_small, out):
+    saved = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        version = publish.publish_order_facts(spark, load_tables(spark, sf_small), out)
+        extract = publish.read_fact_extract(spark, publish.latest_extract_path(spark, out))
+        assert extract.rdd.getNumPartitions() > 1
+        assert sorted(rows_of(extract)) == sorted(rows_of(publish.read_facts(spark, version)))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", saved)
