@@ -193,13 +193,17 @@ def test_extract_is_whole_under_a_record_limit(spark, sf_small, out):
     assert extract.count() == publish.read_facts(spark, facts_path).count() > 500
 
 
-def test_extract_is_read_by_several_tasks(spark, sf_small, out):
+def test_extract_is_written_and_read_by_several_tasks(spark, sf_small, out, monkeypatch):
+    parts = []
+    join = paths.join_files
+    monkeypatch.setattr(paths, "join_files", lambda session, folder, *a, **k: (parts.extend(paths.list_children(session, folder)), join(session, folder, *a, **k)))
     saved = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
     try:
         version = publish.publish_order_facts(spark, load_tables(spark, sf_small), out)
         extract = publish.read_fact_extract(spark, publish.latest_extract_path(spark, out))
-        assert extract.rdd.getNumPartitions() > 1
+        assert sum(name.startswith("part-") for name in parts) > 1 and extract.rdd.getNumPartitions() > 1
         assert sorted(rows_of(extract)) == sorted(rows_of(publish.read_facts(spark, version)))
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", saved)
+    assert os.listdir(f"{version}/_extract") == ["order_facts.csv"]
