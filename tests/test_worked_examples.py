@@ -134,3 +134,23 @@ def test_drivers_add_up_to_the_change(spark):
     assert {row.month for row in found.values()} == {"2025-02-01"}
     assert tuple(found["A"])[3:] == (pytest.approx(-0.375), pytest.approx(0.125), 0.0)
     assert tuple(found["B"])[3:] == (0.0, pytest.approx(0.25), 0.0)
+
+
+def _repeated_customers(spark):
+    """Made-up facts: customer 1 buys in two categories and months, one order has no customer."""
+    rows = [
+        (1, "2025-01-01", 1, "Pune", "Books", "Boxhop", 10, 1, 1, 1), (2, "2025-02-01", 1, "Pune", "Toys", "Boxhop", 20, 1, 0, 1),
+        (3, "2025-02-01", 2, "Pune", "Toys", "InHouse", 30, 0, 0, 0), (4, "2025-02-01", None, "Unknown", "Toys", "InHouse", 40, 1, 1, 0),
+    ]
+    names = "order_id long, m string, customer_id long, city string, category string, carrier string, g int, has_outcome int, is_delayed int, is_repeat_customer int"
+    return spark.createDataFrame(rows, names).selectExpr("*", "date(m) month", "cast(g as decimal(20,2)) gmv")
+
+
+def test_cube_counts_customers_once_without_copying_them_for_each_combination(spark):
+    cube = slices.facts_rollup_cube(_repeated_customers(spark))
+    found = {tuple(str(row[d]) for d in slices.DIMENSIONS): (int(row.gmv), row.orders, row.repeat_rate) for row in cube.collect()}
+    assert found["None", "None", "None", "None"] == (100, 4, 0.5)
+    assert found["None", "Pune", "None", "Boxhop"] == (30, 2, 1.0)
+    assert found["2025-02-01", "None", "Toys", "None"] == (90, 3, 0.5)
+    copied = [line for line in cube._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand" in line]
+    assert copied and not any("customer_id" in line for line in copied)
