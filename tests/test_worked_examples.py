@@ -154,3 +154,9 @@ def test_cube_counts_customers_once_without_copying_them_for_each_combination(sp
     assert found["2025-02-01", "None", "Toys", "None"] == (90, 3, 0.5)
     copied = [line for line in cube._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand" in line]
     assert copied and not any("customer_id" in line for line in copied)
+
+
+def test_insight_cells_count_each_customer_once(spark):
+    cells = slices.insight_cells(_repeated_customers(spark)).collect()
+    assert len(cells) == 4
+    assert (sum(cell._customers for cell in cells), sum(cell._repeaters for cell in cells)) == (2, 1)
