@@ -6,6 +6,10 @@ nearest splitting planes first, and stops after a number of leaves; the rows in
 them are its candidates, which are reranked by their exact cosine. How many
 leaves it takes depends on the vectors: few where they form clusters, many where
 they point everywhere. It is measured on the sample, for the recall asked for.
+
+Neighbouring leaves form a branch. A query goes once to each branch in which it
+visits leaves and takes only its best rows from there, so what is sent and
+returned for a query does not grow with the number of leaves.
 """
 
 from __future__ import annotations
@@ -20,8 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-#: Rows and queries that one task compares at a time; fuller leaves are split into blocks.
+#: Rows and queries that one task compares at a time; fuller branches are split into blocks.
 BLOCK_ROWS, BLOCK_QUERIES = 20_000, 4_000
+#: A tree has at least 2 to this power of branches, each compared as a whole; more only where those would exceed a block.
+BRANCH_LEVEL = 4
 
 
 @dataclass
@@ -142,45 +148,61 @@ def nearest_neighbors(
     if visits >= 1 << forest.depth:
         trees, visits = 1, 1 << forest.depth
         forest = Forest(forest.normals[:1], forest.thresholds[:1], forest.depth)
+    level = min(forest.depth, max(BRANCH_LEVEL, int(np.ceil(np.log2(max(rows, 1) / BLOCK_ROWS)))))
+    below = forest.depth - level
 
     def routed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             stacked = np.stack(frame["embedding"].tolist()) if len(frame) else np.zeros((0, 0))
             unit, packed = _units(stacked) if len(frame) else stacked, [vector.tobytes() for vector in stacked]
             for tree in range(trees if len(frame) else 0):
-                yield pd.DataFrame({"vec_id": frame["vec_id"], "ids": frame["ids"], "vector": packed, "tree": tree, "leaf": leaves_of(forest, tree, unit)})
+                leaves = leaves_of(forest, tree, unit)
+                yield pd.DataFrame({"vec_id": frame["vec_id"], "ids": frame["ids"], "vector": packed, "tree": tree, "branch": leaves >> below, "leaf": leaves})
 
     def searched(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for query_id, vector in zip(frame["vec_id"], frame["embedding"], strict=True):
                 vector = np.asarray(vector, float)
-                found = search_forest(forest, _units(vector[None, :])[0], visits)
-                yield pd.DataFrame({"query_id": query_id, "vector": vector.tobytes(), "tree": [t for t, _ in found], "leaf": [leaf for _, leaf in found]})
-
-    placed = points.mapInPandas(routed, "vec_id long, ids array<long>, vector binary, tree int, leaf int")
-    visiting = asked.mapInPandas(searched, "query_id long, vector binary, tree int, leaf int")
-    # One row for each leaf of the forest, whose size the sample bounds.
-    row_blocks = placed.groupBy("tree", "leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("row_blocks"))
-    query_blocks = visiting.groupBy("tree", "leaf").agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("query_blocks"))
-    blocks = F.broadcast(spark.createDataFrame(row_blocks.join(query_blocks, ["tree", "leaf"]).toPandas().astype("int32"), "tree int, leaf int, row_blocks int, query_blocks int"))
+                visited: dict[tuple[int, int], list[int]] = {}
+                for tree, leaf in search_forest(forest, _units(vector[None, :])[0], visits):
+                    visited.setdefault((tree, leaf >> below), []).append(leaf)
+                yield pd.DataFrame({"query_id": query_id, "vector": vector.tobytes(), "tree": [t for t, _ in visited], "branch": [b for _, b in visited], "leaves": list(visited.values())})
+
+    placed = points.mapInPandas(routed, "vec_id long, ids array<long>, vector binary, tree int, branch int, leaf int")
+    visiting = asked.mapInPandas(searched, "query_id long, vector binary, tree int, branch int, leaves array<int>")
+    # One row for each branch of the forest, whose size the sample bounds.
+    row_blocks = placed.groupBy("tree", "branch").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("row_blocks"))
+    query_blocks = visiting.groupBy("tree", "branch").agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("query_blocks"))
+    blocks = F.broadcast(spark.createDataFrame(row_blocks.join(query_blocks, ["tree", "branch"]).toPandas().astype("int32"), "tree int, branch int, row_blocks int, query_blocks int"))
 
     def dealt(frame: DataFrame, key: str, own: str, other: str) -> DataFrame:
         """Put each row into one block of its own side and copy it to each block of the other side."""
-        each = frame.join(blocks, ["tree", "leaf"]).withColumn(own, F.pmod(F.xxhash64(key), F.col(f"{own}s")))
+        each = frame.join(blocks, ["tree", "branch"]).withColumn(own, F.pmod(F.xxhash64(key), F.col(f"{own}s")))
         return each.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}s").cast("long") - 1))).drop("row_blocks", "query_blocks")
 
     def reranked(points: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if not len(points) or not len(queries):
             return pd.DataFrame({"query_id": [], "vec_id": [], "ids": [], "score": []})
-        points = points.sort_values("vec_id", kind="stable")
+        points = points.sort_values(["leaf", "vec_id"], kind="stable")
         near, asked = (np.frombuffer(b"".join(frame["vector"]), float).reshape(len(frame), -1) for frame in (points, queries))
-        scores = (asked @ near.T) / np.linalg.norm(asked, axis=1)[:, None] / np.linalg.norm(near, axis=1)[None, :]
-        best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
-        row = np.repeat(np.arange(len(queries)), best.shape[1])
-        taken = points.iloc[best.ravel()]
-        return pd.DataFrame({"query_id": queries["query_id"].to_numpy()[row], "vec_id": taken["vec_id"].to_numpy(), "ids": taken["ids"].to_numpy(), "score": scores[row, best.ravel()]})
-
-    keys = ["tree", "leaf", "row_block", "query_block"]
+        near_norms, asked_norms = np.linalg.norm(near, axis=1), np.linalg.norm(asked, axis=1)
+        visits = queries["leaves"].explode().astype("int64")
+        visitors = pd.Series(np.repeat(np.arange(len(queries)), queries["leaves"].str.len())).groupby(visits.to_numpy()).agg(list)
+        leaves, starts = np.unique(points["leaf"], return_index=True)
+        met = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
+        for leaf, start, end in zip(leaves, starts, [*starts[1:], len(points)], strict=True):
+            if leaf in visitors.index:
+                who = np.array(visitors[leaf])
+                scores = (asked[who] @ near[start:end].T) / asked_norms[who, None] / near_norms[None, start:end]
+                best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
+                met.append((np.repeat(who, best.shape[1]), start + best.ravel(), np.take_along_axis(scores, best, 1).ravel()))
+        query, row, score = (np.concatenate(part) for part in zip(*met, strict=True))
+        order = np.lexsort((points["vec_id"].to_numpy()[row], -score, query))
+        kept = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) <= k]
+        taken = points.iloc[row[kept]]
+        return pd.DataFrame({"query_id": queries["query_id"].to_numpy()[query[kept]], "vec_id": taken["vec_id"].to_numpy(), "ids": taken["ids"].to_numpy(), "score": score[kept]})
+
+    keys = ["tree", "branch", "row_block", "query_block"]
     pairs = (
         dealt(placed, "vec_id", "row_block", "query_block")
         .groupBy(*keys)

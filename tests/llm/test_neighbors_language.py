@@ -47,6 +47,26 @@ def test_missing_ids_repeated_ids_and_mixed_lengths(spark):
     ]
 
 
+def _rows_from_comparisons(plan) -> int:
+    """Rows that the comparisons of an executed plan returned."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return _rows_from_comparisons(plan.finalPhysicalPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return _rows_from_comparisons(plan.plan())
+    if plan.nodeName() == "FlatMapCoGroupsInPandas":
+        return plan.metrics().apply("pythonNumRowsReceived").value()
+    return sum(_rows_from_comparisons(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_comparisons_return_few_rows_however_many_leaves_a_query_visits(spark):
+    vectors = np.random.default_rng(9).standard_normal((4000, 16))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = nearest_neighbors(frame, frame.where("vec_id % 100 = 0"), leaf_rows=4)
+    assert len(found.collect()) == 5 * 40
+    rows = _rows_from_comparisons(found._jdf.queryExecution().executedPlan())
+    assert 5 * 40 <= rows <= 40 * 4 * 16 * 6  # queries, trees, branches, and the best rows of each
+
+
 def test_clusters_need_few_leaves():
     """Neighbours in tight clusters are found at a small part of the comparisons of a full scan."""
     random = np.random.default_rng(3)
