@@ -111,3 +111,12 @@ def test_orders_of_a_bulk_buyer_are_joined_in_several_tasks(spark, skewed):
             spark.conf.set(key, value)
     assert hot.orders > 500 and hot.most < hot.orders / 2
     assert plan.count("Exchange hashpartitioning") <= 10
+
+
+def test_only_bulk_buyers_have_their_attributes_copied(spark, skewed):
+    t = load_tables(spark, skewed)
+    customers = facts.customer_attributes(t.shop_orders, t.shoppers)
+    copied = {row.customer_id: row["_copies"] for row in customers.where("_copies > 1").collect()}
+    busiest = t.shop_orders.where("customer_id is not null").groupBy("customer_id").count().where(F.col("count") > facts.BULK_ORDERS)
+    assert copied.keys() == {row.customer_id for row in busiest.collect()} and copied
+    assert copied == {row.customer_id: row["_copies"] for row in facts.bulk_buyers(t.shop_orders).collect()}
