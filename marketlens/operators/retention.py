@@ -55,19 +55,20 @@ def monthly_city_scorecard(
 
     The base is every order row matched to every shopper row of its customer, with
     the order's total GMV attached. Orders are folded to (customer, month) first;
-    shopper copies then scale the counts and GMV by their multiplicity.
+    shopper copies then scale the counts and GMV by their multiplicity. Until the
+    rows are folded they hold numbers and dates only, so that sorting them takes little memory.
     ``order_totals`` may pass the per-order GMV view when it is already registered.
     """
     per_order = order_totals if order_totals is not None else order_gmv(order_lines)
     totals = per_order.select("order_id", F.col("gmv").alias("_order_gmv"))
     customer_months = (
         shop_orders.where(F.col("customer_id").isNotNull())
-        .select("order_id", "customer_id", "status", month_label("created_at").alias("month"))
+        .select("order_id", "customer_id", (F.col("status") == "Delivered").alias("_is_delivered"), month_start("created_at").alias("month"))
         .join(totals, "order_id", "left")
         .groupBy("customer_id", "month")
         .agg(
             F.count(F.lit(1)).alias("_rows"),
-            count_where(F.col("status") == "Delivered").alias("_delivered"),
+            count_where(F.col("_is_delivered")).alias("_delivered"),
             F.sum("_order_gmv").alias("_gmv"),
         )
     )
@@ -89,7 +90,7 @@ def monthly_city_scorecard(
         count_where(F.col("_repeat")).alias("_repeat_customers"),
     )
     return grouped.select(
-        "month",
+        month_label("month").alias("month"),
         "city",
         "gmv",
         "number_of_orders",
