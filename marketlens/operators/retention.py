@@ -164,13 +164,8 @@ def anchored_repeat_flags(shop_orders: DataFrame, shipments: DataFrame, horizon_
         .groupBy("customer_id", F.to_date("created_at").alias("day"))
         .agg(F.min("created_at").alias("earliest"), F.max("created_at").alias("latest"))
     )
-    repeats = (
-        days.join(anchors.select("customer_id", "anchor_at"), "customer_id")
-        .where((F.col("latest") > F.col("anchor_at")) & (F.col("earliest") <= window_end))
-        .groupBy("customer_id")
-        .agg(F.lit(True).alias("repeated"))
-    )
-    return anchors.join(repeats, "customer_id", "left").withColumn("repeated", F.coalesce("repeated", F.lit(False)))
+    within = (F.col("latest") > F.col("anchor_at")) & (F.col("earliest") <= window_end)
+    return anchors.join(days, "customer_id", "left").groupBy(*anchors.columns).agg(F.coalesce(F.max(within), F.lit(False)).alias("repeated"))
 
 
 def _repeat_rates(flags: DataFrame, key: F.Column, name: str) -> DataFrame:

@@ -51,6 +51,7 @@ def customer_month_gmv(order_lines: DataFrame, shop_orders: DataFrame, products:
     by_order_category = (
         order_lines.select("order_id", "product_id", line_gmv().alias("_gmv"))
         .join(products.select("product_id", "category"), "product_id")
+        .repartition("order_id")  # serves both the sums per category and the join with orders
         .groupBy("order_id", "category")
         .agg(F.sum("_gmv").alias("_gmv"))
     )
@@ -88,10 +89,11 @@ GROUP BY 1, 2, 3
 def category_gmv_share(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """GMV per product category and its share of the GMV of all lines, unknown products included.
 
-    One left join keeps unmatched lines for the denominator; the total is a
-    window over the grouped result, whose size is the number of categories.
+    Lines are summed per product before the join, so that it moves products and
+    not lines. One left join keeps unmatched lines for the denominator; the total is
+    a window over the grouped result, whose size is the number of categories.
     """
-    joined = order_lines.select("product_id", line_gmv().alias("_gmv")).join(
+    joined = order_lines.groupBy("product_id").agg(F.sum(line_gmv()).alias("_gmv")).join(
         products.select("product_id", "category", F.lit(True).alias("_matched")), "product_id", "left"
     )
     grouped = joined.groupBy("category", "_matched").agg(F.sum("_gmv").alias("_gmv"))

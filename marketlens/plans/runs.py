@@ -8,9 +8,11 @@ summary read back from those folders: one row per step with its row count.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,30 +51,48 @@ def data_checks_run(spark: SparkSession, tables: Tables, output_dir: str) -> Dat
     return run_steps(spark, steps, output_dir)
 
 
+@contextmanager
+def kept_by_order(spark: SparkSession, tables: Tables) -> Iterator[Tables]:
+    """The tables, with those that hold orders shuffled by order_id once and kept for as long as the context lasts.
+
+    What groups or joins their rows by order then needs no further shuffle of them.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    kept = {}
+    try:
+        for name in ("shop_orders", "order_lines", "shipments"):
+            kept[name] = getattr(tables, name).repartition(partitions, "order_id").persist(StorageLevel.MEMORY_AND_DISK)
+            kept[name].count()  # plans use how the rows are dealt out only once these are stored
+        yield tables.replace(**kept)
+    finally:
+        for frame in kept.values():
+            frame.unpersist()
+
+
 def exploratory_report_run(spark: SparkSession, tables: Tables, output_dir: str) -> DataFrame:
     """The exploratory and analytical reports in order, after publishing the per-order GMV view.
 
     The per-order view is registered as the temporary view ``order_gmv`` and the
     city scorecard reads it from there, as a SQL user of the view would.
     """
-    t = tables
-    revenue.order_gmv(t.order_lines).createOrReplaceTempView("order_gmv")
-    steps: list[Step] = [
-        ("monthly_gmv_city_category", lambda: revenue.monthly_gmv_city_category(t.order_lines, t.shop_orders, t.shoppers, t.products)),
-        ("category_gmv_share", lambda: revenue.category_gmv_share(t.order_lines, t.products)),
-        ("monthly_activity", lambda: revenue.monthly_activity(t.shop_orders)),
-        ("monthly_repeat_rate", lambda: retention.monthly_repeat_rate(t.shop_orders)),
-        ("delay_by_carrier", lambda: delivery.delay_by_carrier(t.shipments)),
-        ("delay_by_city", lambda: delivery.delay_by_city(t.shipments)),
-        ("delay_city_carrier_matrix", lambda: delivery.delay_city_carrier_matrix(t.shipments)),
-        ("order_gmv", lambda: spark.table("order_gmv")),
-        ("monthly_city_scorecard", lambda: retention.monthly_city_scorecard(
-            t.shop_orders, t.shoppers, t.order_lines, order_totals=spark.table("order_gmv"))),
-        ("first_order_delay_repeat", lambda: retention.first_order_delay_repeat(t.shop_orders, t.shipments)),
-        ("seller_lane_performance", lambda: delivery.seller_lane_performance(t.order_lines, t.shop_orders, t.shipments)),
-        ("not_on_time_orders", lambda: delivery.not_on_time_orders(t.shop_orders, t.shoppers, t.shipments)),
-    ]
-    return run_steps(spark, steps, output_dir)
+    with kept_by_order(spark, tables) as t:
+        revenue.order_gmv(t.order_lines).createOrReplaceTempView("order_gmv")
+        steps: list[Step] = [
+            ("monthly_gmv_city_category", lambda: revenue.monthly_gmv_city_category(t.order_lines, t.shop_orders, t.shoppers, t.products)),
+            ("category_gmv_share", lambda: revenue.category_gmv_share(t.order_lines, t.products)),
+            ("monthly_activity", lambda: revenue.monthly_activity(t.shop_orders)),
+            ("monthly_repeat_rate", lambda: retention.monthly_repeat_rate(t.shop_orders)),
+            ("delay_by_carrier", lambda: delivery.delay_by_carrier(t.shipments)),
+            ("delay_by_city", lambda: delivery.delay_by_city(t.shipments)),
+            ("delay_city_carrier_matrix", lambda: delivery.delay_city_carrier_matrix(t.shipments)),
+            ("order_gmv", lambda: spark.table("order_gmv")),
+            ("monthly_city_scorecard", lambda: retention.monthly_city_scorecard(
+                t.shop_orders, t.shoppers, t.order_lines, order_totals=spark.table("order_gmv"))),
+            ("first_order_delay_repeat", lambda: retention.first_order_delay_repeat(t.shop_orders, t.shipments)),
+            ("seller_lane_performance", lambda: delivery.seller_lane_performance(t.order_lines, t.shop_orders, t.shipments)),
+            ("not_on_time_orders", lambda: delivery.not_on_time_orders(t.shop_orders, t.shoppers, t.shipments)),
+        ]
+        return run_steps(spark, steps, output_dir)
 
 
 def dashboard_slice_report(

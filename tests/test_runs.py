@@ -42,6 +42,22 @@ def test_exploratory_run_publishes_the_view_first_and_saves_each_report(spark, t
     assert summary["order_gmv"].rows == t.order_lines.select("order_id").distinct().count()
 
 
+def test_exploratory_run_shuffles_rows_by_order_once(spark, t, monkeypatch):
+    def plans(session, steps, output_dir):
+        found = {}
+        for name, build in steps:
+            if name in ("order_gmv", "seller_lane_performance"):
+                report = build()
+                report.collect()
+                found[name] = report._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        return found
+
+    monkeypatch.setattr(runs, "run_steps", plans)
+    for name, plan in runs.exploratory_report_run(spark, t, "").items():
+        exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(order_id" in line]
+        assert exchanges and all("REPARTITION_BY_NUM" in line for line in exchanges), name
+
+
 def test_dashboard_sections_match_the_slices(spark, t):
     fact_rows = facts.order_facts(t.shop_orders, t.order_lines, t.shoppers, t.products, t.shipments)
     choice = {"start": "2024-01-01", "end": "2024-03-31", "cities": None, "categories": ["Books", "Toys"], "carriers": None}
